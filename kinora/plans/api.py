@@ -138,3 +138,26 @@ def duplicate_business_keys(clean: DataFrame) -> DataFrame:
     return clean.where(F.col("id_tertiaire").isNotNull()).groupBy("id_tertiaire") \
         .agg(F.countDistinct("tmdb_id").alias("films"), F.count(F.lit(1)).alias("rows")) \
         .where(F.col("films") > 1)
+
+
+def missing_pages(pages: DataFrame) -> DataFrame:
+    """Expected pages (1..max total_pages of each requested range, NULL ranges compared as
+    equal) that have no landed row (``absent``) or only NULL or empty results (``failed``).
+
+    The expected-page fan-out per range is bounded by the API's page cap.
+    """
+    keys = ["range_start", "range_end"]
+    groups = pages.groupBy(*keys).agg(F.max("total_pages").alias("_max"))
+    expected = groups.where(F.col("_max") >= 1).select(
+        *keys, F.explode(F.sequence(F.lit(1), F.col("_max"))).alias("page"))
+    landed = pages.groupBy(*keys, "page").agg(
+        F.max(F.coalesce(F.size("results") > 0, F.lit(False))).alias("_ok"))
+    l = landed.select(*[F.col(k).alias(f"_{k}") for k in keys], F.col("page").alias("_page"),
+                      "_ok")
+    cond = (F.col("range_start").eqNullSafe(F.col("_range_start"))
+            & F.col("range_end").eqNullSafe(F.col("_range_end"))
+            & (F.col("page") == F.col("_page")))
+    joined = expected.join(l, cond, "left")
+    reason = F.when(F.col("_page").isNull(), F.lit("absent")) \
+              .when(~F.col("_ok"), F.lit("failed"))
+    return joined.select(*keys, "page", reason.alias("reason")).where(F.col("reason").isNotNull())

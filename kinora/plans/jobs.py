@@ -9,10 +9,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kinora.plans import api, db, files, ids, ratings, reviews
+from kinora import functions as K
+from kinora.operators import ranges
+from kinora.plans import api, db, files, ids, ratings, reviews, warehouse
 from kinora.plans.api import CLEAN_COLUMNS
 from kinora.plans.context import Run
-from kinora.session import stage
+from kinora.session import stage, staging_path
 
 
 # API catalogue ------------------------------------------------------------------------
@@ -253,6 +255,105 @@ def orphan_rt_scores(spark: SparkSession, source_dir: str) -> DataFrame:
                                                                       "url_rotten")
 
 
-__all__ = [n for n in dir() if not n.startswith("_") and n not in
-           {"DataFrame", "SparkSession", "F", "Run", "stage", "annotations", "CLEAN_COLUMNS",
-            "api", "db", "files", "ids", "ratings", "reviews"}]
+
+
+
+# Warehouse -----------------------------------------------------------------------------------
+def check_warehouse_constraints(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Constraint violations of every built batch before loading."""
+    return warehouse.check_warehouse_constraints(Run(spark, source_dir))
+
+
+def _loaded(spark: SparkSession, source_dir: str):
+    run = Run(spark, source_dir)
+    wh = warehouse.fresh_warehouse(spark)
+    report = warehouse.load_warehouse(run, wh)
+    return run, wh, report
+
+
+def load_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load the eight built tables into an empty warehouse; one report row per table."""
+    return _loaded(spark, source_dir)[2]
+
+
+def table_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Row counts of the warehouse tables after loading."""
+    return warehouse.table_counts(_loaded(spark, source_dir)[1])
+
+
+def film_entity_view(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each loaded film with its director, collection, genres and scores."""
+    view = warehouse.film_entity_view(_loaded(spark, source_dir)[1])
+    return view.select(*warehouse.ENTITY_COLUMNS)
+
+
+def film_source_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Loaded films by which score sources reached them."""
+    return warehouse.film_source_coverage(
+        warehouse.film_entity_view(_loaded(spark, source_dir)[1]))
+
+
+def propagate_deletes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Deletes of nameless directors and pre-1930 films through the reference rules."""
+    return warehouse.propagate_deletes(_loaded(spark, source_dir)[1])
+
+
+def incremental_film_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    """A later film batch inserted into a film table holding the even ids."""
+    return warehouse.incremental_film_load(Run(spark, source_dir))
+
+
+def insert_genre_pairs(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Genre pairs added only for films that have none yet."""
+    return warehouse.insert_genre_pairs(Run(spark, source_dir))
+
+
+def score_surrogate_ids(spark: SparkSession, source_dir: str) -> DataFrame:
+    """New score rows numbered above the stored ones."""
+    return warehouse.score_surrogate_ids(Run(spark, source_dir))
+
+
+def export_films_csv(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The film table exported as CSV (and Parquet) and read back."""
+    films = Run(spark, source_dir).films
+    base = staging_path(spark, "films_export")
+    return warehouse.export_films_csv(films, f"{base}/csv", f"{base}/parquet")
+
+
+# Date ranges -----------------------------------------------------------------------------------
+SPAN = ("1900-01-01", "2026-12-31")
+
+
+def _dated_items(spark: SparkSession, source_dir: str) -> DataFrame:
+    el = api.result_elements(Run(spark, source_dir).src.api_pages)
+    return el.select("page_id", "position", F.col("id").alias("tmdb_id"), "release_date",
+                     K.parse_iso_date("release_date").alias("_date")) \
+             .where(F.col("_date").isNotNull())
+
+
+def split_date_ranges(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Release-date ranges whose catalogue pages stay under the page limit."""
+    return ranges.split_ranges(_dated_items(spark, source_dir), "_date", *SPAN)
+
+
+def range_totals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Catalogue records per split date range with a running total."""
+    return ranges.with_totals(split_date_ranges(spark, source_dir))
+
+
+def paginate_catalogue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each dated catalogue record's page within its split date range."""
+    items = _dated_items(spark, source_dir)
+    leaves = ranges.split_ranges(items, "_date", *SPAN)
+    paged = ranges.paginate(items, "_date", leaves,
+                            ["release_date", "tmdb_id", "page_id", "position"])
+    return paged.select("page_id", "position", "tmdb_id", "range_start", "page", "total_pages")
+
+
+def missing_api_pages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Landed API pages that failed or are absent, to be requested again."""
+    return api.missing_pages(Run(spark, source_dir).src.api_pages)
+
+
+__all__ = [n for n, v in list(globals().items())
+           if callable(v) and getattr(v, "__module__", "") == __name__ and not n.startswith("_")]

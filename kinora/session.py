@@ -28,16 +28,13 @@ def local_session(master: str = "local[8]", shuffle_partitions: int = 8,
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints and staged tables.
 
-    Read from ``spark.checkpoint.dir`` in the session configuration, else from the
-    SparkContext's checkpoint directory.  Jobs never invent a machine-local folder: if
-    neither is set, the caller must set one (tests do so on their own session).
+    Read from ``spark.checkpoint.dir`` in the session configuration, else the
+    SparkContext's checkpoint directory, else a folder inside the session's table
+    warehouse (``spark.sql.warehouse.dir``), which a cluster also keeps on shared storage.
     """
-    root = spark.conf.get(CHECKPOINT_CONF, None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    root = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError(
-            "set spark.checkpoint.dir to a shared folder before running kinora jobs")
+        root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_kinora_checkpoints"
     return root.rstrip("/")
 
 
