@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from kinora import functions as K
 from kinora.operators.dedup import keep_any, keep_first
 from kinora.operators.reports import dedup_report
+from kinora.plans import sqltext as S
 
 POSTER_BASE = "https://img.pstr.test/p/w500"
 # Largest code lookup inlined into the plan as a literal map; bigger ones are joined.
@@ -161,3 +162,104 @@ def missing_pages(pages: DataFrame) -> DataFrame:
     reason = F.when(F.col("_page").isNull(), F.lit("absent")) \
               .when(~F.col("_ok"), F.lit("failed"))
     return joined.select(*keys, "page", reason.alias("reason")).where(F.col("reason").isNotNull())
+
+
+# Reference SQL (DuckDB, tables as views under their names) ---------------------------------
+
+_GENRE_MAP = "(SELECT map_from_entries(list(struct_pack(k := genre_id, v := name))) FROM genre_codes)"
+
+API_RECORDS_SQL = f"""
+WITH el AS ({S.API_ELEMENTS}), m AS (SELECT {_GENRE_MAP} AS m)
+SELECT page_id, position, r.id AS tmdb_id, r.title, r.overview, r.release_date, r.vote_average,
+       r.vote_count, r.popularity,
+       CASE WHEN coalesce(r.poster_path, '') <> '' THEN '{POSTER_BASE}' || r.poster_path
+            ELSE '' END AS poster_url,
+       '[' || coalesce(array_to_string(list_transform(coalesce(r.genre_ids, []),
+              lambda x: to_json(coalesce(m.m[x], CAST(x AS VARCHAR)))), ', '), '') || ']' AS genres
+FROM el, m
+"""
+
+BUSINESS_KEYS_SQL = f"""
+WITH el AS ({S.API_ELEMENTS})
+SELECT page_id, position, {S.business_key('r.title', S.iso_year('r.release_date'))} AS id_tertiaire
+FROM el
+"""
+
+UNDATED_RECORDS_SQL = f"""
+WITH el AS ({S.API_ELEMENTS})
+SELECT page_id, position, r.id AS tmdb_id, r.title FROM el
+WHERE r.release_date IS NULL OR r.release_date = ''
+"""
+
+GENRE_WINDOW_SQL = f"""
+WITH el AS ({S.API_ELEMENTS})
+SELECT page_id, position, r.id AS tmdb_id, r.title, r.release_date FROM el
+WHERE list_contains(r.genre_ids, 211)
+  AND {S.iso_date('r.release_date')} BETWEEN DATE '1900-01-01' AND DATE '2026-12-31'
+"""
+
+RECORDS_DEDUP_REPORT_SQL = f"""
+WITH el AS ({S.API_ELEMENTS}),
+g AS (SELECT count(*) AS n FROM el GROUP BY r.title, r.release_date)
+SELECT CAST(coalesce(sum(n), 0) AS BIGINT) AS rows_before, CAST(count(*) AS BIGINT) AS rows_after,
+       CAST(coalesce(sum(n), 0) - count(*) AS BIGINT) AS rows_removed FROM g
+"""
+
+_RESOLVED = """
+SELECT c.tmdb_id,
+       CASE WHEN f.tmdb_id IS NOT NULL THEN coalesce(nullif(f.imdb_id, ''), 'NOT_FOUND') END
+         AS imdb_id_fetched
+FROM (SELECT DISTINCT r.id AS tmdb_id FROM ({el}) WHERE r.id IS NOT NULL) c
+LEFT JOIN (SELECT tmdb_id, arg_min_null(imdb_id, (responded_at, response_id)) AS imdb_id
+           FROM id_responses WHERE status = 200 GROUP BY tmdb_id) f USING (tmdb_id)
+""".format(el=S.API_ELEMENTS)
+
+_CLEANED = f"""
+SELECT page_id, position, r.id AS tmdb_id, res.imdb_id_fetched AS imdb_id_fetched_raw,
+       {S.flatten('r.title')} AS title, {S.flatten('r.overview')} AS overview,
+       {S.flatten('r.release_date')} AS release_date,
+       {S.zero_to_null('r.vote_average')} AS vote_average, r.vote_count,
+       {S.zero_to_null('r.popularity')} AS popularity,
+       {S.flatten("CASE WHEN coalesce(r.poster_path, '') <> '' THEN '" + POSTER_BASE + "' || r.poster_path ELSE '' END")} AS poster_url,
+       {S.flatten("'[' || coalesce(array_to_string(list_transform(coalesce(r.genre_ids, []), lambda x: to_json(coalesce(m.m[x], CAST(x AS VARCHAR)))), ', '), '') || ']'")} AS genres
+FROM ({S.API_ELEMENTS}) el CROSS JOIN (SELECT {_GENRE_MAP} AS m) m
+LEFT JOIN ({_RESOLVED}) res ON res.tmdb_id = el.r.id
+"""
+
+CLEAN_API_CATALOGUE_SQL = f"""
+WITH c AS (
+  SELECT page_id, position, tmdb_id, {S.flatten('imdb_id_fetched_raw')} AS imdb_id_fetched,
+         title, overview, release_date, vote_average, vote_count, popularity, poster_url, genres
+  FROM ({_CLEANED}) WHERE title IS NOT NULL),
+k AS (SELECT *, {S.business_key('title', S.iso_year('release_date'))} AS id_tertiaire FROM c),
+n AS (SELECT *, (CAST(tmdb_id IS NULL AS INT) + CAST(imdb_id_fetched IS NULL AS INT)
+        + CAST(id_tertiaire IS NULL AS INT) + CAST(title IS NULL AS INT)
+        + CAST(overview IS NULL AS INT) + CAST(release_date IS NULL AS INT)
+        + CAST(vote_average IS NULL AS INT) + CAST(vote_count IS NULL AS INT)
+        + CAST(popularity IS NULL AS INT) + CAST(poster_url IS NULL AS INT)
+        + CAST(genres IS NULL AS INT)) AS nc FROM k),
+r AS (SELECT *, row_number() OVER (PARTITION BY title, release_date
+        ORDER BY nc, page_id, position) AS rn FROM n)
+SELECT page_id, position, tmdb_id, imdb_id_fetched, id_tertiaire, title, overview, release_date,
+       vote_average, vote_count, popularity, poster_url, genres
+FROM r WHERE rn = 1
+"""
+
+DUPLICATE_BUSINESS_KEYS_SQL = f"""
+SELECT id_tertiaire, count(DISTINCT tmdb_id) AS films, count(*) AS rows
+FROM ({CLEAN_API_CATALOGUE_SQL}) WHERE id_tertiaire IS NOT NULL
+GROUP BY id_tertiaire HAVING count(DISTINCT tmdb_id) > 1
+"""
+
+MISSING_PAGES_SQL = """
+WITH g AS (SELECT range_start, range_end, max(total_pages) AS mx FROM api_pages
+           GROUP BY range_start, range_end),
+e AS (SELECT range_start, range_end, unnest(generate_series(1, mx)) AS page FROM g WHERE mx >= 1),
+l AS (SELECT range_start, range_end, page, bool_or(coalesce(len(results) > 0, false)) AS ok
+      FROM api_pages GROUP BY range_start, range_end, page)
+SELECT e.range_start, e.range_end, CAST(e.page AS INT) AS page,
+       CASE WHEN l.page IS NULL THEN 'absent' ELSE 'failed' END AS reason
+FROM e LEFT JOIN l ON e.range_start IS NOT DISTINCT FROM l.range_start
+  AND e.range_end IS NOT DISTINCT FROM l.range_end AND e.page = l.page
+WHERE l.page IS NULL OR NOT l.ok
+"""

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from kinora import functions as K
 from kinora.operators.dedup import first_seen, keep_first, keep_first_non_null
 from kinora.operators.sequence import number_rows
+from kinora.plans import sqltext as S
 
 FILM_COLUMNS = ["tmdb_id", "director_id", "id_collection", "imdb_id", "id_tertiaire", "title",
                 "original_title", "original_language", "release_date", "status", "runtime",
@@ -145,3 +146,14 @@ def build_rt_scores(clean_reviews: DataFrame) -> DataFrame:
         K.trim_truncate("rt_critics_consensus", 285).alias("rt_critics_consensus"),
         "fetch_id").where(F.col("id_tertiaire").isNotNull())
     return keep_first(rows, ["id_tertiaire"], ["fetch_id"]).drop("fetch_id")
+
+
+# Reference SQL (DuckDB, tables as views under their names) ---------------------------------
+BUILD_COLLECTIONS_SQL = f"""
+WITH r AS (SELECT collection_id, collection_name,
+                  row_number() OVER (PARTITION BY collection_id ORDER BY row_index) AS rn
+           FROM file_movies WHERE collection_id IS NOT NULL)
+SELECT collection_id AS tmdb_collection_id,
+       {S.trim_truncate(S.flatten('collection_name'), 60)} AS collection_name
+FROM r WHERE rn = 1
+"""

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from kinora import functions as K
 from kinora.operators.joins import find_orphans, lookup_join
+from kinora.plans import sqltext as S
 
 DB_TEXT_COLUMNS = ["title", "original_title", "release_date", "overview", "tagline", "name"]
 DB_ZERO_COLUMNS = ["budget", "revenue", "vote_average", "vote_count"]
@@ -37,3 +38,35 @@ def director_orphans(movies: DataFrame, directors: DataFrame) -> DataFrame:
     """Movies whose non-NULL director id has no director row."""
     return find_orphans(movies.where(F.col("director_id").isNotNull()), directors,
                         "director_id").select("id", "uid", "director_id")
+
+
+# Reference SQL (DuckDB, tables as views under their names) ---------------------------------
+EXTRACT_DB_CATALOGUE_SQL = """
+SELECT m.*, d.name FROM db_movies m LEFT JOIN db_directors d USING (director_id)
+"""
+
+CLEAN_DB_CATALOGUE_SQL = f"""
+WITH e AS ({EXTRACT_DB_CATALOGUE_SQL}),
+t AS (SELECT uid, nullif(title, '') AS title, nullif(original_title, '') AS original_title,
+             nullif(release_date, '') AS release_date,
+             {S.zero_to_null(S.implausible_to_null('budget', 0, 1000))} AS budget,
+             {S.zero_to_null('revenue')} AS revenue, popularity,
+             {S.zero_to_null('vote_average')} AS vote_average,
+             {S.zero_to_null('vote_count')} AS vote_count,
+             nullif(overview, '') AS overview, nullif(tagline, '') AS tagline, director_id,
+             nullif(name, '') AS name FROM e)
+SELECT *, {S.business_key('title', S.iso_year('release_date'))} AS id_tertiaire FROM t
+"""
+
+DIRECTOR_ORPHANS_SQL = """
+SELECT id, uid, director_id FROM db_movies m
+WHERE director_id IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM db_directors d WHERE d.director_id = m.director_id)
+"""
+
+BUILD_DIRECTORS_SQL = f"""
+WITH e AS (SELECT m.id, m.director_id, d.name FROM db_movies m
+           LEFT JOIN db_directors d USING (director_id) WHERE m.director_id IS NOT NULL),
+r AS (SELECT *, row_number() OVER (PARTITION BY director_id ORDER BY id) AS rn FROM e)
+SELECT director_id, {S.trim_truncate('nullif(name, \'\')', 50)} AS name FROM r WHERE rn = 1
+"""

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from kinora import functions as K
 from kinora.operators.dedup import keep_any
 from kinora.operators.reports import dedup_report, rule_hits
+from kinora.plans import sqltext as S
 
 FILE_TEXT_COLUMNS = ["id", "title", "original_title", "original_language", "status",
                      "release_date", "tagline", "adult", "collection_name"]
@@ -76,3 +77,55 @@ def dedup_file(raw: DataFrame) -> DataFrame:
 
 def file_dedup_report(raw: DataFrame) -> DataFrame:
     return dedup_report(raw, ["title", "release_date"])
+
+
+# Reference SQL (DuckDB, tables as views under their names) ---------------------------------
+_FILE_CLEAN_TEXT = {c: S.flatten(c) for c in FILE_TEXT_COLUMNS}
+_FILE_BUDGET = S.implausible_to_null("budget", *BUDGET_IMPLAUSIBLE)
+
+CLEAN_FILE_CATALOGUE_SQL = f"""
+WITH t AS (
+  SELECT row_index, {', '.join(f'{v} AS {k}' for k, v in _FILE_CLEAN_TEXT.items() if k != 'adult')},
+         {S.zero_to_null('vote_average')} AS vote_average,
+         {S.zero_to_null('vote_count')} AS vote_count, popularity,
+         {S.zero_to_null(_FILE_BUDGET)} AS budget, {S.zero_to_null('revenue')} AS revenue,
+         {S.zero_to_null('runtime')} AS runtime, collection_id
+  FROM file_movies)
+SELECT row_index, id, title, original_title, original_language, status, release_date,
+       vote_average, vote_count, popularity, budget, revenue, runtime, tagline, collection_id,
+       collection_name, {S.business_key('title', S.iso_year('release_date'))} AS id_tertiaire
+FROM t
+"""
+
+VOTE_MISMATCHES_SQL = """
+SELECT CAST(count(*) FILTER (WHERE nullif(vote_average, 0) IS NOT NULL
+                              AND nullif(vote_count, 0) IS NULL) AS BIGINT) AS rating_without_count,
+       CAST(count(*) FILTER (WHERE nullif(vote_average, 0) IS NULL
+                              AND nullif(vote_count, 0) IS NOT NULL) AS BIGINT) AS count_without_rating
+FROM file_movies
+"""
+
+FILE_CLEANING_AUDIT_SQL = f"""
+WITH c AS ({CLEAN_FILE_CATALOGUE_SQL}),
+h AS (SELECT
+  count(*) FILTER (WHERE f.budget > 0 AND f.budget < 1000) AS implausible_budget,
+  count(*) FILTER (WHERE f.budget = 0) AS zero_budget,
+  count(*) FILTER (WHERE f.revenue = 0) AS zero_revenue,
+  count(*) FILTER (WHERE f.vote_average = 0) AS zero_vote_average,
+  count(*) FILTER (WHERE f.vote_count = 0) AS zero_vote_count,
+  count(*) FILTER (WHERE f.runtime = 0) AS zero_runtime,
+  count(*) FILTER (WHERE c.vote_average IS NOT NULL AND c.vote_count IS NULL) AS rating_without_count,
+  count(*) FILTER (WHERE c.vote_average IS NULL AND c.vote_count IS NOT NULL) AS count_without_rating,
+  count(*) FILTER (WHERE c.id_tertiaire IS NULL) AS missing_key
+  FROM file_movies f JOIN c USING (row_index))
+SELECT rule, CAST(hits AS BIGINT) AS hits FROM h
+UNPIVOT (hits FOR rule IN (implausible_budget, zero_budget, zero_revenue, zero_vote_average,
+                           zero_vote_count, zero_runtime, rating_without_count,
+                           count_without_rating, missing_key))
+"""
+
+FILE_DEDUP_REPORT_SQL = """
+WITH g AS (SELECT count(*) AS n FROM file_movies GROUP BY title, release_date)
+SELECT CAST(coalesce(sum(n), 0) AS BIGINT) AS rows_before, CAST(count(*) AS BIGINT) AS rows_after,
+       CAST(coalesce(sum(n), 0) - count(*) AS BIGINT) AS rows_removed FROM g
+"""

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from kinora.operators.sequence import number_rows, running_total
 from kinora.plans.api import result_elements
+from kinora.plans.sqltext import API_ELEMENTS as _EL
 
 NOT_FOUND = "NOT_FOUND"
 
@@ -75,3 +76,40 @@ def resolution_progress(responses: DataFrame, batch_size: int = 100) -> DataFram
              F.count_if(success).cast("bigint").alias("successes")) \
         .toDF("batch", "rows", "successes")
     return running_total(batches, ["batch"], "successes", "cumulative_successes")
+
+
+# Reference SQL (DuckDB, tables as views under their names) ---------------------------------
+
+RESOLVE_EXTERNAL_IDS_SQL = f"""
+WITH c AS (SELECT DISTINCT r.id AS tmdb_id FROM ({_EL}) WHERE r.id IS NOT NULL),
+f AS (SELECT tmdb_id, arg_min_null(imdb_id, (responded_at, response_id)) AS imdb_id,
+             arg_min(responded_at, (responded_at, response_id)) AS resolved_at
+      FROM id_responses WHERE status = 200 GROUP BY tmdb_id),
+a AS (SELECT tmdb_id, count(*) AS attempts FROM id_responses GROUP BY tmdb_id)
+SELECT c.tmdb_id,
+       CASE WHEN f.tmdb_id IS NOT NULL THEN coalesce(nullif(f.imdb_id, ''), 'NOT_FOUND') END
+         AS imdb_id_fetched,
+       f.resolved_at, CAST(coalesce(a.attempts, 0) AS BIGINT) AS attempts
+FROM c LEFT JOIN f USING (tmdb_id) LEFT JOIN a USING (tmdb_id)
+"""
+
+RETRY_ID_LOOKUPS_SQL = f"""
+WITH c AS (SELECT DISTINCT r.id AS tmdb_id FROM ({_EL}) WHERE r.id IS NOT NULL),
+f AS (SELECT DISTINCT tmdb_id FROM id_responses WHERE status = 200),
+a AS (SELECT tmdb_id, count(*) AS attempts,
+             arg_max_null(status, (responded_at, response_id)) AS last_status
+      FROM id_responses GROUP BY tmdb_id)
+SELECT c.tmdb_id, CAST(coalesce(a.attempts, 0) AS BIGINT) AS attempts, a.last_status
+FROM c LEFT JOIN a USING (tmdb_id) WHERE c.tmdb_id NOT IN (SELECT tmdb_id FROM f)
+"""
+
+RESOLUTION_PROGRESS_SQL = """
+WITH n AS (SELECT (row_number() OVER (ORDER BY response_id) - 1) // 100 + 1 AS batch,
+                  status = 200 AND coalesce(imdb_id, '') <> '' AS ok FROM id_responses),
+b AS (SELECT batch, count(*) AS rows, count(*) FILTER (WHERE ok) AS successes
+      FROM n GROUP BY batch)
+SELECT CAST(batch AS BIGINT) AS batch, CAST(rows AS BIGINT) AS rows,
+       CAST(successes AS BIGINT) AS successes,
+       CAST(sum(successes) OVER (ORDER BY batch) AS BIGINT) AS cumulative_successes
+FROM b
+"""

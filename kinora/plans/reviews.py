@@ -15,6 +15,7 @@ from kinora.functions.html import page_fields
 from kinora.operators.dedup import keep_first
 from kinora.operators.joins import match_with_fallback, pending_work
 from kinora.operators.reports import counts_report
+from kinora.plans import sqltext as S
 
 FILM_PATH = "/m/"
 EXCLUDED_PATHS = ("/pictures", "/reviews")
@@ -184,3 +185,27 @@ def review_key_mismatches(matched: DataFrame, clean_reviews: DataFrame) -> DataF
     differ = ~F.coalesce(F.col("film_key") == F.col("page_key"), F.lit(False))
     return joined.where(differ).select("tmdb_id", "url_rotten", "match_pass", "film_key",
                                        "page_key")
+
+
+# Reference SQL (DuckDB, tables as views under their names) ---------------------------------
+BUILD_URL_INDEX_SQL = """
+SELECT DISTINCT loc AS url_rotten, regexp_extract(loc, '.*/m/(.*)$', 1) AS titre_extrait
+FROM sitemap_locs
+WHERE loc IS NOT NULL AND contains(loc, '/m/') AND NOT contains(loc, '/pictures')
+  AND NOT contains(loc, '/reviews')
+"""
+
+INDEX_SLUG_FANOUT_SQL = f"""
+WITH i AS ({BUILD_URL_INDEX_SQL})
+SELECT {S.url_slug('titre_extrait')} AS index_slug, count(DISTINCT url_rotten) AS urls
+FROM i WHERE NOT contains(titre_extrait, '/') AND {S.url_slug('titre_extrait')} <> ''
+GROUP BY 1 HAVING count(DISTINCT url_rotten) > 1
+"""
+
+LATEST_PAGE_FETCH_SQL = """
+SELECT url, count(*) AS fetches, count(*) FILTER (WHERE status = 200) AS ok_fetches,
+       arg_max(fetch_id, (fetched_at, fetch_id)) AS last_fetch_id,
+       arg_max_null(status, (fetched_at, fetch_id)) AS last_status,
+       max(fetched_at) AS last_fetched_at
+FROM review_pages GROUP BY url
+"""
