@@ -3,7 +3,7 @@ page limit, place records in their range and paginate them.
 
 The only pass over the big table is one ``groupBy(day)``.  Everything after works on the
 day histogram, whose size is bounded by the span (at most one row per day), never by the
-data.  Each day's bisection path is computed arithmetically, one column per tree level.
+data.  Each day's path down the bisection tree is computed by a fold over the tree levels.
 """
 
 from __future__ import annotations
@@ -40,19 +40,26 @@ def split_ranges(days: DataFrame, date_col: str, span_start: str, span_end: str,
     hist = days.select(F.datediff(F.col(date_col), d0).alias("x")) \
         .where((F.col("x") >= 0) & (F.col("x") < n)) \
         .groupBy("x").agg(F.count(F.lit(1)).alias("c"))
-    # Every tree node containing a day: (level, lo, hi) as day offsets, one column pair per
-    # level so each level's expression only references the previous level's columns.
-    path = hist.withColumns({"_lo0": F.lit(0), "_hi0": F.lit(n - 1)})
-    levels = _levels(n)
-    for k in range(1, levels + 1):
-        lo, hi = F.col(f"_lo{k - 1}"), F.col(f"_hi{k - 1}")
+    # Every tree node containing a day, (level, lo, hi) as day offsets: a fold over the tree
+    # levels walks down the bisection from the root, one step per level.
+    def node(level, lo, hi):
+        return F.struct(level.alias("level"), lo.alias("lo"), hi.alias("hi"))
+
+    root_node = node(F.lit(0), F.lit(0), F.lit(n - 1))
+
+    def step(acc, level):
+        lo, hi = acc["lo"], acc["hi"]
         mid = lo + F.floor((hi - lo) / 2).cast("int")
-        path = path.withColumns({f"_lo{k}": F.when(F.col("x") <= mid, lo).otherwise(mid + 1),
-                                 f"_hi{k}": F.when(F.col("x") <= mid, mid).otherwise(hi)})
-    nodes = [F.struct(F.lit(k).alias("level"), F.col(f"_lo{k}").alias("lo"),
-                      F.col(f"_hi{k}").alias("hi")) for k in range(levels + 1)]
-    counts = path.select(F.explode(F.array(*nodes)).alias("node"), "c") \
-        .where(F.col("node.lo") <= F.col("node.hi")) \
+        left = F.col("x") <= mid
+        nlo = F.when(left, lo).otherwise(mid + 1)
+        nhi = F.when(left, mid).otherwise(hi)
+        return F.struct(nlo.alias("lo"), nhi.alias("hi"),
+                        F.concat(acc["path"], F.array(node(level, nlo, nhi))).alias("path"))
+
+    walk = F.aggregate(F.sequence(F.lit(1), F.lit(max(_levels(n), 1))),
+                       F.struct(F.lit(0).alias("lo"), F.lit(n - 1).alias("hi"),
+                                F.array(root_node).alias("path")), step)
+    counts = hist.select(F.explode(walk["path"]).alias("node"), "c") \
         .groupBy("node.level", "node.lo", "node.hi").agg(F.sum("c").alias("items"))
     splits = counts.where((F.col("items") > limit) & (F.col("lo") < F.col("hi")))
     mid = F.col("lo") + F.floor((F.col("hi") - F.col("lo")) / 2).cast("int")
