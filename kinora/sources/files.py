@@ -14,10 +14,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 # CSV dialect of the exchanged files: header, double-quote quoting with doubled quotes,
-# multi-line fields, white space kept, NULL written as an empty field and "" as "".
+# multi-line fields, white space kept, NULL written as \N and "" as a quoted empty field.
 CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "encoding": "UTF-8",
                "multiLine": "true", "ignoreLeadingWhiteSpace": "false",
-               "ignoreTrailingWhiteSpace": "false", "nullValue": "", "emptyValue": '""'}
+               "ignoreTrailingWhiteSpace": "false", "nullValue": "\\N", "emptyValue": '""'}
+# Reading back: \N is NULL and a quoted empty field is the empty string.
+CSV_READ_OPTIONS = {**CSV_OPTIONS, "emptyValue": ""}
 # Tab-separated dumps: no quoting at all, \N marks NULL.
 TSV_OPTIONS = {"header": "true", "sep": "\t", "quote": "\u0000", "nullValue": "\\N",
                "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
@@ -43,7 +45,7 @@ def read_csv(spark: SparkSession, path: str, schema: str | StructType | None = N
     schema binds by position; extra file columns are ignored.  ``na_values`` lists extra
     whole-cell tokens that mean NULL (opt-in: words such as ``None`` can be real titles).
     """
-    raw = spark.read.options(**CSV_OPTIONS).csv(path)
+    raw = spark.read.options(**CSV_READ_OPTIONS).csv(path)
     for token in na_values:
         raw = raw.select(*[F.when(F.col(f"`{c}`") != F.lit(token), F.col(f"`{c}`"))
                            .alias(c) for c in raw.columns])
