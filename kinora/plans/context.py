@@ -78,9 +78,10 @@ class Run:
 
     @cached_property
     def page_records(self) -> DataFrame:
-        """One extracted record per URL, the one of its first fetch."""
-        return reviews.first_record_per_url(
-            reviews.extract_review_pages(self.src.review_pages))
+        """One extracted record per URL, the one of its first fetch; staged, since the HTML
+        extraction is the most expensive step of the review jobs."""
+        return self._stage(reviews.first_record_per_url(
+            reviews.extract_review_pages(self.src.review_pages)), "page_records")
 
     @cached_property
     def clean_reviews(self) -> DataFrame:

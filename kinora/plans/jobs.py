@@ -58,7 +58,7 @@ def clean_api_catalogue(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def duplicate_business_keys(spark: SparkSession, source_dir: str) -> DataFrame:
     """Business keys shared by different catalogue films."""
-    return api.duplicate_business_keys(Run(spark, source_dir, staged=False).clean_api)
+    return api.duplicate_business_keys(Run(spark, source_dir).clean_api)
 
 
 # External ids ---------------------------------------------------------------------------
@@ -128,19 +128,19 @@ def ratings_join(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def clean_ratings(spark: SparkSession, source_dir: str) -> DataFrame:
     """The cleaned rating records."""
-    return Run(spark, source_dir, staged=False).clean_ratings
+    return Run(spark, source_dir).clean_ratings
 
 
 def preview_ratings(spark: SparkSession, source_dir: str) -> DataFrame:
     """The first ten rows of the ratings join by (tmdb_id, tconst)."""
-    joined = Run(spark, source_dir, staged=False).ratings_joined
+    joined = Run(spark, source_dir).ratings_joined
     return ratings.preview(joined, ["tmdb_id", "tconst", "title"]) \
         .select("tconst", "title", "tmdb_id", "averageRating", "numVotes")
 
 
 def resolved_id_orphans(spark: SparkSession, source_dir: str) -> DataFrame:
     """Resolved external ids unknown to the title dump."""
-    r = Run(spark, source_dir, staged=False)
+    r = Run(spark, source_dir)
     return ratings.resolved_id_orphans(r.clean_api, r.src.title_basics)
 
 
@@ -152,7 +152,7 @@ def build_url_index(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def match_review_urls(spark: SparkSession, source_dir: str) -> DataFrame:
     """Catalogue films matched to review URLs, written for the page crawler."""
-    r = Run(spark, source_dir, staged=False)
+    r = Run(spark, source_dir)
     return stage(reviews.match_columns(r.matches), "review_matches")
 
 
@@ -169,7 +169,7 @@ def index_slug_fanout(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def pending_page_fetches(spark: SparkSession, source_dir: str) -> DataFrame:
     """Matched review URLs not fetched yet."""
-    r = Run(spark, source_dir, staged=False)
+    r = Run(spark, source_dir)
     return reviews.pending_page_fetches(r.matches, r.src.review_pages)
 
 
@@ -217,7 +217,7 @@ def build_directors(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def build_genres(spark: SparkSession, source_dir: str) -> DataFrame:
     """The genre dimension numbered by first appearance."""
-    return Run(spark, source_dir, staged=False).genres
+    return Run(spark, source_dir).genres
 
 
 def build_film_genres(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -227,12 +227,12 @@ def build_film_genres(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def build_tmdb_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     """API score rows."""
-    return Run(spark, source_dir, staged=False).tmdb_scores
+    return Run(spark, source_dir).tmdb_scores
 
 
 def build_imdb_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rating-site score rows."""
-    return Run(spark, source_dir, staged=False).imdb_scores
+    return Run(spark, source_dir).imdb_scores
 
 
 def build_rt_scores(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -338,13 +338,13 @@ def split_date_ranges(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def range_totals(spark: SparkSession, source_dir: str) -> DataFrame:
     """Catalogue records per split date range with a running total."""
-    return ranges.with_totals(split_date_ranges(spark, source_dir))
+    return ranges.with_totals(stage(split_date_ranges(spark, source_dir), "date_ranges"))
 
 
 def paginate_catalogue(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each dated catalogue record's page within its split date range."""
     items = _dated_items(spark, source_dir)
-    leaves = ranges.split_ranges(items, "_date", *SPAN)
+    leaves = stage(ranges.split_ranges(items, "_date", *SPAN), "date_ranges")
     paged = ranges.paginate(items, "_date", leaves,
                             ["release_date", "tmdb_id", "page_id", "position"])
     return paged.select("page_id", "position", "tmdb_id", "range_start", "page", "total_pages")
