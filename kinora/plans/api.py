@@ -226,7 +226,7 @@ FROM ({S.API_ELEMENTS}) el CROSS JOIN (SELECT {_GENRE_MAP} AS m) m
 LEFT JOIN ({_RESOLVED}) res ON res.tmdb_id = el.r.id
 """
 
-CLEAN_API_CATALOGUE_SQL = f"""
+CLEAN_API_CATALOGUE_NC_SQL = f"""
 WITH c AS (
   SELECT page_id, position, tmdb_id, {S.flatten('imdb_id_fetched_raw')} AS imdb_id_fetched,
          title, overview, release_date, vote_average, vote_count, popularity, poster_url, genres
@@ -241,10 +241,16 @@ n AS (SELECT *, (CAST(tmdb_id IS NULL AS INT) + CAST(imdb_id_fetched IS NULL AS
 r AS (SELECT *, row_number() OVER (PARTITION BY title, release_date
         ORDER BY nc, page_id, position) AS rn FROM n)
 SELECT page_id, position, tmdb_id, imdb_id_fetched, id_tertiaire, title, overview, release_date,
-       vote_average, vote_count, popularity, poster_url, genres
+       vote_average, vote_count, popularity, poster_url, genres, nc
 FROM r WHERE rn = 1
 """
 
+CLEAN_API_CATALOGUE_SQL = f"""
+SELECT page_id, position, tmdb_id, imdb_id_fetched, id_tertiaire, title, overview, release_date,
+       vote_average, vote_count, popularity, poster_url, genres
+FROM ({CLEAN_API_CATALOGUE_NC_SQL})
+"""
+
 DUPLICATE_BUSINESS_KEYS_SQL = f"""
 SELECT id_tertiaire, count(DISTINCT tmdb_id) AS films, count(*) AS rows
 FROM ({CLEAN_API_CATALOGUE_SQL}) WHERE id_tertiaire IS NOT NULL

@@ -10,6 +10,8 @@ from kinora import functions as K
 from kinora.operators.dedup import first_seen, keep_first, keep_first_non_null
 from kinora.operators.sequence import number_rows
 from kinora.plans import sqltext as S
+from kinora.plans.api import CLEAN_API_CATALOGUE_NC_SQL
+from kinora.plans.files import CLEAN_FILE_CATALOGUE_SQL
 
 FILM_COLUMNS = ["tmdb_id", "director_id", "id_collection", "imdb_id", "id_tertiaire", "title",
                 "original_title", "original_language", "release_date", "status", "runtime",
@@ -157,3 +159,87 @@ SELECT collection_id AS tmdb_collection_id,
        {S.trim_truncate(S.flatten('collection_name'), 60)} AS collection_name
 FROM r WHERE rn = 1
 """
+
+
+def _clean_api_with_order() -> str:
+    return CLEAN_API_CATALOGUE_NC_SQL
+
+
+def _file_clean() -> str:
+    return CLEAN_FILE_CATALOGUE_SQL
+
+
+_WHOLE_ID = ("coalesce(TRY_CAST({s} AS BIGINT), CASE WHEN TRY_CAST({s} AS DOUBLE) = "
+             "floor(TRY_CAST({s} AS DOUBLE)) THEN TRY_CAST(TRY_CAST({s} AS DOUBLE) AS BIGINT) END)")
+
+
+def _sentinel(x: str) -> str:
+    return f"(CASE WHEN {x} NOT IN ('NOT_FOUND', '', 'N/A') THEN {x} END)"
+
+
+BUILD_FILMS_SQL = f"""
+WITH c AS ({_clean_api_with_order()}),
+api AS (SELECT tmdb_id, {S.trim_truncate('imdb_id_fetched', 10)} AS imdb_id,
+               {S.trim_truncate('id_tertiaire', 255)} AS id_tertiaire,
+               {S.trim_truncate('title', 200)} AS title,
+               {S.iso_date('release_date')} AS release_date, overview,
+               {S.trim_truncate('poster_url', 65)} AS poster_path, nc, page_id, position
+        FROM c WHERE tmdb_id IS NOT NULL),
+fc AS ({_file_clean()}),
+f AS (SELECT {_WHOLE_ID.format(s=S.strip('id'))} AS fid, collection_id AS id_collection,
+             {S.trim_truncate('original_title', 200)} AS original_title,
+             {S.trim_truncate('original_language', 2)} AS original_language,
+             {S.trim_truncate('status', 15)} AS status,
+             TRY_CAST(trunc(runtime) AS SMALLINT) AS runtime,
+             {S.trim_truncate('tagline', 260)} AS tagline, budget, revenue, row_index
+      FROM fc),
+d AS (SELECT uid, director_id FROM (SELECT uid, director_id,
+        row_number() OVER (PARTITION BY uid ORDER BY id) AS rn FROM db_movies) WHERE rn = 1),
+j AS (SELECT api.tmdb_id, d.director_id, f.id_collection,
+             {_sentinel('api.imdb_id')} AS imdb_id, {_sentinel('api.id_tertiaire')} AS id_tertiaire,
+             {_sentinel('api.title')} AS title, {_sentinel('f.original_title')} AS original_title,
+             {_sentinel('f.original_language')} AS original_language, api.release_date,
+             {_sentinel('f.status')} AS status, f.runtime, {_sentinel('api.overview')} AS overview,
+             {_sentinel('f.tagline')} AS tagline, {_sentinel('api.poster_path')} AS poster_path,
+             f.budget, f.revenue, api.nc, api.page_id, api.position, f.row_index
+      FROM api LEFT JOIN f ON f.fid = api.tmdb_id LEFT JOIN d ON d.uid = api.tmdb_id),
+r AS (SELECT *, row_number() OVER (PARTITION BY id_tertiaire
+        ORDER BY nc, page_id, position, row_index NULLS FIRST) AS rn
+      FROM j WHERE title IS NOT NULL)
+SELECT tmdb_id, director_id, id_collection, imdb_id, id_tertiaire, title, original_title,
+       original_language, release_date, status, runtime, overview, tagline, poster_path, budget,
+       revenue
+FROM r WHERE id_tertiaire IS NULL OR rn = 1
+"""
+
+_GENRE_ITEMS = f"""
+WITH c AS ({_clean_api_with_order()}),
+l AS (SELECT tmdb_id, nc, page_id, position,
+             CASE WHEN len(regexp_extract_all(genres, '"([^"]*)"', 1)) > 0
+                  THEN regexp_extract_all(genres, '"([^"]*)"', 1)
+                  ELSE regexp_extract_all(genres, '''([^'']*)''', 1) END AS items
+      FROM c WHERE genres IS NOT NULL),
+u AS (SELECT tmdb_id, nc, page_id, position, unnest(items) AS item,
+             unnest(generate_series(1, len(items))) AS item_pos FROM l)
+SELECT tmdb_id, nc, page_id, position, item_pos, substr({S.strip('item')}, 1, 50) AS genre_name
+FROM u WHERE {S.strip('item')} <> ''
+"""
+
+BUILD_GENRES_SQL = f"""
+WITH i AS ({_GENRE_ITEMS}),
+f AS (SELECT genre_name, min((nc, page_id, position, item_pos)) AS first FROM i GROUP BY genre_name)
+SELECT CAST(row_number() OVER (ORDER BY first) AS INT) AS id_genre, genre_name FROM f
+"""
+
+BUILD_FILM_GENRES_SQL = f"""
+WITH i AS ({_GENRE_ITEMS}), g AS ({BUILD_GENRES_SQL})
+SELECT i.tmdb_id, g.id_genre FROM i JOIN g USING (genre_name) WHERE i.tmdb_id IS NOT NULL
+"""
+
+BUILD_TMDB_SCORES_SQL = f"""
+SELECT tmdb_id, {S.to_decimal('vote_average', 3, 1)} AS vote_average,
+       TRY_CAST(vote_count AS INT) AS vote_count, {S.to_decimal('popularity', 10, 4)} AS popularity
+FROM ({_clean_api_with_order()})
+WHERE tmdb_id IS NOT NULL
+  AND (vote_average IS NOT NULL OR vote_count IS NOT NULL OR popularity IS NOT NULL)
+"""

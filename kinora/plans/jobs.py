@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from kinora import functions as K
 from kinora.operators import ranges
 from kinora.plans import api, db, files, ids, ratings, reviews, warehouse
+from kinora.plans import sqltext as S
 from kinora.plans.api import CLEAN_COLUMNS
 from kinora.plans.context import Run
 from kinora.session import stage, staging_path
@@ -321,9 +322,6 @@ def export_films_csv(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 # Date ranges -----------------------------------------------------------------------------------
-SPAN = ("1900-01-01", "2026-12-31")
-
-
 def _dated_items(spark: SparkSession, source_dir: str) -> DataFrame:
     el = api.result_elements(Run(spark, source_dir).src.api_pages)
     return el.select("page_id", "position", F.col("id").alias("tmdb_id"), "release_date",
@@ -331,6 +329,34 @@ def _dated_items(spark: SparkSession, source_dir: str) -> DataFrame:
              .where(F.col("_date").isNotNull())
 
 
+SPAN = ("1900-01-01", "2026-12-31")
+
+# Reference SQL of the range jobs: the bisection as a recursive query over the day histogram.
+DATE_RANGES_SQL = f"""
+WITH RECURSIVE h AS (
+  SELECT {S.iso_date('r.release_date')} AS d, count(*) AS c FROM ({S.API_ELEMENTS})
+  WHERE {S.iso_date('r.release_date')} IS NOT NULL GROUP BY 1),
+t(lo, hi) AS (
+  SELECT DATE '{SPAN[0]}', DATE '{SPAN[1]}'
+  UNION ALL
+  SELECT unnest([t.lo, CAST(t.lo + CAST((t.hi - t.lo) // 2 AS INT) + 1 AS DATE)]),
+         unnest([CAST(t.lo + CAST((t.hi - t.lo) // 2 AS INT) AS DATE), t.hi])
+  FROM t WHERE t.lo < t.hi
+    AND (SELECT coalesce(sum(c), 0) FROM h WHERE h.d BETWEEN t.lo AND t.hi) > 20 * 490),
+n AS (SELECT lo, hi, (SELECT coalesce(sum(c), 0) FROM h WHERE h.d BETWEEN t.lo AND t.hi) AS items
+      FROM t)
+SELECT lo AS range_start, hi AS range_end, CAST(items AS BIGINT) AS items,
+       CAST(ceil(items / 20) AS BIGINT) AS pages, ceil(items / 20) > 490 AS oversized
+FROM n WHERE NOT (items > 20 * 490 AND lo < hi)
+"""
+
+RANGE_TOTALS_SQL = f"""
+SELECT range_start, range_end, items,
+       CAST(sum(items) OVER (ORDER BY range_start) AS BIGINT) AS running_total
+FROM ({DATE_RANGES_SQL})
+"""
+
+
 def split_date_ranges(spark: SparkSession, source_dir: str) -> DataFrame:
     """Release-date ranges whose catalogue pages stay under the page limit."""
     return ranges.split_ranges(_dated_items(spark, source_dir), "_date", *SPAN)

@@ -16,6 +16,7 @@ from kinora.operators.dedup import keep_first
 from kinora.operators.joins import match_with_fallback, pending_work
 from kinora.operators.reports import counts_report
 from kinora.plans import sqltext as S
+from kinora.plans.api import CLEAN_API_CATALOGUE_SQL
 
 FILM_PATH = "/m/"
 EXCLUDED_PATHS = ("/pictures", "/reviews")
@@ -209,3 +210,46 @@ SELECT url, count(*) AS fetches, count(*) FILTER (WHERE status = 200) AS ok_fetc
        max(fetched_at) AS last_fetched_at
 FROM review_pages GROUP BY url
 """
+
+_MATCH_INDEX = f"""
+SELECT url_rotten, {S.url_slug('titre_extrait')} AS index_slug
+FROM ({BUILD_URL_INDEX_SQL}) WHERE NOT contains(titre_extrait, '/')
+"""
+
+
+def _match_sql(clean_sql: str) -> str:
+    return f"""
+WITH f AS (SELECT tmdb_id, title, release_date, page_id, position, {S.slug('title')} AS slug
+           FROM ({clean_sql})),
+i AS ({_MATCH_INDEX}),
+s AS (SELECT f.*, i.url_rotten FROM f JOIN i
+        ON i.index_slug = f.slug || '_' || substr(f.release_date, 1, 4)
+      WHERE f.slug <> '' AND f.release_date IS NOT NULL),
+n AS (SELECT * FROM f WHERE NOT EXISTS
+        (SELECT 1 FROM s WHERE s.page_id = f.page_id AND s.position = f.position)),
+fb AS (SELECT n.*, i.url_rotten FROM n JOIN i ON i.index_slug = n.slug WHERE n.slug <> ''),
+z AS (SELECT * FROM n WHERE NOT EXISTS
+        (SELECT 1 FROM fb WHERE fb.page_id = n.page_id AND fb.position = n.position))
+SELECT tmdb_id, title, release_date, url_rotten, 'strict' AS match_pass FROM s
+UNION ALL SELECT tmdb_id, title, release_date, url_rotten, 'fallback' FROM fb
+UNION ALL SELECT tmdb_id, title, release_date, NULL, NULL FROM z
+"""
+
+MATCH_REVIEW_URLS_SQL = _match_sql(CLEAN_API_CATALOGUE_SQL)
+
+REVIEW_MATCH_STATS_SQL = f"""
+WITH m AS ({MATCH_REVIEW_URLS_SQL}), t AS (SELECT count(*) AS total FROM ({CLEAN_API_CATALOGUE_SQL}))
+SELECT CAST(t.total AS BIGINT) AS total,
+       CAST(count(m.url_rotten) AS BIGINT) AS matched,
+       CAST(count(*) FILTER (WHERE m.match_pass = 'strict') AS BIGINT) AS strict,
+       CAST(count(*) FILTER (WHERE m.match_pass = 'fallback') AS BIGINT) AS fallback,
+       CAST(count(*) FILTER (WHERE m.url_rotten IS NULL) AS BIGINT) AS unmatched,
+       CASE WHEN t.total > 0 THEN round(100.0 * count(m.url_rotten) / t.total, 1) END
+         AS pct_matched
+FROM m, t GROUP BY t.total
+"""
+
+PENDING_PAGE_FETCHES_SQL = f"""
+SELECT tmdb_id, title, url_rotten FROM ({MATCH_REVIEW_URLS_SQL}) m
+WHERE url_rotten IS NOT NULL AND NOT EXISTS (SELECT 1 FROM review_pages p WHERE p.url = m.url_rotten)
+"""
