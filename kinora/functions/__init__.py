@@ -7,7 +7,8 @@ from kinora.functions.text import (clean_text, collapse_whitespace, empty_to_nul
                                    sentinels_to_null, strip, trim_truncate, url_tail)
 from kinora.functions.values import (clip_score, date_midpoint, implausible_to_null,
                                      iso_year, nan_to_null, null_count, parse_iso_date,
-                                     to_decimal, to_double, to_int, to_long, zero_to_null)
+                                     to_decimal, to_double, to_int, to_long, year_from_url,
+                                     zero_to_null)
 
 __all__ = [
     "business_key", "fold_latin", "match_key", "slugify", "url_slug",
@@ -16,5 +17,5 @@ __all__ = [
     "normalize_list", "prefix_url", "sentinels_to_null", "strip", "trim_truncate", "url_tail",
     "clip_score", "date_midpoint", "implausible_to_null", "iso_year", "nan_to_null",
     "null_count", "parse_iso_date", "to_decimal", "to_double", "to_int", "to_long",
-    "zero_to_null",
+    "year_from_url", "zero_to_null",
 ]

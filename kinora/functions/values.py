@@ -75,3 +75,8 @@ def null_count(*cols) -> Column:
     for c in cols:
         total = total + col(c).isNull().cast("int")
     return total
+
+
+def year_from_url(c) -> Column:
+    """A trailing ``_dddd`` of a URL as a year, with no range check; NULL when absent."""
+    return F.nullif(F.regexp_extract(col(c), r"_(\d{4})$", 1), F.lit("")).try_cast("int")

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from kinora import functions as K
 from kinora.operators.dedup import keep_any, keep_first
 from kinora.operators.reports import dedup_report
+from kinora.operators.rules import require_values
 from kinora.plans import sqltext as S
 
 POSTER_BASE = "https://img.pstr.test/p/w500"
@@ -124,8 +125,8 @@ def clean_api_catalogue(records: DataFrame, resolved: DataFrame) -> DataFrame:
     """
     joined = records.join(resolved.select("tmdb_id", "imdb_id_fetched"), "tmdb_id", "left")
     text_cols = ["title", "overview", "release_date", "poster_url", "genres", "imdb_id_fetched"]
-    cleaned = joined.withColumns({c: K.flatten_newlines(c) for c in text_cols}) \
-        .where(F.col("title").isNotNull()) \
+    cleaned = require_values(joined.withColumns({c: K.flatten_newlines(c) for c in text_cols}),
+                             ["title"]) \
         .withColumns({"vote_average": K.zero_to_null("vote_average"),
                       "popularity": K.zero_to_null("popularity")}) \
         .withColumn("id_tertiaire", K.business_key("title", K.iso_year("release_date")))

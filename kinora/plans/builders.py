@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from kinora import functions as K
 from kinora.operators.dedup import first_seen, keep_first, keep_first_non_null
+from kinora.operators.rules import drop_empty_rows, require_values
 from kinora.operators.sequence import number_rows
 from kinora.plans import sqltext as S
 from kinora.plans.api import CLEAN_API_CATALOGUE_NC_SQL
@@ -126,8 +127,7 @@ def build_tmdb_scores(clean_api: DataFrame) -> DataFrame:
 
 def build_imdb_scores(clean_ratings: DataFrame) -> DataFrame:
     """Rating-site scores where the rating or the vote count is present."""
-    rows = clean_ratings.where(F.col("averageRating").isNotNull()
-                               | F.col("numVotes").isNotNull())
+    rows = drop_empty_rows(clean_ratings, ["averageRating", "numVotes"])
     return rows.select(K.trim_truncate("tconst", 10).alias("tconst"),
                        K.trim_truncate("title", 150).alias("title"),
                        K.to_decimal("averageRating", 3, 1).alias("average_rating"),
@@ -137,17 +137,17 @@ def build_imdb_scores(clean_ratings: DataFrame) -> DataFrame:
 def build_rt_scores(clean_reviews: DataFrame) -> DataFrame:
     """Review scores where a score or the consensus is present, clamped to 0..100; first
     row per business key by fetch order."""
-    rows = clean_reviews.where(F.col("rt_tomatometer").isNotNull()
-                               | F.col("rt_audience_score").isNotNull()
-                               | F.col("rt_critics_consensus").isNotNull())
+    rows = drop_empty_rows(clean_reviews, ["rt_tomatometer", "rt_audience_score",
+                                           "rt_critics_consensus"])
     rows = rows.select(
         K.trim_truncate("id_tertiaire", 200).alias("id_tertiaire"),
         K.trim_truncate("url_rotten", 120).alias("url_rotten"),
         K.clip_score("rt_tomatometer").alias("rt_tomatometer"),
         K.clip_score("rt_audience_score").alias("rt_audience_score"),
         K.trim_truncate("rt_critics_consensus", 285).alias("rt_critics_consensus"),
-        "fetch_id").where(F.col("id_tertiaire").isNotNull())
-    return keep_first(rows, ["id_tertiaire"], ["fetch_id"]).drop("fetch_id")
+        "fetch_id")
+    kept = keep_first(require_values(rows, ["id_tertiaire"]), ["id_tertiaire"], ["fetch_id"])
+    return kept.drop("fetch_id")
 
 
 # Reference SQL (DuckDB, tables as views under their names) ---------------------------------

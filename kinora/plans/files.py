@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from kinora import functions as K
 from kinora.operators.dedup import keep_any
 from kinora.operators.reports import dedup_report, rule_hits
+from kinora.operators.rules import project
 from kinora.plans import sqltext as S
 
 FILE_TEXT_COLUMNS = ["id", "title", "original_title", "original_language", "status",
@@ -33,7 +34,7 @@ def null_zero_values(df: DataFrame) -> DataFrame:
 def clean_file_catalogue(raw: DataFrame) -> DataFrame:
     """Flatten and strip text, drop ``adult``, null implausible and zero values, add the key."""
     text = raw.withColumns({c: K.flatten_newlines(c) for c in FILE_TEXT_COLUMNS})
-    out = null_zero_values(text).drop("adult")
+    out = project(null_zero_values(text), drop=["adult"])
     out = out.withColumn("id_tertiaire", K.business_key("title", K.iso_year("release_date")))
     return out.select(*CLEAN_FILE_COLUMNS)
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from kinora import functions as K
 from kinora.operators.dedup import keep_any
 from kinora.operators.joins import find_orphans
+from kinora.operators.rules import fill_from, filter_in, require_values
 from kinora.plans.ids import NOT_FOUND
 
 FILM_TYPES = ("movie", "tvMovie")
@@ -30,7 +31,7 @@ def ratings_join(clean: DataFrame, basics: DataFrame, ratings: DataFrame,
     """
     films = resolved_films(clean).select(F.col("imdb_id_fetched").alias("tconst"),
                                          "title", "tmdb_id")
-    b = keep_any(basics.where(F.col("titleType").isin(*title_types))
+    b = keep_any(filter_in(basics, "titleType", title_types)
                  .select("tconst", "titleType", "primaryTitle", "genres"), ["tconst"])
     r = keep_any(ratings.select("tconst", "averageRating", "numVotes"), ["tconst"])
     return films.join(b, "tconst", "left").join(r, "tconst", "left").select(*RATINGS_COLUMNS)
@@ -39,10 +40,9 @@ def ratings_join(clean: DataFrame, basics: DataFrame, ratings: DataFrame,
 def clean_ratings(joined: DataFrame) -> DataFrame:
     """Flatten and strip text, require titles, fill the site title, normalise genre lists."""
     text = ["tconst", "title", "titleType", "primaryTitle", "genres"]
-    out = joined.withColumns({c: K.flatten_newlines(c) for c in text}) \
-        .where(F.col("title").isNotNull())
-    return out.withColumns({"primaryTitle": F.coalesce("primaryTitle", "title"),
-                            "genres": K.normalize_list("genres")}).select(*RATINGS_COLUMNS)
+    out = require_values(joined.withColumns({c: K.flatten_newlines(c) for c in text}), ["title"])
+    out = fill_from(out, "primaryTitle", "title")
+    return out.withColumn("genres", K.normalize_list("genres")).select(*RATINGS_COLUMNS)
 
 
 def preview(df: DataFrame, order_by, n: int = 10) -> DataFrame:

@@ -15,6 +15,7 @@ from kinora.functions.html import page_fields
 from kinora.operators.dedup import keep_first
 from kinora.operators.joins import match_with_fallback, pending_work
 from kinora.operators.reports import counts_report
+from kinora.operators.rules import drop_empty_rows, filter_substrings
 from kinora.plans import sqltext as S
 from kinora.plans.api import CLEAN_API_CATALOGUE_SQL
 
@@ -25,11 +26,8 @@ PAGE_FIELDS = ["title", "year", "rt_tomatometer", "rt_audience_score", "rt_criti
 
 def build_url_index(locs: DataFrame) -> DataFrame:
     """Film-page URLs of the sitemap, one row per distinct URL, with the tail after ``/m/``."""
-    loc = F.col("loc")
-    keep = loc.isNotNull() & loc.contains(FILM_PATH)
-    for p in EXCLUDED_PATHS:
-        keep = keep & ~loc.contains(p)
-    return locs.where(keep).select(loc.alias("url_rotten")).distinct() \
+    films = filter_substrings(locs, "loc", include=[FILM_PATH], exclude=EXCLUDED_PATHS)
+    return films.select(F.col("loc").alias("url_rotten")).distinct() \
                .select("url_rotten", K.url_tail("url_rotten", FILM_PATH).alias("titre_extrait"))
 
 
@@ -127,10 +125,10 @@ def _typed_records(records: DataFrame) -> DataFrame:
 def review_cleaning_stages(records: DataFrame) -> dict[str, DataFrame]:
     """Every stage of the review cleaning, for the cleaner and its audit."""
     typed = _typed_records(records).select("fetch_id", "url_rotten", *PAGE_FIELDS)
-    non_empty = typed.where(F.col("title").isNotNull() | F.col("year").isNotNull())
+    non_empty = drop_empty_rows(typed, ["title", "year"])
     by_url = keep_first(non_empty, ["url_rotten"], ["fetch_id"])
     by_title_year = keep_first(by_url, ["title", "year"], ["fetch_id"])
-    url_year = K.to_int(F.nullif(F.regexp_extract("url_rotten", r"_(\d{4})$", 1), F.lit("")))
+    url_year = K.year_from_url("url_rotten")
     filled = by_title_year.withColumn("_year_from_url", F.col("year").isNull()
                                       & url_year.isNotNull()) \
         .withColumn("year", F.coalesce("year", url_year))
