@@ -17,19 +17,28 @@ def lookup_join(df: DataFrame, dim: DataFrame, on: str, cols: Sequence[str]) ->
     return df.join(dim.select(on, *cols), on, "left").select(*df.columns, *cols)
 
 
+def _parent_keys(parent: DataFrame, parent_key: str) -> DataFrame:
+    """Distinct non-NULL parent keys.
+
+    The distinct is combined map-side, so a parent key repeated across a third of the rows
+    reaches the join as one row per input task, and its hash partitioning is reused by the
+    join: a semi or anti join cannot split a skewed right side, so it must arrive reduced.
+    """
+    return parent.select(F.col(parent_key).alias("_pk")).where(F.col("_pk").isNotNull()) \
+                 .distinct()
+
+
 def keep_referenced(child: DataFrame, parent: DataFrame, child_key: str,
                     parent_key: str | None = None) -> DataFrame:
     """Rows of ``child`` whose key exists in ``parent`` (semi join; no fan-out)."""
-    parent_key = parent_key or child_key
-    keys = parent.select(F.col(parent_key).alias("_pk")).where(F.col("_pk").isNotNull())
+    keys = _parent_keys(parent, parent_key or child_key)
     return child.join(keys, child[child_key] == keys["_pk"], "left_semi")
 
 
 def find_orphans(child: DataFrame, parent: DataFrame, child_key: str,
                  parent_key: str | None = None) -> DataFrame:
     """Rows of ``child`` whose key has no parent (anti join; NULL keys are orphans too)."""
-    parent_key = parent_key or child_key
-    keys = parent.select(F.col(parent_key).alias("_pk")).where(F.col("_pk").isNotNull())
+    keys = _parent_keys(parent, parent_key or child_key)
     return child.join(keys, child[child_key] == keys["_pk"], "left_anti")
 
 
