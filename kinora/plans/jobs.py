@@ -357,6 +357,23 @@ FROM ({DATE_RANGES_SQL})
 """
 
 
+PAGINATE_CATALOGUE_SQL = f"""
+WITH leaves AS ({DATE_RANGES_SQL}),
+items AS (SELECT page_id, position, r.id AS tmdb_id, r.release_date,
+                 {S.iso_date('r.release_date')} AS d
+          FROM ({S.API_ELEMENTS}) WHERE {S.iso_date('r.release_date')} IS NOT NULL),
+ranked AS (
+  SELECT i.page_id, i.position, i.tmdb_id, l.range_start, l.items AS leaf_items,
+         row_number() OVER (PARTITION BY l.range_start
+                            ORDER BY i.release_date, i.tmdb_id NULLS FIRST, i.page_id,
+                                     i.position) AS rn
+  FROM items i JOIN leaves l ON i.d BETWEEN l.range_start AND l.range_end)
+SELECT page_id, position, tmdb_id, range_start, CAST((rn - 1) // 20 + 1 AS INT) AS page,
+       CAST(ceil(leaf_items / 20) AS INT) AS total_pages
+FROM ranked
+"""
+
+
 def split_date_ranges(spark: SparkSession, source_dir: str) -> DataFrame:
     """Release-date ranges whose catalogue pages stay under the page limit."""
     return ranges.split_ranges(_dated_items(spark, source_dir), "_date", *SPAN)

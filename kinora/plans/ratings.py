@@ -9,6 +9,7 @@ from kinora import functions as K
 from kinora.operators.dedup import keep_any
 from kinora.operators.joins import find_orphans
 from kinora.operators.rules import fill_from, filter_in, require_values
+from kinora.plans.api import CLEAN_API_CATALOGUE_SQL
 from kinora.plans.ids import NOT_FOUND
 
 FILM_TYPES = ("movie", "tvMovie")
@@ -54,3 +55,11 @@ def resolved_id_orphans(clean: DataFrame, basics: DataFrame) -> DataFrame:
     """Resolved ids that no title of the dump carries, whatever its type."""
     return find_orphans(resolved_films(clean), basics, "imdb_id_fetched", "tconst") \
         .select("tmdb_id", "imdb_id_fetched")
+
+
+# Reference SQL (DuckDB, tables as views under their names) ---------------------------------
+RESOLVED_ID_ORPHANS_SQL = f"""
+SELECT tmdb_id, imdb_id_fetched FROM ({CLEAN_API_CATALOGUE_SQL}) c
+WHERE imdb_id_fetched IS NOT NULL AND imdb_id_fetched <> '{NOT_FOUND}'
+  AND NOT EXISTS (SELECT 1 FROM title_basics b WHERE b.tconst = c.imdb_id_fetched)
+"""
