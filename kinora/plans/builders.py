@@ -206,10 +206,17 @@ j AS (SELECT api.tmdb_id, d.director_id, f.id_collection,
 r AS (SELECT *, row_number() OVER (PARTITION BY id_tertiaire
         ORDER BY nc, page_id, position, row_index NULLS FIRST) AS rn
       FROM j WHERE title IS NOT NULL)
+SELECT * EXCLUDE (rn) FROM r WHERE id_tertiaire IS NULL OR rn = 1
+"""
+
+# Built films with their build order (nc, page_id, position, row_index).
+BUILD_FILMS_ORDERED_SQL = BUILD_FILMS_SQL
+
+BUILD_FILMS_SQL = f"""
 SELECT tmdb_id, director_id, id_collection, imdb_id, id_tertiaire, title, original_title,
        original_language, release_date, status, runtime, overview, tagline, poster_path, budget,
        revenue
-FROM r WHERE id_tertiaire IS NULL OR rn = 1
+FROM ({BUILD_FILMS_ORDERED_SQL})
 """
 
 _GENRE_ITEMS = f"""
