@@ -135,6 +135,40 @@ def clean_api_catalogue(records: DataFrame, resolved: DataFrame) -> DataFrame:
     return keep_first(cleaned, ["title", "release_date"], ["null_count", "page_id", "position"])
 
 
+def api_cleaning_audit(records: DataFrame) -> DataFrame:
+    """Rows or values each catalogue cleaning rule hits, each counted after the rules before it.
+
+    Rules in order: missing_title (rows dropped for a NULL title after flattening),
+    zero_vote_average and zero_popularity (values nulled), duplicate_title_date (rows removed
+    by keeping the most complete record per title and date) and missing_key (kept records
+    without a business key).  One pass: the rows are grouped once on the dedup key, combined
+    map-side, and every count is taken from the groups.
+    """
+    flat = records.select(K.flatten_newlines("title").alias("title"),
+                          K.flatten_newlines("release_date").alias("release_date"),
+                          "vote_average", "popularity")
+    groups = flat.groupBy("title", "release_date").agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.count_if(F.col("vote_average") == 0).alias("_zva"),
+        F.count_if(F.col("popularity") == 0).alias("_zpop"))
+    titled = F.col("title").isNotNull()
+    key = K.business_key("title", K.iso_year("release_date"))
+
+    def total(c: str, cond: Column) -> Column:
+        return F.coalesce(F.sum(F.when(cond, F.col(c))), F.lit(0))
+
+    agg = groups.agg(
+        total("_n", ~titled).alias("missing_title"),
+        total("_zva", titled).alias("zero_vote_average"),
+        total("_zpop", titled).alias("zero_popularity"),
+        (total("_n", titled) - F.count_if(titled)).alias("duplicate_title_date"),
+        F.count_if(titled & key.isNull()).alias("missing_key"))
+    rules = ["missing_title", "zero_vote_average", "zero_popularity", "duplicate_title_date",
+             "missing_key"]
+    stack = ", ".join(f"'{r}', CAST({r} AS BIGINT)" for r in rules)
+    return agg.select(F.expr(f"stack({len(rules)}, {stack}) as (rule, hits)"))
+
+
 def duplicate_business_keys(clean: DataFrame) -> DataFrame:
     """Keys carried by more than one distinct film, which the film build collapses."""
     return clean.where(F.col("id_tertiaire").isNotNull()).groupBy("id_tertiaire") \
@@ -270,3 +304,17 @@ FROM e LEFT JOIN l ON e.range_start IS NOT DISTINCT FROM l.range_start
   AND e.range_end IS NOT DISTINCT FROM l.range_end AND e.page = l.page
 WHERE l.page IS NULL OR NOT l.ok
 """
+
+API_CLEANING_AUDIT_SQL = f"""
+WITH f AS (SELECT {S.flatten('r.title')} AS title, {S.flatten('r.release_date')} AS release_date,
+                  r.vote_average, r.popularity FROM ({S.API_ELEMENTS})),
+t AS (SELECT * FROM f WHERE title IS NOT NULL),
+g AS (SELECT DISTINCT title, release_date FROM t)
+SELECT 'missing_title' AS rule, CAST((SELECT count(*) FROM f WHERE title IS NULL) AS BIGINT) AS hits
+UNION ALL SELECT 'zero_vote_average', CAST((SELECT count(*) FROM t WHERE vote_average = 0) AS BIGINT)
+UNION ALL SELECT 'zero_popularity', CAST((SELECT count(*) FROM t WHERE popularity = 0) AS BIGINT)
+UNION ALL SELECT 'duplicate_title_date',
+                 CAST((SELECT count(*) FROM t) - (SELECT count(*) FROM g) AS BIGINT)
+UNION ALL SELECT 'missing_key', CAST((SELECT count(*) FROM g
+          WHERE {S.business_key('title', S.iso_year('release_date'))} IS NULL) AS BIGINT)
+"""

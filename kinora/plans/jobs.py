@@ -57,6 +57,11 @@ def clean_api_catalogue(spark: SparkSession, source_dir: str) -> DataFrame:
     return Run(spark, source_dir).clean_api.select(*CLEAN_COLUMNS)
 
 
+def api_cleaning_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows or values each catalogue cleaning rule hits, at its point in the sequence."""
+    return api.api_cleaning_audit(Run(spark, source_dir).api_records)
+
+
 def duplicate_business_keys(spark: SparkSession, source_dir: str) -> DataFrame:
     """Business keys shared by different catalogue films."""
     return api.duplicate_business_keys(Run(spark, source_dir).clean_api)
@@ -115,6 +120,11 @@ def clean_db_catalogue(spark: SparkSession, source_dir: str) -> DataFrame:
     return Run(spark, source_dir).clean_db.drop("id")
 
 
+def db_cleaning_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Values or rows each database cleaning rule hits, at its point in the sequence."""
+    return db.db_cleaning_audit(Run(spark, source_dir).db_extract)
+
+
 def director_orphans(spark: SparkSession, source_dir: str) -> DataFrame:
     """Database movies whose director id has no director row."""
     s = Run(spark, source_dir).src
@@ -132,6 +142,11 @@ def clean_ratings(spark: SparkSession, source_dir: str) -> DataFrame:
     return Run(spark, source_dir).clean_ratings
 
 
+def ratings_cleaning_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows each rating cleaning rule hits, at its point in the sequence."""
+    return ratings.ratings_cleaning_audit(Run(spark, source_dir).ratings_joined)
+
+
 def preview_ratings(spark: SparkSession, source_dir: str) -> DataFrame:
     """The first ten rows of the ratings join by (tmdb_id, tconst)."""
     joined = Run(spark, source_dir).ratings_joined

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from kinora import functions as K
 from kinora.operators.dedup import keep_any
 from kinora.operators.joins import find_orphans
+from kinora.operators.reports import rule_hits
 from kinora.operators.rules import fill_from, filter_in, require_values
 from kinora.plans.api import CLEAN_API_CATALOGUE_SQL
 from kinora.plans.ids import NOT_FOUND
@@ -46,6 +47,21 @@ def clean_ratings(joined: DataFrame) -> DataFrame:
     return out.withColumn("genres", K.normalize_list("genres")).select(*RATINGS_COLUMNS)
 
 
+def ratings_cleaning_audit(joined: DataFrame) -> DataFrame:
+    """Rows each rating cleaning rule hits, each counted after the rules before it:
+    missing_title (rows dropped for a NULL title after flattening), primary_title_filled
+    (site titles taken from the catalogue title) and genres_normalised (genre lists whose
+    text changes when split, stripped and rejoined)."""
+    title = K.flatten_newlines("title")
+    primary = K.flatten_newlines("primaryTitle")
+    genres = K.flatten_newlines("genres")
+    kept = title.isNotNull()
+    rules = [("missing_title", ~kept),
+             ("primary_title_filled", kept & primary.isNull()),
+             ("genres_normalised", kept & (K.normalize_list(genres) != genres))]
+    return rule_hits(joined, rules)
+
+
 def preview(df: DataFrame, order_by, n: int = 10) -> DataFrame:
     """The first ``n`` rows by ``order_by`` (a distributed top-k, not a global sort)."""
     return df.orderBy(*order_by).limit(n)

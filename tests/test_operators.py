@@ -55,6 +55,26 @@ def test_number_rows_and_running_total(spark):
     assert totals == want
 
 
+def test_number_rows_over_shuffled_input_with_nulls(spark):
+    # The input comes out of a shuffle, so its order inside partitions is not fixed;
+    # NULLs sort first, ties on k are broken by id.
+    rnd = random.Random(11)
+    rows = [(i, None if rnd.random() < 0.2 else rnd.randint(0, 50), rnd.randint(-3, 9))
+            for i in range(3000)]
+    df = spark.createDataFrame(rows, "id int, k int, v int").repartition(13)
+    got = {r.id: r.n for r in number_rows(df, ["k", "id"], "n", partitions=7).collect()}
+    order = sorted(rows, key=lambda r: (r[1] is not None, r[1] if r[1] is not None else 0, r[0]))
+    assert got == {r[0]: n + 1 for n, r in enumerate(order)}
+    sums = {r.id: r.t for r in running_total(df, ["k", "id"], "v", "t", partitions=7).collect()}
+    acc, want = 0, {}
+    for r in order:
+        acc += r[2]
+        want[r[0]] = acc
+    assert sums == want
+    empty = df.where("id < 0")
+    assert number_rows(empty, ["id"], "n").count() == 0
+
+
 def test_two_pass_match(spark):
     films = spark.createDataFrame(
         [(1, "scream", "scream_1996"), (2, "the_thing", "the_thing_1982"),
@@ -133,3 +153,34 @@ def test_paginate_numbers_within_leaves(spark):
             assert r.page == (rn - 1) // 5 + 1
             assert r.total_pages == -(-len(members) // 5)
     assert len(paged) == 200
+
+
+def test_ratings_cleaning_audit_matches_brute_force(spark):
+    from kinora.plans.ratings import ratings_cleaning_audit
+    rows = [("tt1", "A", 1, "movie", None, "Drama,Comedy", 7.0, 10),
+            ("tt2", None, 2, "movie", "B", "Drama", 6.0, 5),
+            ("tt3", " \r\n ", 3, "movie", None, None, None, None),
+            ("tt4", "C", 4, None, "", " Drama ,, Comedy", 5.5, 1),
+            ("tt5", "D\r\nE", 5, "tvMovie", "\n", "Drama, Comedy", None, 3),
+            ("tt6", "F", 6, "movie", "F", ",", 8.0, 0)]
+    df = spark.createDataFrame(rows, "tconst string, title string, tmdb_id bigint, "
+                               "titleType string, primaryTitle string, genres string, "
+                               "averageRating double, numVotes bigint")
+
+    def flat(v):
+        if v is None:
+            return None
+        v = " ".join(p for p in v.replace("\r", "\n").split("\n") if p) if "\n" in v or "\r" in v else v
+        v = v.strip()
+        return v or None
+
+    def norm(v):
+        return ", ".join(x.strip() for x in v.split(",") if x.strip())
+
+    kept = [r for r in rows if flat(r[1]) is not None]
+    want = {"missing_title": len(rows) - len(kept),
+            "primary_title_filled": sum(flat(r[4]) is None for r in kept),
+            "genres_normalised": sum(flat(r[5]) is not None and norm(flat(r[5])) != flat(r[5])
+                                     for r in kept)}
+    got = {r.rule: r.hits for r in ratings_cleaning_audit(df).collect()}
+    assert got == want
