@@ -15,6 +15,8 @@ from kinora.operators.rules import require_values
 from kinora.plans import sqltext as S
 
 POSTER_BASE = "https://img.pstr.test/p/w500"
+# Expected pages of a range are generated this many at a time, one block per task at most.
+PAGE_BLOCK = 10_000
 # Largest code lookup inlined into the plan as a literal map; bigger ones are joined.
 MAX_INLINE_LOOKUP = 10_000
 
@@ -180,12 +182,18 @@ def missing_pages(pages: DataFrame) -> DataFrame:
     """Expected pages (1..max total_pages of each requested range, NULL ranges compared as
     equal) that have no landed row (``absent``) or only NULL or empty results (``failed``).
 
-    The expected-page fan-out per range is bounded by the API's page cap.
+    Expected pages are generated in blocks of PAGE_BLOCK spread over the tasks, so a range
+    with a huge page count (the undated pages, say) is not generated by one task.
     """
     keys = ["range_start", "range_end"]
     groups = pages.groupBy(*keys).agg(F.max("total_pages").alias("_max"))
-    expected = groups.where(F.col("_max") >= 1).select(
-        *keys, F.explode(F.sequence(F.lit(1), F.col("_max"))).alias("page"))
+    last_block = ((F.col("_max") - 1) / PAGE_BLOCK).cast("int")
+    blocks = groups.where(F.col("_max") >= 1).select(
+        *keys, "_max", F.explode(F.sequence(F.lit(0), last_block)).alias("_b"))
+    first = F.col("_b") * PAGE_BLOCK + 1
+    last = F.least((F.col("_b") + 1) * PAGE_BLOCK, F.col("_max"))
+    expected = blocks.repartition(*keys, "_b").select(
+        *keys, F.explode(F.sequence(first, last)).alias("page"))
     landed = pages.groupBy(*keys, "page").agg(
         F.max(F.coalesce(F.size("results") > 0, F.lit(False))).alias("_ok"))
     l = landed.select(*[F.col(k).alias(f"_{k}") for k in keys], F.col("page").alias("_page"),

@@ -184,3 +184,32 @@ def test_ratings_cleaning_audit_matches_brute_force(spark):
                                      for r in kept)}
     got = {r.rule: r.hits for r in ratings_cleaning_audit(df).collect()}
     assert got == want
+
+
+def test_missing_pages_across_blocks(spark):
+    import datetime as dt
+    from kinora.plans.api import missing_pages
+    d1, d2 = dt.date(2000, 1, 1), dt.date(2000, 12, 31)
+    ok, empty = [{"id": 1}], []
+    rows = [(d1, d2, p, 25_003, ok) for p in (1, 2, 10_000, 10_001, 25_003)]
+    rows += [(d1, d2, 3, 25_003, None), (d1, d2, 3, 25_003, empty), (d1, d2, 4, 25_003, empty),
+             (d1, d2, 4, 25_003, ok)]
+    rows += [(None, None, 1, 3, ok), (None, None, 3, 2, None)]
+    df = spark.createDataFrame(rows, "range_start date, range_end date, page int, "
+                               "total_pages int, results array<struct<id:bigint>>")
+    def order(t):
+        return (t[0] is not None, t[0] or d1, t[1], t[2])
+
+    got = sorted(((r.range_start, r.page, r.reason) for r in missing_pages(df).collect()),
+                 key=order)
+    want = []
+    for key in {(r[0], r[1]) for r in rows}:
+        mine = [r for r in rows if (r[0], r[1]) == key]
+        top = max(r[3] for r in mine)
+        for p in range(1, top + 1):
+            landed = [r for r in mine if r[2] == p]
+            if not landed:
+                want.append((key[0], p, "absent"))
+            elif not any(r[4] for r in landed):
+                want.append((key[0], p, "failed"))
+    assert got == sorted(want, key=order)
