@@ -13,7 +13,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from kinora.plans import api, builders, db, files, ids, ratings, reviews
-from kinora.session import stage
+from kinora.session import run_concurrently, stage
 from kinora.sources.tables import Sources
 
 
@@ -125,6 +125,13 @@ class Run:
     def rt_scores(self) -> DataFrame:
         return builders.build_rt_scores(self.clean_reviews)
 
+    def stage_shared(self) -> None:
+        """Stage the intermediates that several tables share, independent ones concurrently:
+        the cleaned catalogue and the page records first, then the films and genres that
+        both read the catalogue.  Each is staged once; later reads hit the staged copy."""
+        run_concurrently([lambda: self.clean_api, lambda: self.page_records])
+        run_concurrently([lambda: self.films_ordered, lambda: self.genres])
+
     def built_tables(self) -> dict[str, DataFrame]:
         """The eight warehouse batches by table name."""
         return {

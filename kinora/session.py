@@ -3,9 +3,14 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+T = TypeVar("T")
+
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
@@ -65,3 +70,16 @@ def stage(df: DataFrame, name: str, fmt: str = "parquet") -> DataFrame:
     path = staging_path(spark, name)
     df.write.mode("overwrite").format(fmt).save(path)
     return spark.read.format(fmt).load(path)
+
+
+def run_concurrently(tasks: Sequence[Callable[[], T]], max_workers: int = 4) -> list[T]:
+    """Run independent Spark actions from several driver threads; results in task order.
+
+    Each action is a separate Spark job, and Spark schedules concurrent jobs side by side, so
+    small jobs (a dimension staged, a batch checked) share the executors instead of queuing
+    behind each other.  The tasks must not depend on each other's results.
+    """
+    if len(tasks) <= 1:
+        return [t() for t in tasks]
+    with ThreadPoolExecutor(max_workers=min(max_workers, len(tasks))) as pool:
+        return list(pool.map(lambda t: t(), tasks))
