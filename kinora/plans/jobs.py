@@ -330,10 +330,11 @@ def score_surrogate_ids(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def export_films_csv(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The film table exported as CSV (and Parquet) and read back."""
+    """The film table exported as CSV (and Parquet) and read back; the export folder is a
+    fresh one of this run, overwritten as a whole."""
     films = Run(spark, source_dir).films
     base = staging_path(spark, "films_export")
-    return warehouse.export_films_csv(films, f"{base}/csv", f"{base}/parquet")
+    return warehouse.export_films_csv(films, f"{base}/csv", f"{base}/parquet", mode="overwrite")
 
 
 # Date ranges -----------------------------------------------------------------------------------

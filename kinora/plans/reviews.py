@@ -215,9 +215,10 @@ FROM ({BUILD_URL_INDEX_SQL}) WHERE NOT contains(titre_extrait, '/')
 """
 
 
-def _match_sql(clean_sql: str) -> str:
+def _match_sql(clean_sql: str, film_key: bool = False) -> str:
+    key = ", id_tertiaire" if film_key else ""
     return f"""
-WITH f AS (SELECT tmdb_id, title, release_date, page_id, position, {S.slug('title')} AS slug
+WITH f AS (SELECT tmdb_id, title, release_date, page_id, position{key}, {S.slug('title')} AS slug
            FROM ({clean_sql})),
 i AS ({_MATCH_INDEX}),
 s AS (SELECT f.*, i.url_rotten FROM f JOIN i
@@ -228,9 +229,9 @@ n AS (SELECT * FROM f WHERE NOT EXISTS
 fb AS (SELECT n.*, i.url_rotten FROM n JOIN i ON i.index_slug = n.slug WHERE n.slug <> ''),
 z AS (SELECT * FROM n WHERE NOT EXISTS
         (SELECT 1 FROM fb WHERE fb.page_id = n.page_id AND fb.position = n.position))
-SELECT tmdb_id, title, release_date, url_rotten, 'strict' AS match_pass FROM s
-UNION ALL SELECT tmdb_id, title, release_date, url_rotten, 'fallback' FROM fb
-UNION ALL SELECT tmdb_id, title, release_date, NULL, NULL FROM z
+SELECT tmdb_id, title, release_date{key}, url_rotten, 'strict' AS match_pass FROM s
+UNION ALL SELECT tmdb_id, title, release_date{key}, url_rotten, 'fallback' FROM fb
+UNION ALL SELECT tmdb_id, title, release_date{key}, NULL, NULL FROM z
 """
 
 MATCH_REVIEW_URLS_SQL = _match_sql(CLEAN_API_CATALOGUE_SQL)
@@ -251,3 +252,53 @@ PENDING_PAGE_FETCHES_SQL = f"""
 SELECT tmdb_id, title, url_rotten FROM ({MATCH_REVIEW_URLS_SQL}) m
 WHERE url_rotten IS NOT NULL AND NOT EXISTS (SELECT 1 FROM review_pages p WHERE p.url = m.url_rotten)
 """
+
+# Page title and year as the page extraction defines them (the consensus is not needed).
+_PAGE_OK = "status = 200 AND html IS NOT NULL"
+_PAGE_TITLE = S.clean_text(
+    """regexp_extract(html, '<rt-text[^>]*slot="title"[^>]*>(.*?)</rt-text>', 1)""")
+_PAGE_YEAR = (
+    """coalesce(list_filter(list_transform(regexp_extract_all(html, """
+    """'(?s)<rt-text[^>]*slot="metadata-prop"[^>]*>(.*?)</rt-text>', 1), """
+    f"""lambda p: regexp_extract(regexp_replace(p, '{S.WS_UNICODE}*<[^>]*>{S.WS_UNICODE}*', '', 'g'), """
+    """'([0-9]{4})', 1)), lambda y: TRY_CAST(y AS INTEGER) BETWEEN 1890 AND 2030)[1], '')""")
+_URL_YEAR = "TRY_CAST(nullif(regexp_extract(url_rotten, '_([0-9]{4})$', 1), '') AS INTEGER)"
+
+# Every stage of the review cleaning, as a WITH list ending in ``keyed``.
+_REVIEW_STAGES = f"""
+WITH p AS (SELECT fetch_id, url AS url_rotten,
+                  CASE WHEN {_PAGE_OK} THEN {_PAGE_TITLE} ELSE '' END AS title,
+                  CASE WHEN {_PAGE_OK} THEN {_PAGE_YEAR} ELSE '' END AS year
+           FROM review_pages),
+first AS (SELECT * FROM p QUALIFY row_number() OVER (PARTITION BY url_rotten ORDER BY fetch_id) = 1),
+typed AS (SELECT fetch_id, url_rotten, nullif(title, '') AS title,
+                 TRY_CAST(nullif(year, '') AS INTEGER) AS year FROM first),
+non_empty AS (SELECT * FROM typed WHERE title IS NOT NULL OR year IS NOT NULL),
+by_url AS (SELECT * FROM non_empty
+           QUALIFY row_number() OVER (PARTITION BY url_rotten ORDER BY fetch_id) = 1),
+by_title_year AS (SELECT * FROM by_url
+                  QUALIFY row_number() OVER (PARTITION BY title, year ORDER BY fetch_id) = 1),
+filled AS (SELECT fetch_id, url_rotten, title, year IS NULL AND {_URL_YEAR} IS NOT NULL AS from_url,
+                  coalesce(year, {_URL_YEAR}) AS year FROM by_title_year),
+keyed AS (SELECT *, {S.business_key('title', 'year')} AS id_tertiaire FROM filled)
+"""
+
+REVIEW_CLEANING_AUDIT_SQL = f"""{_REVIEW_STAGES}
+SELECT 'empty_rows' AS rule,
+       CAST((SELECT count(*) FROM typed) - (SELECT count(*) FROM non_empty) AS BIGINT) AS hits
+UNION ALL SELECT 'duplicate_url',
+       CAST((SELECT count(*) FROM non_empty) - (SELECT count(*) FROM by_url) AS BIGINT)
+UNION ALL SELECT 'duplicate_title_year',
+       CAST((SELECT count(*) FROM by_url) - (SELECT count(*) FROM by_title_year) AS BIGINT)
+UNION ALL SELECT 'year_from_url', CAST((SELECT count(*) FROM keyed WHERE from_url) AS BIGINT)
+UNION ALL SELECT 'missing_key',
+       CAST((SELECT count(*) FROM keyed WHERE id_tertiaire IS NULL) AS BIGINT)
+"""
+
+REVIEW_KEY_MISMATCHES_SQL = f"""{_REVIEW_STAGES},
+m AS ({_match_sql(CLEAN_API_CATALOGUE_SQL, film_key=True)})
+SELECT m.tmdb_id, m.url_rotten, m.match_pass, m.id_tertiaire AS film_key,
+       k.id_tertiaire AS page_key
+FROM m JOIN keyed k USING (url_rotten)
+WHERE m.id_tertiaire IS NULL OR k.id_tertiaire IS NULL OR m.id_tertiaire <> k.id_tertiaire
+"""

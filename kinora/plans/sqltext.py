@@ -13,6 +13,11 @@ WS = (r"[\t\n\x{0b}\x{0c}\r\x{1c}-\x{20}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}"
       r"\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]")
 
 
+# White space as Java's Unicode \s counts it (without the ASCII information separators).
+WS_UNICODE = (r"[\t\n\x{0b}\x{0c}\r\x{20}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}"
+              r"\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]")
+
+
 def q(s: str) -> str:
     """A SQL string literal."""
     return "'" + s.replace("'", "''") + "'"
@@ -30,6 +35,14 @@ def flatten(x: str) -> str:
     return f"nullif({strip(_newlines(x))}, '')"
 
 
+def clean_text(x: str) -> str:
+    """Page text cleaner: NULL to '', </em> to a space, <em> and CR deleted, LF to a space,
+    white-space runs collapsed, stripped."""
+    t = (f"replace(replace(replace(replace(coalesce({x}, ''), '</em>', ' '), '<em>', ''), "
+         f"chr(10), ' '), chr(13), '')")
+    return strip(f"regexp_replace({t}, '{WS}+', ' ', 'g')")
+
+
 def empty_to_null(x: str) -> str:
     return f"nullif({x}, '')"
 

@@ -60,12 +60,15 @@ def read_tsv(spark: SparkSession, path: str, schema: str | StructType) -> DataFr
     return _cast_by_name(raw, _as_struct(spark, schema))
 
 
-def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """UTF-8 CSV with a header, one file per partition, white space kept."""
+def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    """UTF-8 CSV with a header, one file per partition, white space kept.
+
+    An existing folder is an error unless the caller asks to overwrite or append it."""
     df.write.mode(mode).options(**CSV_OPTIONS).csv(path)
 
 
-def write_parquet(df: DataFrame, path: str, mode: str = "overwrite") -> None:
+def write_parquet(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    """Snappy Parquet; an existing folder is an error unless the caller asks otherwise."""
     df.write.mode(mode).parquet(path, compression="snappy")
 
 

@@ -99,6 +99,7 @@ def test_to_long_accepts_whole_decimals(spark):
         [550, 550, 7, None, None, None]
 
 
+# A review page made up for the test: the markup of a real page, invented scores and text.
 PAGE = ('<script data-json="mediaScorecard">{"criticsScore": {"score": 87}, '
         '"audienceScore": {"score": 91}}</script>'
         '<rt-text slot="title">Inception</rt-text>'

@@ -157,6 +157,7 @@ def test_paginate_numbers_within_leaves(spark):
 
 def test_ratings_cleaning_audit_matches_brute_force(spark):
     from kinora.plans.ratings import ratings_cleaning_audit
+    # Rating records made up for the test, with blank, multi-line and padded values.
     rows = [("tt1", "A", 1, "movie", None, "Drama,Comedy", 7.0, 10),
             ("tt2", None, 2, "movie", "B", "Drama", 6.0, 5),
             ("tt3", " \r\n ", 3, "movie", None, None, None, None),
