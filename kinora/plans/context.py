@@ -125,12 +125,19 @@ class Run:
     def rt_scores(self) -> DataFrame:
         return builders.build_rt_scores(self.clean_reviews)
 
+    def prefetch(self, *names: str) -> None:
+        """Build the named tables side by side; staged ones are written now, concurrently.
+
+        The names must not depend on each other (films and genres both read the cleaned
+        catalogue, so that one is prefetched first)."""
+        run_concurrently([lambda n=n: getattr(self, n) for n in names])
+
     def stage_shared(self) -> None:
         """Stage the intermediates that several tables share, independent ones concurrently:
         the cleaned catalogue and the page records first, then the films and genres that
         both read the catalogue.  Each is staged once; later reads hit the staged copy."""
-        run_concurrently([lambda: self.clean_api, lambda: self.page_records])
-        run_concurrently([lambda: self.films_ordered, lambda: self.genres])
+        self.prefetch("clean_api", "page_records")
+        self.prefetch("films_ordered", "genres")
 
     def built_tables(self) -> dict[str, DataFrame]:
         """The eight warehouse batches by table name."""

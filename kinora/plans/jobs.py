@@ -212,6 +212,7 @@ def review_cleaning_audit(spark: SparkSession, source_dir: str) -> DataFrame:
 def review_key_mismatches(spark: SparkSession, source_dir: str) -> DataFrame:
     """URL matches whose page describes another film."""
     r = Run(spark, source_dir)
+    r.prefetch("clean_api", "page_records")
     return reviews.review_key_mismatches(r.matches, r.clean_reviews)
 
 
@@ -267,6 +268,7 @@ def orphan_rt_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     """Review scores whose business key matches no built film."""
     from kinora.operators.joins import find_orphans
     r = Run(spark, source_dir)
+    r.prefetch("clean_api", "page_records")
     return find_orphans(r.rt_scores, r.films, "id_tertiaire").select("id_tertiaire",
                                                                       "url_rotten")
 
