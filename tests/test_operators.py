@@ -214,3 +214,23 @@ def test_missing_pages_across_blocks(spark):
             elif not any(r[4] for r in landed):
                 want.append((key[0], p, "failed"))
     assert got == sorted(want, key=order)
+
+
+def test_run_concurrently_keeps_order_and_results(spark):
+    from kinora.session import run_concurrently
+    frames = [spark.range(n * 1000).selectExpr("sum(id) AS s") for n in range(1, 7)]
+    got = run_concurrently([lambda f=f: f.first().s for f in frames], max_workers=3)
+    assert got == [sum(range(n * 1000)) for n in range(1, 7)]
+    assert run_concurrently([]) == []
+
+
+def test_prefetch_stages_each_shared_table_once(spark):
+    from kinora.plans.context import Run
+    from tests.conftest import data_dir
+    run = Run(spark, data_dir("sf0.001"))
+    run.prefetch("clean_api", "page_records")
+    first = run.clean_api
+    run.prefetch("films_ordered", "genres")
+    assert run.clean_api is first
+    assert run.films_ordered.count() == Run(spark, data_dir("sf0.001"), staged=False) \
+        .films_ordered.count()
