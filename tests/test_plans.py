@@ -90,3 +90,25 @@ def test_flatten_is_idempotent(spark):
     assert all(r.f == r.g for r in rows)
     assert all(r.f is None or ("\n" not in r.f and "\r" not in r.f) for r in rows)
     assert once.where(F.col("f") == "").count() == 0
+
+
+def test_keep_first_on_a_hot_key_combines_before_the_shuffle(spark):
+    # A third of the rows share key 0.
+    df = spark.range(30000).selectExpr("id", "CASE WHEN id % 3 = 0 THEN 0 ELSE id END AS k")
+    out = keep_first(df, ["k"], ["id"])
+    plan = physical_plan(out)
+    assert "partial_min" in plan, plan
+    got = {r.k: r.id for r in out.collect()}
+    assert len(got) == 20001 and got[0] == 0
+
+
+def test_anti_join_receives_reduced_parent_keys(spark):
+    from kinora.operators.joins import find_orphans
+    child = spark.range(1000).selectExpr("id AS k")
+    # A third of the parent rows share key 7.
+    parent = spark.range(30000).selectExpr("CASE WHEN id % 3 = 0 THEN 7 ELSE id END AS k")
+    out = find_orphans(child, parent, "k")
+    plan = physical_plan(out)
+    assert re.search(r"HashAggregate\(keys=\[_pk", plan), plan
+    want = sorted(x for x in range(1000) if x % 3 == 0)
+    assert sorted(r.k for r in out.collect()) == want
