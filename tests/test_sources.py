@@ -5,6 +5,8 @@ from __future__ import annotations
 import os
 import tempfile
 
+import pytest
+
 from kinora.plans.warehouse import export_films_csv
 from kinora.sources.files import read_api_pages, read_csv, read_sitemaps, read_tsv, write_csv
 
@@ -66,3 +68,18 @@ def test_api_pages_json(spark):
         f.write('not json\n')
     got = read_api_pages(spark, folder).collect()
     assert [(r.id, r.title, r.genre_ids) for r in got] == [(5, "Scream", [27, 53])]
+
+
+def test_writers_keep_an_existing_folder_unless_asked(spark):
+    from kinora.sources.files import write_parquet
+    folder = tempfile.mkdtemp(prefix="keep-")
+    marker = os.path.join(folder, "keep.txt")
+    with open(marker, "w") as f:
+        f.write("made by the test")
+    df = spark.createDataFrame([(1, "a")], "id int, v string")
+    for writer in (write_csv, write_parquet):
+        with pytest.raises(Exception):
+            writer(df, folder)
+        assert os.path.exists(marker)
+    write_parquet(df, os.path.join(folder, "new"))
+    assert spark.read.parquet(os.path.join(folder, "new")).count() == 1
