@@ -112,3 +112,16 @@ def test_anti_join_receives_reduced_parent_keys(spark):
     assert re.search(r"HashAggregate\(keys=\[_pk", plan), plan
     want = sorted(x for x in range(1000) if x % 3 == 0)
     assert sorted(r.k for r in out.collect()) == want
+
+
+def test_numbering_does_not_depend_on_partitioning(spark):
+    from kinora.operators.sequence import number_rows
+    rnd = random.Random(21)
+    rows = [(i, rnd.choice([None, 1, 2, 3])) for i in range(500)]
+    df = spark.createDataFrame(rows, "id int, k int")
+    results = []
+    for input_parts, ranges in ((1, 1), (7, 3), (3, 11)):
+        out = number_rows(df.repartition(input_parts), ["k", "id"], "n", partitions=ranges)
+        results.append(sorted((r.id, r.n) for r in out.collect()))
+    assert results[0] == results[1] == results[2]
+    assert sorted(n for _, n in results[0]) == list(range(1, 501))
