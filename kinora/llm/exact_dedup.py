@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kinora.llm.repeats import maybe_repeated, repeated_cells
+from kinora.llm.repeats import hit_cells, may_hit
 from kinora.session import stage
 
 # The same result in DuckDB, over a view named documents without repeated rows.
@@ -37,8 +37,8 @@ def exact_copies(docs: DataFrame, filter_bits: int = 25) -> DataFrame:
     digests = stage(docs.select(
         "doc_id", F.unhex(F.sha2(F.coalesce("text", F.lit("")), 256)).alias("digest")), "digests")
     key = F.xxhash64("digest")
-    cells = repeated_cells(digests.select(key.alias("key")), filter_bits)
-    marked = digests.withColumn("shared", maybe_repeated(key, cells))
+    cells = hit_cells(digests.select(key.alias("key")), filter_bits)
+    marked = digests.withColumn("shared", may_hit(key, cells))
 
     alone = marked.where(~F.col("shared")).select(
         "doc_id", F.col("doc_id").alias("keep_id"), F.lit(1).cast("bigint").alias("group_size"),

@@ -1,4 +1,4 @@
-"""A fixed-size filter that tells which keys may occur more than once.
+"""A fixed-size filter that tells which keys may occur in a table, or occur more than once.
 
 Every task counts its own keys into a Bloom filter whose cells saturate at two.  The tasks'
 filters are merged cell by cell, and the cells that two or more keys have hit form a bit map of
@@ -13,7 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
@@ -36,8 +36,8 @@ def _planes(once: np.ndarray, twice: np.ndarray, segment: int) -> pa.RecordBatch
         "twice": pa.array([twice.tobytes()], pa.binary())})
 
 
-def repeated_cells(keys: DataFrame, bits: int = 25) -> bytes:
-    """The bit map of cells hit by two or more rows of ``keys``, a table of one bigint column.
+def hit_cells(keys: DataFrame, bits: int = 25, times: int = 2) -> bytes:
+    """The bit map of cells hit by ``times`` (1 or 2) or more rows of ``keys``, one bigint column.
 
     Its size is ``2 ** bits`` bits (4 MB by default), which bounds what is sent to the driver and
     from there to the tasks.  Null keys are ignored.
@@ -64,8 +64,9 @@ def repeated_cells(keys: DataFrame, bits: int = 25) -> bytes:
                 else:
                     merged[segment] = [a, b]
         for segment, (once, twice) in merged.items():
-            if twice.any():
-                yield _planes(np.zeros(0, np.uint8), twice, segment)
+            wanted = once if times == 1 else twice
+            if wanted.any():
+                yield _planes(np.zeros(0, np.uint8), wanted, segment)
 
     schema = "segment int, once binary, twice binary"
     merged = keys.mapInArrow(count, schema).repartition("segment").mapInArrow(merge, schema)
@@ -76,10 +77,13 @@ def repeated_cells(keys: DataFrame, bits: int = 25) -> bytes:
     return out.tobytes()
 
 
-def maybe_repeated(key, cells: bytes):
-    """Column: whether the bigint ``key`` may be repeated, by the map of ``repeated_cells``."""
+def may_hit(key, cells: bytes):
+    """Column: whether the bigint ``key`` may be among the keys that ``cells`` was made from.
+
+    True for all of them and, as long as the map is sparse, for very few others.
+    """
     bits = (len(cells) * 8).bit_length() - 1
-    shared = _shared(cells)
+    shared = SparkSession.getActiveSession().sparkContext.broadcast(cells)
 
     @F.arrow_udf(BooleanType())
     def test(keys: pa.Array) -> pa.Array:
@@ -91,8 +95,3 @@ def maybe_repeated(key, cells: bytes):
         return pa.array(out)
 
     return test(key)
-
-
-def _shared(value: bytes):
-    from pyspark.sql import SparkSession
-    return SparkSession.getActiveSession().sparkContext.broadcast(value)
