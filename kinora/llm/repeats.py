@@ -17,6 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
+from kinora.session import stage
+
 # Cells of one merge row: 8 KB for each of its two planes.
 _SEGMENT = 1 << 16
 # Odd multipliers, one for each cell that a key hits.
@@ -95,3 +97,17 @@ def may_hit(key, cells: bytes):
         return pa.array(out)
 
     return test(key)
+
+
+def without_ids(docs: DataFrame, dropped: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose doc_id is not in ``dropped``, a table of one column of doc_ids.
+
+    Only rows that may be dropped meet the list; all others pass without a shuffle.  Rows without
+    doc_id stay.
+    """
+    listed = stage(dropped.toDF("_dropped").where("_dropped IS NOT NULL").distinct(), "dropped_ids")
+    key = F.xxhash64("doc_id")
+    marked = docs.withColumn("_listed", may_hit(
+        key, hit_cells(listed.select(F.xxhash64("_dropped").alias("key")), times=1)))
+    near = marked.where("_listed").join(listed, F.col("doc_id") == F.col("_dropped"), "left_anti")
+    return marked.where("NOT _listed").unionByName(near).select(*docs.columns)
