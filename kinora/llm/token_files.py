@@ -25,6 +25,8 @@ from kinora.session import staging_path
 BLOCK = 1024
 _LANES = BLOCK // 64
 _SEGMENT = 1 << 18
+# Texts encoded at once.
+_TEXTS = 1000
 
 # Binary columns hold little-endian numbers: u4 for ids, places and starts, u1 for widths.
 SCHEMA = ("part int, part_start bigint, doc_ids array<{id}>, doc_tokens array<bigint>,"
@@ -147,9 +149,9 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str, end_id: int = 0) ->
                         "minima", "widths", "block_starts", "packed", "exception_places",
                         "exceptions"))])
             names, texts = batch.column(0).to_pylist(), batch.column(1).to_pylist()
-            for at in range(0, len(names), 200):
-                ids, n = encoder.encode([t or "" for t in texts[at:at + 200]])
-                doc_ids += names[at:at + 200]
+            for at in range(0, len(names), _TEXTS):
+                ids, n = encoder.encode([t or "" for t in texts[at:at + _TEXTS]])
+                doc_ids += names[at:at + _TEXTS]
                 counts += n.tolist()
                 held.append(ids)
                 size += len(ids)

@@ -15,10 +15,15 @@ _MAX_WORDS, _MAX_CHARS = 1_000_000, 48_000_000
 
 
 class _Numbers(dict):
-    """Numbers new keys in the order in which they are first looked up."""
+    """Numbers new keys in the order in which they are first looked up, and lists them in ``new``."""
+
+    def __init__(self, *args):
+        super().__init__(*args)
+        self.new: list = []
 
     def __missing__(self, key):
         self[key] = number = len(self)
+        self.new.append(key)
         return number
 
 
@@ -55,12 +60,11 @@ class TextEncoder:
 
     def _learn(self, keys: list) -> None:
         """Encode new keys and put their ids behind those known."""
-        words, lines, rest = [], [], []
-        for i, key in enumerate(keys):
-            if isinstance(key, tuple) or not key or key[-1].isspace() or "\n" in key[1:]:
-                rest.append(i)
-            else:
-                (lines if key[0] == "\n" else words).append(i)
+        # Line breaks begin a key, if a key has any.
+        plain = [i for i, k in enumerate(keys) if k.__class__ is str and k and not k[-1].isspace()]
+        words = [i for i in plain if keys[i][0] != "\n"]
+        lines = [i for i in plain if keys[i][0] == "\n"]
+        rest = sorted(set(range(len(keys))).difference(plain))
         order, lengths, parts = [], [], [self.ids]
         # A line break is an id of its own, before a space or a letter: it tells the keys of a long
         # text apart. It belongs to the keys that begin with one.
@@ -87,7 +91,7 @@ class TextEncoder:
         self.first = np.concatenate([self.first, first])
         self.length = np.concatenate([self.length, length])
         self.ids = np.concatenate([*parts, *single])
-        self.chars += sum(map(len, [k[0] if isinstance(k, tuple) else k for k in keys]))
+        self.chars += sum(map(len, keys)) + sum(len(keys[i][0]) for i in rest if keys[i])
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and the number of ids of each, the end included."""
@@ -103,10 +107,10 @@ class TextEncoder:
             parts.append(None)
             keys += parts
             counts.append(len(parts))
-        known = len(self.numbers)
         codes = np.fromiter(map(self.numbers.__getitem__, keys), np.int64, len(keys))
-        if len(self.numbers) > known:
-            self._learn(list(self.numbers)[known:])
+        if self.numbers.new:
+            self._learn(self.numbers.new)
+            self.numbers.new = []
         length = self.length[codes]
         ends = np.cumsum(length)
         places = np.arange(ends[-1] if len(ends) else 0)
