@@ -88,7 +88,7 @@ def repeated_suffixes(text: np.ndarray, starts: np.ndarray, classes: np.ndarray,
         key = words[starts[order] + depth].astype(np.uint64)
         within = np.lexsort((key, group))
         order, key, group = order[within], key[within], group[within]
-        new = np.append(True, (group[1:] != group[:-1]) | (key[1:] != key[:-1]))
+        new = np.append(True, (group[1:] != group[:-1]) | (key[1:] != key[:-1]))[:len(order)]
         group = np.cumsum(new)
         order, group = _together(order, group)
     repeated = np.zeros(len(starts), bool)
@@ -124,7 +124,7 @@ def repeated_suffixes(text: np.ndarray, starts: np.ndarray, classes: np.ndarray,
 
 def _together(order: np.ndarray, group: np.ndarray, *more: np.ndarray) -> tuple[np.ndarray, ...]:
     """Drop suffixes that are alone in their group."""
-    keep = np.bincount(group, minlength=1)[group] > 1 if len(group) else np.zeros(0, bool)
+    keep = np.bincount(group, minlength=1)[group] > 1
     return tuple(x[keep] for x in (order, group, *more))
 
 
