@@ -175,7 +175,8 @@ def quality(docs: DataFrame, labels: DataFrame, low: float = 0.002, high: float
         trusted, F.col("doc_id") == F.col("trusted_id"), "left_semi")
     limits = F.percentile_approx("perplexity", [low, high], 10_000).alias("limits")
     general = of_trusted.agg(limits).first()[0] or [0.0, float("inf")]
-    by_language = of_trusted.groupBy(F.col("lang").alias("_lang")).agg(limits)
+    # Staged, so that Spark sees how few languages there are and need not shuffle the scores.
+    by_language = stage(of_trusted.groupBy(F.col("lang").alias("_lang")).agg(limits), "limits")
     limits = F.coalesce("limits", F.array(*(F.lit(float(x)) for x in general)))
     return scores.join(by_language, F.col("lang") == F.col("_lang"), "left") \
         .withColumn("least", limits[0] / slack).withColumn("most", limits[1] * slack) \
