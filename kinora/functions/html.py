@@ -1,13 +1,14 @@
 """Field extraction from raw review-page HTML, as column expressions.
 
 Every field is extracted independently, so a malformed score blob does not blank the title
-or the consensus.  All work is JVM-side regex and JSON parsing except HTML entity decoding
-of the consensus, which uses the standard library's decoder in an Arrow-batched UDF.
+or the consensus.  All work is JVM-side regex and JSON parsing except for the consensus, whose
+nested tags and entities are read in an Arrow-batched UDF.
 """
 
 from __future__ import annotations
 
 import html as _html
+import re
 
 import pandas as pd
 from pyspark.sql import Column
@@ -18,8 +19,8 @@ from pyspark.sql.types import StringType
 from kinora.functions._cols import col
 from kinora.functions.text import clean_text, collapse_whitespace
 
-SCORECARD_SCHEMA = ("struct<criticsScore: struct<score: string>, "
-                    "audienceScore: struct<score: string>>")
+SCORECARD_SCHEMA = ("array<struct<criticsScore: struct<score: string>, "
+                    "audienceScore: struct<score: string>>>")
 YEAR_MIN, YEAR_MAX = 1890, 2030
 
 
@@ -32,36 +33,49 @@ def scorecard_json(html, marker: str = "mediaScorecard") -> Column:
 def scorecard_scores(html) -> tuple[Column, Column]:
     """(critics, audience) scores as text; ``""`` when absent, null or the JSON is invalid.
 
-    Invalid JSON yields no partial values: both scores come from one parse.
+    Invalid JSON yields no partial values: both scores come from one parse.  The text is read as the
+    only element of an array, so that anything behind it makes it invalid too.
     """
-    parsed = F.from_json(scorecard_json(html), SCORECARD_SCHEMA)
+    listed = F.from_json(F.concat(F.lit("["), scorecard_json(html), F.lit("]")), SCORECARD_SCHEMA,
+                         {"allowSingleQuotes": "false"})
+    parsed = F.when(F.size(listed) == 1, listed[0])
     critics = F.coalesce(parsed["criticsScore"]["score"], F.lit(""))
     audience = F.coalesce(parsed["audienceScore"]["score"], F.lit(""))
     return critics, audience
 
 
-@pandas_udf(StringType())
-def unescape_entities(s: pd.Series) -> pd.Series:
-    """Decode HTML character references (named and numeric), as a browser would."""
-    return s.map(lambda v: _html.unescape(v) if isinstance(v, str) and "&" in v else v)
+_PART = re.compile(r"<(/?)(div|p)(?=[\s/>])[^>]*>", re.I)
+_TAG = re.compile(r"<[^>]*>")
 
 
-def section_paragraph_html(html, container_id: str = "critics-consensus") -> Column:
-    """Inner HTML of the first ``<p>`` inside ``<div id=container_id>``.
+def _first_paragraph(section: str) -> str:
+    """Text of the first paragraph of a section that begins behind its opening ``<div>`` tag.
 
-    An unclosed paragraph ends where its container closes.
+    The paragraph may lie in a nested ``<div>``; one that isn't closed ends with the section.
     """
-    div = F.regexp_extract(
-        col(html), r'(?s)<div[^>]*\bid="' + container_id + r'"[^>]*>(.*?)</div>', 1)
-    return F.regexp_extract(div, r"(?s)<p(?:\s[^>]*)?>(.*?)(?:</p>|$)", 1)
+    depth, start = 1, None
+    for part in _PART.finditer(section):
+        closing, name = part[1], part[2].lower()
+        if name == "div":
+            depth += -1 if closing else 1
+        elif not closing and start is None:
+            start = part.end()
+        if start is not None and closing and name == "p" or not depth:
+            return "" if start is None else _html.unescape(_TAG.sub("", section[start:part.start()]))
+    return "" if start is None else _html.unescape(_TAG.sub("", section[start:]))
+
+
+@pandas_udf(StringType())
+def first_paragraph(sections: pd.Series) -> pd.Series:
+    return sections.map(_first_paragraph, na_action="ignore")
 
 
 def section_text(html, container_id: str = "critics-consensus") -> Column:
-    """Text of the section paragraph: tags removed, entities decoded, white space collapsed."""
-    inner = section_paragraph_html(html, container_id)
-    text = F.regexp_replace(inner, r"(?s)<[^>]*>", "")
-    decoded = F.coalesce(unescape_entities(F.when(text.contains("&"), text)), text)
-    return clean_text(decoded)
+    """First paragraph of ``<div id=container_id>``: tags removed, entities decoded, white space
+    collapsed.  Only the page from that tag to the next ``</p>`` leaves the JVM."""
+    section = F.regexp_extract(
+        col(html), r'(?s)<div[^>]*\bid="' + container_id + r'"[^>]*>(.*?(?:</p>|$))', 1)
+    return clean_text(first_paragraph(F.when(section != "", section)))
 
 
 def tag_text(html, tag: str = "rt-text", slot: str = "title") -> Column:
@@ -98,4 +112,4 @@ def page_fields(html, status) -> dict[str, Column]:
 
 
 __all__ = ["page_fields", "scorecard_scores", "section_text", "tag_text", "first_year",
-           "unescape_entities", "collapse_whitespace"]
+           "collapse_whitespace"]

@@ -4,11 +4,12 @@ The business key of a film, ``id_tertiaire``, is ``<slug of the title>_<release
 It lets records from sources that share no identifier meet: review pages carry only a
 title and a year.
 
-Latin letters are folded to ASCII with a translation table derived from the Unicode
-decomposition of every letter in the Latin blocks (a rule, not a hand list), plus the
-letters that have no decomposition.  Titles that still hold letters of other scripts after
-folding cannot be romanised here, so their key gains a short hash of the folded title:
-different titles then never share a key, while case and accents still do not matter.
+Letters are folded with a translation table derived from the Unicode decompositions (a rule,
+not a hand list), plus the letters that have none: Latin letters to ASCII, those of other
+scripts to their letter without accents.  Accents written as characters of their own are
+deleted, so both spellings of an accented letter agree.  Titles that still hold letters of
+other scripts cannot be romanised here; their key begins with a hash of the folded title, so
+that different titles don't share a key, even where a table keeps only the first characters.
 """
 
 from __future__ import annotations
@@ -24,19 +25,23 @@ from kinora.functions.text import is_blank, strip
 
 # Letters without a Unicode decomposition and their ASCII spelling.
 MULTI_LETTER_FOLDS = {"ß": "ss", "æ": "ae", "Æ": "AE", "œ": "oe", "Œ": "OE",
-                      "þ": "th", "Þ": "TH"}
+                      "þ": "th", "Þ": "TH", "ẞ": "SS"}
 SINGLE_LETTER_FOLDS = {"ø": "o", "Ø": "O", "ł": "l", "Ł": "L", "đ": "d", "Đ": "D",
-                       "ð": "d", "Ð": "D", "ı": "i"}
+                       "ð": "d", "Ð": "D", "ı": "i", "ς": "σ"}
 # Apostrophes are deleted rather than turned into a separator: straight, curly, backtick.
 APOSTROPHES = "'’`"
 
 # Code point ranges of the Latin letter blocks whose decompositions give the fold table.
 _LATIN_BLOCKS = ((0x00C0, 0x0250), (0x1E00, 0x1F00))
+# Greek and Cyrillic, whose accented letters decompose to the same marks.
+_ACCENTED_BLOCKS = ((0x0370, 0x0530), (0x1F00, 0x2000))
+_MARKS = "".join(map(chr, range(0x0300, 0x0370)))
 
 
 @lru_cache(maxsize=1)
 def latin_fold_table() -> tuple[str, str]:
-    """(from, to) strings for ``translate``: each decomposable Latin letter to its base."""
+    """(from, to) strings for ``translate``: each decomposable letter to its base; accents that
+    stand alone come last and have no counterpart, which deletes them."""
     src, dst = [], []
     for lo, hi in _LATIN_BLOCKS:
         for cp in range(lo, hi):
@@ -47,11 +52,17 @@ def latin_fold_table() -> tuple[str, str]:
             if len(base) == 1 and base.isalpha():
                 src.append(ch)
                 dst.append(base)
+    for lo, hi in _ACCENTED_BLOCKS:
+        for ch in map(chr, range(lo, hi)):
+            base, *marks = unicodedata.normalize("NFD", ch)
+            if marks and base.isalpha() and all(m in _MARKS for m in marks):
+                src.append(ch)
+                dst.append(SINGLE_LETTER_FOLDS.get(base, base))
     for k, v in SINGLE_LETTER_FOLDS.items():
         if k not in src:
             src.append(k)
             dst.append(v)
-    return "".join(src), "".join(dst)
+    return "".join(src) + _MARKS, "".join(dst)
 
 
 def fold_latin(c) -> Column:
@@ -75,13 +86,14 @@ def _ascii_slug(folded_lower: Column) -> Column:
 
 def slugify(c) -> Column:
     """Title slug: fold to ASCII, lower-case, delete apostrophes, replace each run of other
-    characters with ``_``, trim ``_``.  Titles with non-Latin letters get ``_u`` and a
-    12-digit hash of their folded, lower-cased, stripped text appended."""
-    folded = F.lower(fold_latin(col(c)))
+    characters with ``_``, trim ``_``.  Titles with non-Latin letters begin with ``u`` and the
+    SHA-256 hash of their folded, lower-cased, stripped text."""
+    # Lower-casing first lets letters meet whose capitals fold differently.
+    folded = F.lower(fold_latin(F.lower(col(c))))
     base = _ascii_slug(folded)
-    tag = F.concat(F.lit("u"), F.substring(F.sha2(strip(folded), 256), 1, 12))
+    tag = F.concat(F.lit("u"), F.sha2(strip(folded), 256))
     return F.when(has_foreign_letters(folded),
-                  F.concat_ws("_", F.nullif(base, F.lit("")), tag)).otherwise(base)
+                  F.concat_ws("_", tag, F.nullif(base, F.lit("")))).otherwise(base)
 
 
 def url_slug(c) -> Column:

@@ -44,14 +44,10 @@ def collapse_whitespace(c) -> Column:
 
 
 def clean_text(c) -> Column:
-    """Page text cleaner: NULL to ``""``, ``</em>`` to a space, ``<em>`` and CR deleted,
-    LF to a space, white-space runs collapsed, then stripped."""
-    t = F.coalesce(col(c), F.lit(""))
-    t = F.replace(t, F.lit("</em>"), F.lit(" "))
-    t = F.replace(t, F.lit("<em>"), F.lit(""))
-    t = F.replace(t, F.lit("\n"), F.lit(" "))
-    t = F.replace(t, F.lit("\r"), F.lit(""))
-    return collapse_whitespace(t)
+    """Page text on one line: emphasis tags go, the closing one leaving a space, and every run of
+    white space becomes one space; NULL gives ``""``."""
+    text = F.regexp_replace(F.coalesce(col(c), F.lit("")), "<em>", "")
+    return collapse_whitespace(F.regexp_replace(text, "</em>", " "))
 
 
 def trim_truncate(c, n: int) -> Column:

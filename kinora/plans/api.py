@@ -17,8 +17,6 @@ from kinora.plans import sqltext as S
 POSTER_BASE = "https://img.pstr.test/p/w500"
 # Expected pages of a range are generated this many at a time, one block per task at most.
 PAGE_BLOCK = 10_000
-# Largest code lookup inlined into the plan as a literal map; bigger ones are joined.
-MAX_INLINE_LOOKUP = 10_000
 
 RECORD_COLUMNS = ["page_id", "position", "tmdb_id", "title", "overview", "release_date",
                   "vote_average", "vote_count", "popularity", "poster_url", "genres"]
@@ -33,21 +31,8 @@ def result_elements(pages: DataFrame) -> DataFrame:
                 .select("page_id", (F.col("_pos") + 1).cast("int").alias("position"), "r.*")
 
 
-def _inline_lookup(codes: DataFrame, key: str, value: str) -> Column | None:
-    """A literal map of a small lookup, or None when it has more than MAX_INLINE_LOOKUP rows.
-
-    The size is checked before anything is brought to the driver.
-    """
-    rows = codes.select(key, value).limit(MAX_INLINE_LOOKUP + 1).collect()
-    if len(rows) > MAX_INLINE_LOOKUP:
-        return None
-    if not rows:
-        return F.create_map().cast("map<int,string>")
-    return F.create_map(*[x for r in rows for x in (F.lit(r[0]), F.lit(r[1]))])
-
-
-def _genres_by_join(elements: DataFrame, codes: DataFrame) -> DataFrame:
-    """Large-lookup path: explode codes, join the lookup, rebuild each list in order."""
+def _genre_names(elements: DataFrame, codes: DataFrame) -> DataFrame:
+    """Add ``_names``: the names of each record's codes in order; a code without name stays."""
     exploded = elements.select("page_id", "position",
                                F.posexplode("genre_ids").alias("_gpos", "_code"))
     named = exploded.join(codes.withColumnRenamed("genre_id", "_code"), "_code", "left") \
@@ -64,12 +49,7 @@ def flatten_api_pages(pages: DataFrame, codes: DataFrame,
                       poster_base: str = POSTER_BASE) -> DataFrame:
     """Flat API records with genre names (JSON list text) and full poster URLs."""
     elements = result_elements(pages)
-    lookup = _inline_lookup(codes, "genre_id", "name")
-    if lookup is not None:
-        elements = elements.withColumn("_names", K.decode_codes("genre_ids", lookup))
-    else:
-        elements = _genres_by_join(elements, codes)
-    return elements.select(
+    return _genre_names(elements, codes).select(
         "page_id", "position", F.col("id").alias("tmdb_id"), "title", "overview",
         "release_date", "vote_average", "vote_count", "popularity",
         K.prefix_url("poster_path", poster_base).alias("poster_url"),

@@ -36,11 +36,9 @@ def flatten(x: str) -> str:
 
 
 def clean_text(x: str) -> str:
-    """Page text cleaner: NULL to '', </em> to a space, <em> and CR deleted, LF to a space,
-    white-space runs collapsed, stripped."""
-    t = (f"replace(replace(replace(replace(coalesce({x}, ''), '</em>', ' '), '<em>', ''), "
-         f"chr(10), ' '), chr(13), '')")
-    return strip(f"regexp_replace({t}, '{WS}+', ' ', 'g')")
+    """Page text on one line, without emphasis tags; the closing one leaves a space."""
+    text = f"replace(replace(coalesce({x}, ''), '<em>', ''), '</em>', ' ')"
+    return strip(f"regexp_replace({text}, '{WS}+', ' ', 'g')")
 
 
 def empty_to_null(x: str) -> str:
@@ -59,12 +57,12 @@ def fold(x: str) -> str:
 
 
 def slug(x: str) -> str:
-    f = f"lower({fold(x)})"
+    f = f"lower({fold(f'lower({x})')})"
     no_apos = f"replace(replace(replace({f}, '''', ''), '’', ''), '`', '')"
     base = f"trim(regexp_replace({no_apos}, '[^a-z0-9]+', '_', 'g'), '_')"
     foreign = f"regexp_matches(regexp_replace({f}, '[A-Za-z]', '', 'g'), '\\p{{L}}')"
-    tag = f"'u' || substr(sha256({strip(f)}), 1, 12)"
-    return f"(CASE WHEN {foreign} THEN concat_ws('_', nullif({base}, ''), {tag}) ELSE {base} END)"
+    tag = f"'u' || sha256({strip(f)})"
+    return f"(CASE WHEN {foreign} THEN concat_ws('_', {tag}, nullif({base}, '')) ELSE {base} END)"
 
 
 def url_slug(x: str) -> str:

@@ -20,17 +20,26 @@ def apply(spark, fn, values, dtype="string"):
 
 
 def test_slugify_cases(spark):
-    got = apply(spark, K.slugify, ["L'Arbre Enchan-té", "  Hello World!  ", "Manger 23 pommes",
-                                   "Scream 6", "Straße œuvre Ø łódź", "!!!", "Don’t `stop`"])
-    assert got == ["larbre_enchan_te", "hello_world", "manger_23_pommes", "scream_6",
-                   "strasse_oeuvre_o_lodz", "", "dont_stop"]
+    # Titles made up for the test.
+    got = apply(spark, K.slugify, ["Quai n°7 – l'Été", "\tTwo  Lanterns?\t", "Öre, Æsir & Łoś",
+                                   "...", "The Miller`s “Kite”", "GROẞE Straße"])
+    assert got == ["quai_n_7_lete", "two_lanterns", "ore_aesir_los", "", "the_millers_kite",
+                   "grosse_strasse"]
+
+
+def test_slug_ignores_case_and_the_spelling_of_accents(spark):
+    pairs = [("\u00e9t\u00e9", "e\u0301te\u0301"), ("STRAẞE", "straße"), ("Ångström", "A\u030angstro\u0308m"),
+             ("\u03ac\u03c3\u03c0\u03c1\u03bf\u03c2", "\u0391\u03a3\u03a0\u03a1\u039f\u03a3"), ("\u0439", "\u0418\u0306"),
+             ("\u0130zmir", "izmir")]
+    got = apply(spark, K.slugify, [t for pair in pairs for t in pair])
+    assert got[::2] == got[1::2]
 
 
 def test_slug_non_latin_titles_get_distinct_keys(spark):
-    got = apply(spark, K.slugify, ["東京", "東京 2", "大阪", "東京"])
+    got = apply(spark, K.slugify, ["川の灯", "川の灯 3", "山の灯", "川の灯"])
     assert got[0] == got[3]
-    assert len({got[0], got[1], got[2]}) == 3
-    assert all(g and g.startswith("u") or "_u" in g for g in got)
+    # A whole hash leads the slug, so cut keys differ as well.
+    assert len({g[:65] for g in got[:3]}) == 3 and all(len(g) >= 65 for g in got)
 
 
 def test_business_key_cases(spark):
@@ -48,9 +57,9 @@ def test_iso_dates_are_strict(spark):
 
 
 def test_clean_text_cases(spark):
-    got = apply(spark, K.clean_text, ["Hello <em>world</em>!", "  <em>Great</em>  film\n\r ever.  ",
-                                      "", None, "<em></em>", "a\t\t\tb", "x  y"])
-    assert got == ["Hello world !", "Great film ever.", "", "", "", "a b", "x y"]
+    got = apply(spark, K.clean_text, ["one<em>two</em>three", "left\rright", "a\r\n\r\n b ", None,
+                                      " <em> </em> ", "p\u00a0\u2003q"])
+    assert got == ["onetwo three", "left right", "a b", "", "", "p q"]
 
 
 def test_strip_and_flatten_use_unicode_white_space(spark):
@@ -87,11 +96,10 @@ def test_date_midpoint(spark):
 
 
 def test_decode_codes_to_json_list(spark):
-    lookup = F.create_map(F.lit(27), F.lit("Horror"), F.lit(53), F.lit("Thriller"),
-                          F.lit(9), F.lit('Quoted "É"'))
-    df = spark.createDataFrame([([27, 53],), ([9, 999],), (None,), ([],)], "g array<int>")
+    lookup = F.create_map(F.lit(4), F.lit("Heist"), F.lit(6), F.lit('So-called "noir"'))
+    df = spark.createDataFrame([([6, 4],), ([4, 71, 4],), (None,), ([],)], "g array<int>")
     got = [r[0] for r in df.select(K.to_json_list(K.decode_codes("g", lookup))).collect()]
-    assert got == ['["Horror", "Thriller"]', '["Quoted \\"É\\"", "999"]', "[]", "[]"]
+    assert got == ['["So-called \\"noir\\"", "Heist"]', '["Heist", "71", "Heist"]', "[]", "[]"]
 
 
 def test_to_long_accepts_whole_decimals(spark):
@@ -99,33 +107,41 @@ def test_to_long_accepts_whole_decimals(spark):
         [550, 550, 7, None, None, None]
 
 
-# A review page made up for the test: the markup of a real page, invented scores and text.
-PAGE = ('<script data-json="mediaScorecard">{"criticsScore": {"score": 87}, '
-        '"audienceScore": {"score": 91}}</script>'
-        '<rt-text slot="title">Inception</rt-text>'
-        '<rt-text slot="metadata-prop">2010</rt-text>'
-        '<div id="critics-consensus"><p>A mind-bending thriller.</p></div>')
+# A review page made up for the test, with the markup that the extraction reads.
+SCORES = '{"audienceScore": {"score": 35}, "criticsScore": {"score": 62}}'
+PAGE = ('<html><rt-text slot="title">The Salt Ferry</rt-text>'
+        f'<script data-json="mediaScorecard">{SCORES}</script>'
+        '<rt-text slot="metadata-prop">R</rt-text><rt-text slot="metadata-prop">1987</rt-text>'
+        '<div id="critics-consensus"><p>Slow, cold and lovely.</p></div><p>Footer</p></html>')
+WHOLE = ("The Salt Ferry", "1987", "62", "35", "Slow, cold and lovely.")
+
+
+def changed(**fields):
+    names = ["title", "year", "critics", "audience", "consensus"]
+    return tuple(fields.get(n, v) for n, v in zip(names, WHOLE))
 
 
 @pytest.mark.parametrize("status,html,expected", [
-    (200, PAGE, ("Inception", "2010", "87", "91", "A mind-bending thriller.")),
-    (404, PAGE, ("", "", "", "", "")),
-    (None, PAGE, ("", "", "", "", "")),
-    (200, None, ("", "", "", "", "")),
-    (200, PAGE.replace('"score": 87', '"score": "88"').replace('{"score": 91}', 'null'),
-     ("Inception", "2010", "88", "", "A mind-bending thriller.")),
-    (200, PAGE.replace("}}</script>", "</script>"),
-     ("Inception", "2010", "", "", "A mind-bending thriller.")),
-    (200, PAGE.replace(">2010<", ">1850<"), ("Inception", "", "87", "91", "A mind-bending thriller.")),
-    (200, PAGE.replace("mind-bending", "<em>mind</em>-bending &amp; sharp"),
-     ("Inception", "2010", "87", "91", "A mind-bending & sharp thriller.")),
-    (200, PAGE.replace("Inception", "Fast <em>&amp;</em>\tFurious"),
-     ("Fast &amp; Furious", "2010", "87", "91", "A mind-bending thriller.")),
-    (200, PAGE.replace("<p>A mind-bending thriller.</p>", "<p>Unclosed  text"),
-     ("Inception", "2010", "87", "91", "Unclosed text")),
-    (200, '<rt-text slot="metadata-prop">PG-13</rt-text><rt-text slot="metadata-prop">'
-          '<span>1999</span></rt-text>' + PAGE.replace(">2010<", ">2011<"),
-     ("Inception", "1999", "87", "91", "A mind-bending thriller.")),
+    (200, PAGE, WHOLE),
+    (503, PAGE, ("",) * 5),
+    (None, PAGE, ("",) * 5),
+    (200, None, ("",) * 5),
+    # Scores: quoted and null ones, then JSON that is broken off, followed by text or in single quotes.
+    (200, PAGE.replace("62", '"62"').replace('{"score": 35}', "null"), changed(audience="")),
+    (200, PAGE.replace("62}}", "62"), changed(critics="", audience="")),
+    (200, PAGE.replace(SCORES, SCORES + " etc."), changed(critics="", audience="")),
+    (200, PAGE.replace(SCORES, SCORES + ", " + SCORES), changed(critics="", audience="")),
+    (200, PAGE.replace(SCORES, SCORES.replace('"', "'")), changed(critics="", audience="")),
+    # Years: out of range, and inside another tag.
+    (200, PAGE.replace("1987", "1889"), changed(year="")),
+    (200, PAGE.replace(">R<", "><b>2004</b>, new cut<"), changed(year="2004")),
+    # Consensus: nested and preceding containers, entities, a lone CR, no end, nothing.
+    (200, PAGE.replace("<p>Slow", "<div><div>Seal</div><p>Slow"), WHOLE),
+    (200, PAGE.replace("Slow,", "<b>Slow</b>, &lt;very&gt;"), changed(consensus="Slow, <very> cold and lovely.")),
+    (200, PAGE.replace("cold and", "cold\rand"), WHOLE),
+    (200, PAGE.replace("lovely.</p>", "lovely."), WHOLE),
+    (200, PAGE.replace("<p>Slow, cold and lovely.</p>", ""), changed(consensus="")),
+    (200, PAGE.replace("Salt", "<em>Salt</em>&amp;"), changed(title="The Salt &amp; Ferry")),
 ])
 def test_page_fields(spark, status, html, expected):
     df = spark.createDataFrame([(status, html)], "status int, html string")

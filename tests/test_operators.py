@@ -76,21 +76,21 @@ def test_number_rows_over_shuffled_input_with_nulls(spark):
 
 
 def test_two_pass_match(spark):
+    # Films and index made up for the test: year matches win, slugs alone serve the rest.
     films = spark.createDataFrame(
-        [(1, "scream", "scream_1996"), (2, "the_thing", "the_thing_1982"),
-         (3, "unknown_movie", "unknown_movie_2023"), (4, "x", "x_1980"), (5, "x", "x_2012"),
-         (6, "a_b", None), (7, "", "_1999")],
-        "id int, slug string, strict string")
+        [(1, "salt_ferry", "salt_ferry_1987"), (2, "nine_doors", "nine_doors_2001"),
+         (3, "lost", "lost_1950"), (4, "twin", "twin_1970"), (5, "twin", "twin_1999"),
+         (6, "two_urls", None), (7, "", "_2010")], "id int, slug string, strict string")
     index = spark.createDataFrame(
-        [("scream_1996", "u_strict"), ("the_thing", "u_fallback"), ("x", "u_x"),
-         ("a_b", "u_ab1"), ("a_b", "u_ab2"), ("", "u_empty"), ("_1999", "u_weird")],
-        "index_slug string, url string")
-    got = sorted((r.id, r.url, r.match_pass) for r in
-                 match_with_fallback(films, index, "strict", "slug", "index_slug",
-                                     ["url"]).collect())
-    assert got == [(1, "u_strict", "strict"), (2, "u_fallback", "fallback"),
-                   (3, None, None), (4, "u_x", "fallback"), (5, "u_x", "fallback"),
-                   (6, "u_ab1", "fallback"), (6, "u_ab2", "fallback"), (7, "u_weird", "strict")]
+        [("salt_ferry_1987", "by_year"), ("salt_ferry", "unused"), ("nine_doors", "by_slug"),
+         ("twin", "shared"), ("two_urls", "first"), ("two_urls", "second"), ("", "blank"),
+         ("_2010", "only_year")], "index_slug string, url string")
+    found = match_with_fallback(films, index, "strict", "slug", "index_slug", ["url"]).collect()
+    assert {(r.id, r.url, r.match_pass) for r in found} == {
+        (1, "by_year", "strict"), (2, "by_slug", "fallback"), (3, None, None),
+        (4, "shared", "fallback"), (5, "shared", "fallback"), (6, "first", "fallback"),
+        (6, "second", "fallback"), (7, "only_year", "strict")}
+    assert len(found) == 8
 
 
 def test_pending_work_keeps_duplicates(spark):

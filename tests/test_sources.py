@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import os
 import tempfile
 
@@ -33,41 +34,37 @@ def test_read_tsv_dump(spark):
     folder = tempfile.mkdtemp(prefix="tsv-")
     with open(os.path.join(folder, "basics.tsv"), "w", encoding="utf-8") as f:
         f.write("tconst\ttitleType\tprimaryTitle\tgenres\n")
-        f.write('tt1\tmovie\tScream "the film\tHorror,Mystery\n')
+        f.write('tt1\tmovie\tOne "quoted word\tHeist,Noir\n')
         f.write("tt2\tshort\t\\N\t\\N\n")
     got = read_tsv(spark, folder, "tconst string, primaryTitle string, genres string").collect()
-    assert sorted(tuple(r) for r in got) == [("tt1", 'Scream "the film', "Horror,Mystery"),
+    assert sorted(tuple(r) for r in got) == [("tt1", 'One "quoted word', "Heist,Noir"),
                                              ("tt2", None, None)]
 
 
 def test_sitemaps_skip_corrupt_and_missing_files(spark):
     folder = tempfile.mkdtemp(prefix="sitemaps-")
-    # Sitemap files made up for the test; the second one is deliberately corrupt.
-    good = ('<?xml version="1.0" encoding="UTF-8"?>'
-            '<urlset xmlns="http://www.sitemaps.org/schemas/sitemap/0.9">'
-            '<url><loc>https://site.test/m/toy_story</loc></url>'
-            '<url><loc>https://site.test/m/iron_man/pictures</loc></url>'
-            '<url><loc>https://site.test/m/toy_story</loc></url></urlset>')
-    with open(os.path.join(folder, "a.xml"), "w") as f:
-        f.write(good)
-    with open(os.path.join(folder, "b.xml"), "w") as f:
-        f.write("this is not xml <url><loc")
-    got = sorted(r.loc for r in read_sitemaps(spark, f"{folder}/*.xml").collect())
-    assert got == ["https://site.test/m/iron_man/pictures", "https://site.test/m/toy_story",
-                   "https://site.test/m/toy_story"]
-    assert read_sitemaps(spark, f"{folder}/missing/*.xml").count() == 0
+    # Sitemap files made up for the test; the second one is deliberately broken off.
+    entry = "<url><loc>{}</loc><priority>0.4</priority></url>"
+    places = ["https://films.test/m/salt_ferry_1987", "https://films.test/tv/nine_doors",
+              "https://films.test/m/salt_ferry_1987"]
+    with open(os.path.join(folder, "first.xml"), "w") as f:
+        f.write('<urlset xmlns="http://www.sitemaps.org/schemas/sitemap/0.9">'
+                + "".join(map(entry.format, places)) + "</urlset>")
+    with open(os.path.join(folder, "second.xml"), "w") as f:
+        f.write("<urlset><url><loc>https://films.test/m/lo")
+    assert sorted(r.loc for r in read_sitemaps(spark, f"{folder}/*.xml").collect()) == sorted(places)
+    assert read_sitemaps(spark, f"{folder}/none/*.xml").count() == 0
 
 
 def test_api_pages_json(spark):
     folder = tempfile.mkdtemp(prefix="pages-")
-    # API pages made up for the test: a good page, a failed page and a corrupt line.
-    with open(os.path.join(folder, "p.json"), "w") as f:
-        f.write('{"page": 1, "total_pages": 2, "results": [{"id": 5, "title": "Scream", '
-                '"genre_ids": [27, 53], "poster_path": "/test.jpg"}]}\n')
-        f.write('{"page": 2, "total_pages": 2, "results": null}\n')
-        f.write('not json\n')
-    got = read_api_pages(spark, folder).collect()
-    assert [(r.id, r.title, r.genre_ids) for r in got] == [(5, "Scream", [27, 53])]
+    # API pages made up for the test: two films, a page without results and a corrupt line.
+    films = [{"id": 811, "title": "Nine Doors", "genre_ids": [4]}, {"id": 812, "title": None}]
+    with open(os.path.join(folder, "pages.json"), "w") as f:
+        f.write(json.dumps({"page": 3, "total_pages": 9, "results": films}) + "\n")
+        f.write(json.dumps({"page": 4, "total_pages": 9, "results": []}) + "\n<busy>\n")
+    got = sorted((r.id, r.title, r.genre_ids) for r in read_api_pages(spark, folder).collect())
+    assert got == [(811, "Nine Doors", [4]), (812, None, None)]
 
 
 def test_writers_keep_an_existing_folder_unless_asked(spark):
