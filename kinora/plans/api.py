@@ -22,12 +22,15 @@ RECORD_COLUMNS = ["page_id", "position", "tmdb_id", "title", "overview", "releas
                   "vote_average", "vote_count", "popularity", "poster_url", "genres"]
 
 
-def result_elements(pages: DataFrame) -> DataFrame:
+def result_elements(pages: DataFrame, *fields: str) -> DataFrame:
     """One row per element of ``results`` with its page id and 1-based position.
 
-    A page whose results are NULL or empty adds nothing; repeated elements stay.
+    Only the named fields (all, if none is named) are read from the pages.  A page whose results
+    are NULL or empty adds nothing; repeated elements stay.
     """
-    return pages.select("page_id", F.posexplode("results").alias("_pos", "r")) \
+    results = F.arrays_zip(*(F.col(f"results.{f}").alias(f) for f in fields)) if fields \
+        else F.col("results")
+    return pages.select("page_id", F.posexplode(results).alias("_pos", "r")) \
                 .select("page_id", (F.col("_pos") + 1).cast("int").alias("position"), "r.*")
 
 
@@ -58,7 +61,7 @@ def flatten_api_pages(pages: DataFrame, codes: DataFrame,
 
 def business_keys(pages: DataFrame) -> DataFrame:
     """The ``slug_year`` key of every API result element."""
-    el = result_elements(pages)
+    el = result_elements(pages, "title", "release_date")
     return el.select("page_id", "position",
                      K.business_key("title", K.iso_year("release_date")).alias("id_tertiaire"))
 
@@ -72,7 +75,7 @@ def undated_records(records: DataFrame) -> DataFrame:
 def filter_catalogue(pages: DataFrame, genre_id: int = 211, date_from: str = "1900-01-01",
                      date_to: str = "2026-12-31") -> DataFrame:
     """Result elements of one genre whose ISO release date lies in an inclusive window."""
-    el = result_elements(pages)
+    el = result_elements(pages, "id", "title", "release_date", "genre_ids")
     d = K.parse_iso_date("release_date")
     keep = (F.array_contains("genre_ids", F.lit(genre_id))
             & (d >= F.to_date(F.lit(date_from))) & (d <= F.to_date(F.lit(date_to))))

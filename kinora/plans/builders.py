@@ -3,6 +3,8 @@ three score tables.  Widths in parentheses below are "strip, then the first n ch
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -114,24 +116,26 @@ def build_film_genres(clean_api: DataFrame, genres: DataFrame) -> DataFrame:
     return items.join(genres, "genre_name").select("tmdb_id", "id_genre")
 
 
-def build_tmdb_scores(clean_api: DataFrame) -> DataFrame:
-    """API scores where any metric is present; decimals rounded half up, overflow NULL."""
+def build_tmdb_scores(clean_api: DataFrame, carry: Sequence = ()) -> DataFrame:
+    """API scores where any metric is present; decimals rounded half up, overflow NULL.
+
+    ``carry`` adds columns of the catalogue for the loader."""
     rows = clean_api.where(F.col("tmdb_id").isNotNull() & (
         F.col("vote_average").isNotNull() | F.col("vote_count").isNotNull()
         | F.col("popularity").isNotNull()))
     return rows.select("tmdb_id",
                        K.to_decimal("vote_average", 3, 1).alias("vote_average"),
                        F.col("vote_count").try_cast("int").alias("vote_count"),
-                       K.to_decimal("popularity", 10, 4).alias("popularity"))
+                       K.to_decimal("popularity", 10, 4).alias("popularity"), *carry)
 
 
-def build_imdb_scores(clean_ratings: DataFrame) -> DataFrame:
-    """Rating-site scores where the rating or the vote count is present."""
+def build_imdb_scores(clean_ratings: DataFrame, carry: Sequence = ()) -> DataFrame:
+    """Rating-site scores where the rating or the vote count is present; ``carry`` as above."""
     rows = drop_empty_rows(clean_ratings, ["averageRating", "numVotes"])
     return rows.select(K.trim_truncate("tconst", 10).alias("tconst"),
                        K.trim_truncate("title", 150).alias("title"),
                        K.to_decimal("averageRating", 3, 1).alias("average_rating"),
-                       F.col("numVotes").try_cast("int").alias("num_votes"))
+                       F.col("numVotes").try_cast("int").alias("num_votes"), *carry)
 
 
 def build_rt_scores(clean_reviews: DataFrame) -> DataFrame:

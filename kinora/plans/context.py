@@ -11,12 +11,17 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from kinora.plans import api, builders, db, files, ids, ratings, reviews
 from kinora.session import run_concurrently, stage
 from kinora.sources.tables import Sources
 
 
+# The order of the cleaned catalogue: the most complete records first, then as landed.
+CATALOGUE_ORDER = ("null_count", "page_id", "position")
+
+
 class Run:
     """Lazily built, memoised tables of one pipeline run over ``source_dir``."""
 
@@ -121,6 +126,21 @@ class Run:
     def imdb_scores(self) -> DataFrame:
         return builders.build_imdb_scores(self.clean_ratings)
 
+    @cached_property
+    def tmdb_scores_to_load(self) -> DataFrame:
+        """API scores with their catalogue order and the values before rounding."""
+        return builders.build_tmdb_scores(self.clean_api, [
+            *CATALOGUE_ORDER, F.col("vote_average").alias("raw_vote_average"),
+            F.col("popularity").alias("raw_popularity")])
+
+    @cached_property
+    def imdb_scores_to_load(self) -> DataFrame:
+        """Rating-site scores with their catalogue order and the rating before rounding."""
+        joined = ratings.ratings_join(self.clean_api, self.src.title_basics,
+                                      self.src.title_ratings, carry=CATALOGUE_ORDER)
+        return builders.build_imdb_scores(ratings.clean_ratings(joined, CATALOGUE_ORDER), [
+            *CATALOGUE_ORDER, F.col("averageRating").alias("raw_average_rating")])
+
     @cached_property
     def rt_scores(self) -> DataFrame:
         return builders.build_rt_scores(self.clean_reviews)

@@ -19,7 +19,7 @@ NOT_FOUND = "NOT_FOUND"
 
 def catalogue_ids(pages: DataFrame) -> DataFrame:
     """Distinct non-NULL film ids of the API pages."""
-    return result_elements(pages).select(F.col("id").alias("tmdb_id")) \
+    return result_elements(pages, "id").select(F.col("id").alias("tmdb_id")) \
         .where(F.col("tmdb_id").isNotNull()).distinct()
 
 

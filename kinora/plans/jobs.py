@@ -341,7 +341,7 @@ def export_films_csv(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # Date ranges -----------------------------------------------------------------------------------
 def _dated_items(spark: SparkSession, source_dir: str) -> DataFrame:
-    el = api.result_elements(Run(spark, source_dir).src.api_pages)
+    el = api.result_elements(Run(spark, source_dir).src.api_pages, "id", "release_date")
     return el.select("page_id", "position", F.col("id").alias("tmdb_id"), "release_date",
                      K.parse_iso_date("release_date").alias("_date")) \
              .where(F.col("_date").isNotNull())

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,26 +27,27 @@ def resolved_films(clean: DataFrame) -> DataFrame:
 
 
 def ratings_join(clean: DataFrame, basics: DataFrame, ratings: DataFrame,
-                 title_types=FILM_TYPES) -> DataFrame:
+                 title_types=FILM_TYPES, carry: Sequence[str] = ()) -> DataFrame:
     """Every resolved catalogue film with its title data (film types only) and rating.
 
     Each dump keeps one row per tconst before joining, so a repeated dump row cannot
     multiply a film; a film whose id is of another type keeps its rating with NULL basics.
+    ``carry`` names catalogue columns to keep beside the result's.
     """
     films = resolved_films(clean).select(F.col("imdb_id_fetched").alias("tconst"),
-                                         "title", "tmdb_id")
+                                         "title", "tmdb_id", *carry)
     b = keep_any(filter_in(basics, "titleType", title_types)
                  .select("tconst", "titleType", "primaryTitle", "genres"), ["tconst"])
     r = keep_any(ratings.select("tconst", "averageRating", "numVotes"), ["tconst"])
-    return films.join(b, "tconst", "left").join(r, "tconst", "left").select(*RATINGS_COLUMNS)
+    return films.join(b, "tconst", "left").join(r, "tconst", "left").select(*RATINGS_COLUMNS, *carry)
 
 
-def clean_ratings(joined: DataFrame) -> DataFrame:
+def clean_ratings(joined: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """Flatten and strip text, require titles, fill the site title, normalise genre lists."""
     text = ["tconst", "title", "titleType", "primaryTitle", "genres"]
     out = require_values(joined.withColumns({c: K.flatten_newlines(c) for c in text}), ["title"])
     out = fill_from(out, "primaryTitle", "title")
-    return out.withColumn("genres", K.normalize_list("genres")).select(*RATINGS_COLUMNS)
+    return out.withColumn("genres", K.normalize_list("genres")).select(*RATINGS_COLUMNS, *carry)
 
 
 def ratings_cleaning_audit(joined: DataFrame) -> DataFrame:

@@ -125,3 +125,10 @@ def test_numbering_does_not_depend_on_partitioning(spark):
         results.append(sorted((r.id, r.n) for r in out.collect()))
     assert results[0] == results[1] == results[2]
     assert sorted(n for _, n in results[0]) == list(range(1, 501))
+
+
+@pytest.mark.parametrize("job", [jobs.business_keys, jobs.resolve_external_ids, jobs.filter_api_catalogue,
+                                 jobs.split_date_ranges])
+def test_only_the_needed_fields_of_api_pages_are_read(spark, job):
+    plan = job(spark, data_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    assert "overview" not in plan
