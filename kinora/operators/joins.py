@@ -42,6 +42,14 @@ def find_orphans(child: DataFrame, parent: DataFrame, child_key: str,
     return child.join(keys, child[child_key] == keys["_pk"], "left_anti")
 
 
+def flag_known(child: DataFrame, parent: DataFrame, child_key: str, parent_key: str,
+               flag: str) -> DataFrame:
+    """All rows of ``child`` with ``flag``: whether the parent has their key (no for NULL)."""
+    keys = _parent_keys(parent, parent_key)
+    return child.join(keys, child[child_key] == keys["_pk"], "left") \
+                .withColumn(flag, F.col("_pk").isNotNull()).drop("_pk")
+
+
 def pending_work(todo: DataFrame, done: DataFrame, key: str,
                  done_key: str | None = None) -> DataFrame:
     """Non-NULL keys of ``todo`` absent from ``done``; duplicates in ``todo`` stay."""

@@ -5,6 +5,8 @@ The API is the primary source: its cleaned records decide which films exist.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -34,17 +36,20 @@ def result_elements(pages: DataFrame, *fields: str) -> DataFrame:
                 .select("page_id", (F.col("_pos") + 1).cast("int").alias("position"), "r.*")
 
 
-def _genre_names(elements: DataFrame, codes: DataFrame) -> DataFrame:
-    """Add ``_names``: the names of each record's codes in order; a code without name stays."""
-    exploded = elements.select("page_id", "position",
-                               F.posexplode("genre_ids").alias("_gpos", "_code"))
-    named = exploded.join(codes.withColumnRenamed("genre_id", "_code"), "_code", "left") \
-        .select("page_id", "position",
+def genre_names(elements: DataFrame, codes: DataFrame, keys: Sequence[str] = ("page_id", "position"),
+                scope: Sequence[str] = ()) -> DataFrame:
+    """Add ``_names``: the names of each record's codes in order; a code without name stays.
+
+    ``keys`` identify a record; codes are looked up within equal values of ``scope``."""
+    keys, scope = list(keys), list(scope)
+    exploded = elements.select(*keys, *scope, F.posexplode("genre_ids").alias("_gpos", "_code"))
+    named = exploded.join(codes.withColumnRenamed("genre_id", "_code"), [*scope, "_code"], "left") \
+        .select(*keys,
                 F.struct("_gpos", F.coalesce("name", F.col("_code").cast("string")).alias("n"))
                 .alias("_g"))
-    lists = named.groupBy("page_id", "position") \
+    lists = named.groupBy(*keys) \
         .agg(F.transform(F.array_sort(F.collect_list("_g")), lambda g: g["n"]).alias("_names"))
-    return elements.join(lists, ["page_id", "position"], "left") \
+    return elements.join(lists, keys, "left") \
         .withColumn("_names", F.coalesce("_names", F.array().cast("array<string>")))
 
 
@@ -52,7 +57,7 @@ def flatten_api_pages(pages: DataFrame, codes: DataFrame,
                       poster_base: str = POSTER_BASE) -> DataFrame:
     """Flat API records with genre names (JSON list text) and full poster URLs."""
     elements = result_elements(pages)
-    return _genre_names(elements, codes).select(
+    return genre_names(elements, codes).select(
         "page_id", "position", F.col("id").alias("tmdb_id"), "title", "overview",
         "release_date", "vote_average", "vote_count", "popularity",
         K.prefix_url("poster_path", poster_base).alias("poster_url"),

@@ -138,9 +138,9 @@ def build_imdb_scores(clean_ratings: DataFrame, carry: Sequence = ()) -> DataFra
                        F.col("numVotes").try_cast("int").alias("num_votes"), *carry)
 
 
-def build_rt_scores(clean_reviews: DataFrame) -> DataFrame:
+def build_rt_scores(clean_reviews: DataFrame, carry: Sequence = ()) -> DataFrame:
     """Review scores where a score or the consensus is present, clamped to 0..100; first
-    row per business key by fetch order."""
+    row per business key by fetch order.  ``carry`` may name ``fetch_id``, the batch order."""
     rows = drop_empty_rows(clean_reviews, ["rt_tomatometer", "rt_audience_score",
                                            "rt_critics_consensus"])
     rows = rows.select(
@@ -151,7 +151,7 @@ def build_rt_scores(clean_reviews: DataFrame) -> DataFrame:
         K.trim_truncate("rt_critics_consensus", 285).alias("rt_critics_consensus"),
         "fetch_id")
     kept = keep_first(require_values(rows, ["id_tertiaire"]), ["id_tertiaire"], ["fetch_id"])
-    return kept.drop("fetch_id")
+    return kept if "fetch_id" in carry else kept.drop("fetch_id")
 
 
 # Reference SQL (DuckDB, tables as views under their names) ---------------------------------

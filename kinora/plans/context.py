@@ -145,6 +145,11 @@ class Run:
     def rt_scores(self) -> DataFrame:
         return builders.build_rt_scores(self.clean_reviews)
 
+    @cached_property
+    def rt_scores_to_load(self) -> DataFrame:
+        """Review scores with their fetch order."""
+        return builders.build_rt_scores(self.clean_reviews, ["fetch_id"])
+
     def prefetch(self, *names: str) -> None:
         """Build the named tables side by side; staged ones are written now, concurrently.
 

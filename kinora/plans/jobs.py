@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from kinora import functions as K
 from kinora.operators import ranges
-from kinora.plans import api, db, files, ids, ratings, reviews, warehouse
+from kinora.plans import (api, db, disagreements, files, ids, ratings, repairs, responses, reviews,
+                          sitemaps, warehouse)
 from kinora.plans import sqltext as S
 from kinora.plans.api import CLEAN_COLUMNS
 from kinora.plans.context import Run
@@ -67,6 +68,19 @@ def duplicate_business_keys(spark: SparkSession, source_dir: str) -> DataFrame:
     return api.duplicate_business_keys(Run(spark, source_dir).clean_api)
 
 
+def land_api_responses(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw API responses as flat film records, written as a table; the requests without a good
+    response are written beside it, to be asked again."""
+    raw = Run(spark, source_dir).src.api_responses
+    stage(responses.failed_requests(raw), "failed_api_requests")
+    return stage(responses.land_responses(raw), "landed_api_responses")
+
+
+def film_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every version of each film's catalogue record over the crawls."""
+    return responses.film_history(responses.land_responses(Run(spark, source_dir).src.api_responses))
+
+
 # External ids ---------------------------------------------------------------------------
 def resolve_external_ids(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each catalogue film's external id from the lookup log."""
@@ -166,6 +180,22 @@ def build_url_index(spark: SparkSession, source_dir: str) -> DataFrame:
     return stage(Run(spark, source_dir).url_index, "url_index")
 
 
+def sitemap_files(spark: SparkSession, source_dir: str) -> DataFrame:
+    """URL entries of the downloaded sitemap files.  The film URL index made of them and the list of
+    unreadable files are written as tables."""
+    parsed = stage(sitemaps.latest_sitemaps(Run(spark, source_dir).src.sitemap_xml), "parsed_sitemaps")
+    entries = stage(sitemaps.sitemap_entries(parsed), "sitemap_entries")
+    stage(reviews.build_url_index(entries), "sitemap_url_index")
+    stage(sitemaps.unreadable_sitemaps(parsed), "unreadable_sitemaps")
+    return entries
+
+
+def stale_review_pages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Review pages to fetch again: never fetched well, or changed since."""
+    s = Run(spark, source_dir).src
+    return reviews.stale_review_pages(s.sitemap_locs, s.review_pages)
+
+
 def match_review_urls(spark: SparkSession, source_dir: str) -> DataFrame:
     """Catalogue films matched to review URLs, written for the page crawler."""
     r = Run(spark, source_dir)
@@ -274,6 +304,10 @@ def orphan_rt_scores(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 
+def source_disagreements(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Films for which the sources state different titles, dates, budgets or revenues."""
+    r = Run(spark, source_dir)
+    return disagreements.source_disagreements(r.clean_api, r.clean_file, r.clean_db)
 
 
 # Warehouse -----------------------------------------------------------------------------------
@@ -294,6 +328,18 @@ def load_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
     return _loaded(spark, source_dir)[2]
 
 
+def load_warehouse_with_repairs(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load the eight built tables, bad rows set aside; one report row per table."""
+    return repairs.load_warehouse_with_repairs(Run(spark, source_dir), warehouse.fresh_warehouse(spark))
+
+
+def genre_score_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How each audience scores each genre, decade by decade, over the repaired warehouse."""
+    wh = warehouse.fresh_warehouse(spark)
+    repairs.load_warehouse_with_repairs(Run(spark, source_dir), wh)
+    return repairs.genre_score_report(wh)
+
+
 def table_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Row counts of the warehouse tables after loading."""
     return warehouse.table_counts(_loaded(spark, source_dir)[1])

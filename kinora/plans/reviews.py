@@ -31,6 +31,25 @@ def build_url_index(locs: DataFrame) -> DataFrame:
                .select("url_rotten", K.url_tail("url_rotten", FILM_PATH).alias("titre_extrait"))
 
 
+def stale_review_pages(locs: DataFrame, pages: DataFrame) -> DataFrame:
+    """Indexed URLs to fetch again: ``failed`` if no fetch brought a page, else ``changed`` if the
+    sitemap names a later change than the last good fetch.  URLs never fetched are not listed.
+
+    Both tables are reduced to one row per URL before they meet, combined map-side.
+    """
+    good = (F.col("status") == 200) & F.col("html").isNotNull()
+    fetched = pages.groupBy(F.col("url").alias("url_rotten")).agg(
+        F.max(F.when(good, F.col("fetched_at"))).alias("last_good_fetch"))
+    listed = locs.groupBy(F.col("loc").alias("url_rotten")).agg(
+        F.max("lastmod").alias("last_modified"))
+    reason = F.when(F.col("last_good_fetch").isNull(), F.lit("failed")) \
+              .when(F.col("last_modified") > F.col("last_good_fetch"), F.lit("changed"))
+    return build_url_index(locs).select("url_rotten").join(fetched, "url_rotten") \
+        .join(listed, "url_rotten") \
+        .select("url_rotten", reason.alias("reason"), "last_good_fetch", "last_modified") \
+        .where(F.col("reason").isNotNull())
+
+
 def matchable_index(index: DataFrame) -> DataFrame:
     """Index rows usable for matching (no ``/`` left in the tail) with their slug."""
     return index.where(~F.col("titre_extrait").contains("/")) \

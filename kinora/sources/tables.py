@@ -44,6 +44,12 @@ SCHEMAS: dict[str, str] = {
     # Review site: sitemap entries and the page fetch log.
     "sitemap_locs": "sitemap_file string, loc string, lastmod timestamp",
     "review_pages": "fetch_id bigint, url string, status int, fetched_at timestamp, html string",
+    # Raw answers as downloaded, failures and retries included.
+    "sitemap_xml": ("download_id bigint, sitemap_file string, status int, fetched_at timestamp, "
+                    "body string"),
+    "api_responses": ("response_id bigint, request_id bigint, crawl int, endpoint string, "
+                      "date_from date, date_to date, page int, status int, fetched_at timestamp, "
+                      "body string"),
 }
 
 
