@@ -180,7 +180,9 @@ def missing_pages(pages: DataFrame) -> DataFrame:
         *keys, "_max", F.explode(F.sequence(F.lit(0), last_block)).alias("_b"))
     first = F.col("_b") * PAGE_BLOCK + 1
     last = F.least((F.col("_b") + 1) * PAGE_BLOCK, F.col("_max"))
-    expected = blocks.repartition(*keys, "_b").select(
+    # A named number of partitions: adaptive execution would merge these few small rows into one task.
+    tasks = int(pages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    expected = blocks.repartition(tasks, *keys, "_b").select(
         *keys, F.explode(F.sequence(first, last)).alias("page"))
     landed = pages.groupBy(*keys, "page").agg(
         F.max(F.coalesce(F.size("results") > 0, F.lit(False))).alias("_ok"))
