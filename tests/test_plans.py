@@ -1,7 +1,7 @@
 """Plan checks over every job, and properties of the column functions and dedup.
 
 Every job must plan as equi-joins (no nested-loop or cartesian join), and Python may run on
-executors only for HTML entity decoding, Arrow-batched; nothing row-at-a-time.
+executors only for reading the consensus of a page, Arrow-batched; nothing row-at-a-time.
 """
 
 from __future__ import annotations
@@ -38,7 +38,7 @@ def test_job_plan_has_equi_joins_and_no_row_python(spark, name):
     assert "BatchEvalPython" not in plan, plan
     for line in plan.splitlines():
         if PYTHON_NODES.search(line):
-            assert "ArrowEvalPython" in line and "unescape_entities" in line, line
+            assert "ArrowEvalPython" in line and "first_paragraph" in line, line
 
 
 def _odd_texts(n: int, seed: int) -> list[str | None]:
