@@ -25,6 +25,21 @@ TSV_OPTIONS = {"header": "true", "sep": "\t", "quote": "\u0000", "nullValue": "\
                "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 
+def _per_text(df: DataFrame, change) -> DataFrame:
+    return df.select(*[change(F.col(f"`{f.name}`")).alias(f.name) if f.dataType.typeName() == "string"
+                       else F.col(f"`{f.name}`") for f in df.schema.fields])
+
+
+def mark_texts(df: DataFrame) -> DataFrame:
+    """A text that reads ``\\N`` gets one more backslash, so that it isn't taken for NULL."""
+    return _per_text(df, lambda c: F.when(c.rlike(r"\A\\+N\z"), F.concat(F.lit("\\"), c)).otherwise(c))
+
+
+def unmark_texts(df: DataFrame) -> DataFrame:
+    return _per_text(df, lambda c: F.when(c.rlike(r"\A\\{2,}N\z"), F.substring(c, 2, 2**31 - 1))
+                     .otherwise(c))
+
+
 def _as_struct(spark: SparkSession, schema: str | StructType) -> StructType:
     if isinstance(schema, StructType):
         return schema
@@ -45,7 +60,7 @@ def read_csv(spark: SparkSession, path: str, schema: str | StructType | None = N
     schema binds by position; extra file columns are ignored.  ``na_values`` lists extra
     whole-cell tokens that mean NULL (opt-in: words such as ``None`` can be real titles).
     """
-    raw = spark.read.options(**CSV_READ_OPTIONS).csv(path)
+    raw = unmark_texts(spark.read.options(**CSV_READ_OPTIONS).csv(path))
     for token in na_values:
         raw = raw.select(*[F.when(F.col(f"`{c}`") != F.lit(token), F.col(f"`{c}`"))
                            .alias(c) for c in raw.columns])
@@ -64,7 +79,7 @@ def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """UTF-8 CSV with a header, one file per partition, white space kept.
 
     An existing folder is an error unless the caller asks to overwrite or append it."""
-    df.write.mode(mode).options(**CSV_OPTIONS).csv(path)
+    mark_texts(df).write.mode(mode).options(**CSV_OPTIONS).csv(path)
 
 
 def write_parquet(df: DataFrame, path: str, mode: str = "errorifexists") -> None:

@@ -80,3 +80,10 @@ def test_writers_keep_an_existing_folder_unless_asked(spark):
         assert os.path.exists(marker)
     write_parquet(df, os.path.join(folder, "new"))
     assert spark.read.parquet(os.path.join(folder, "new")).count() == 1
+
+
+def test_csv_keeps_texts_that_look_like_null(spark, tmp_path):
+    texts = ["\\N", "\\\\N", "\\", "\\Name", "", None]
+    write_csv(spark.createDataFrame(list(enumerate(texts)), "i int, t string"), str(tmp_path / "csv"))
+    back = read_csv(spark, str(tmp_path / "csv"), "i int, t string").orderBy("i").collect()
+    assert [r.t for r in back] == texts
