@@ -1,10 +1,11 @@
 """Quality filter: how surprising a text is to a language model of trusted text.
 
-The model is an interpolated n-gram model with modified Kneser-Ney smoothing over characters, which
-are reduced to 64 symbols.  So the model's tables have a fixed size whatever the corpus, while their
-counts cover all trusted documents.  Counts are sharded by n-gram; joins of neighbouring orders turn
-them into probabilities.  A document's perplexity is held against quantiles of its language: junk and
-markup surprise the model, endless repetition is too easy for it.
+The model is an interpolated trigram model with modified Kneser-Ney smoothing over words as they are
+written; runs of punctuation are words too.  It has every n-gram of the trusted documents, so it grows
+with them, and stays sharded by n-gram from the first count to the last join.  The logarithm of a
+document's probability is a sum over its n-grams, so one join of its n-gram counts with the model gives
+its perplexity.  That is held against quantiles of its language: junk, shuffled words and markup
+surprise the model, and what repeats well-known phrases only is too easy for it.
 """
 
 from __future__ import annotations
@@ -13,144 +14,209 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kinora.llm.repeats import hit_cells, may_hit
 from kinora.session import stage
 
-ORDER = 4
-_BITS = 6
-_MARKS = b" \n.,;:!?'\"-()"
+# What a byte is part of: 0 blanks, 1 words, 2 punctuation, 3 the bound of a text (never in UTF-8).
+_BOUND = b"\xff"
+_KINDS = np.array([0 if c <= 32 else 3 if c == 255 else 1 if c > 127 or chr(c).isalnum() else 2
+                   for c in range(256)], np.uint8)
+# A word's hash is a polynomial in an odd number, whose inverse moves it to the word's first byte.
+_BASE = 0x9E3779B97F4A7C15
+_INVERSE = pow(_BASE, -1, 1 << 64)
+_BYTES = np.random.default_rng(7).integers(1, 1 << 64, 256, np.uint64)
+_TURN = 21
+# Bytes of text that are hashed at once; longer texts are by themselves.
+_CHUNK = 1 << 20
 
 
-def _symbol(byte: int) -> int:
-    if 97 <= byte <= 122:
-        return byte - 96            # a-z: 1-26
-    if 65 <= byte <= 90:
-        return 27
-    if 48 <= byte <= 57:
-        return 28
-    if byte in _MARKS:
-        return 29 + _MARKS.index(byte)   # 29-41
-    if byte < 128:
-        return 42                   # other ASCII
-    if byte < 192:
-        return 43 + byte % 16       # what tells accented letters apart: 43-58
-    return 59 + min(byte - 192, 12) // 3   # first bytes of non-ASCII characters: 59-63
+def _hashes(texts: list[bytes]) -> np.ndarray:
+    """The hash of every word of the texts in turn, with the hash of a bound before and after each."""
+    data = np.frombuffer(_BOUND + b"".join(t + _BOUND for t in texts), np.uint8)
+    kinds = _KINDS[data]
+    turns = np.concatenate([[True], (kinds[1:] != kinds[:-1]) | (kinds[1:] == 3), [True]])
+    first = np.flatnonzero(turns[:-1] & (kinds > 0))
+    end = np.flatnonzero(turns[1:] & (kinds > 0)) + 1
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(_BYTES[data] * np.cumprod(np.full(len(data), _BASE, np.uint64)), out=sums[1:])
+    found = (sums[end] - sums[first]) * np.cumprod(np.full(len(data), _INVERSE, np.uint64))[first]
+    found = (found ^ (found >> np.uint64(32))) * np.uint64(0xC2B2AE3D27D4EB4F)
+    return found ^ (found >> np.uint64(29))
 
 
-_SYMBOLS = bytes(map(_symbol, range(256)))
+_EDGE = _hashes([])[0]
 
 
-def _ngrams(text: str) -> np.ndarray:
-    """The code of the n-gram that ends at each character of the text."""
-    symbols = np.frombuffer(bytes(ORDER - 1) + text.encode().translate(_SYMBOLS), np.uint8)
-    codes = np.zeros(len(symbols) - ORDER + 1, np.int32)
-    for i in range(ORDER):
-        codes <<= _BITS
-        codes |= symbols[i:i + len(codes)]
-    return codes
+def _joined(before: np.ndarray, word: np.ndarray) -> np.ndarray:
+    """The key of an n-gram from the key of its first words and its last word."""
+    return (before << np.uint64(_TURN) | before >> np.uint64(64 - _TURN)) ^ word
 
 
-def _count_ngrams(texts: DataFrame) -> DataFrame:
-    """n-gram and count over all texts; each task adds up its own before they meet."""
+def _joined_columns(before, word):
+    """``_joined`` for columns."""
+    return F.shiftleft(before, _TURN).bitwiseOR(
+        F.shiftrightunsigned(before, 64 - _TURN)).bitwiseXOR(word)
+
+
+def _chunks(texts: list[str | None]) -> Iterator[tuple[np.ndarray, ...]]:
+    """For every word and every end of a text: the text's place, the two words before, and itself.
+
+    Where only the beginning of the text comes before, the first of the two is 0.
+    """
+    at = 0
+    while at < len(texts):
+        part, size, start = [], 0, at
+        while at < len(texts) and (not part or size < _CHUNK):
+            part.append((texts[at] or "").encode())
+            size += len(part[-1])
+            at += 1
+        found = _hashes(part)
+        edge = found == _EDGE
+        text = start + np.cumsum(edge)[:-1] - 1
+        a, b, c = np.append(np.zeros(1, np.uint64), found[:-2]), found[:-1], found[1:]
+        a = np.where(edge[:-1], np.uint64(0), a)
+        real = ~(edge[:-1] & edge[1:])   # texts without words have no n-grams
+        yield text[real], a[real], b[real], c[real]
+
+
+def _signed(keys: np.ndarray) -> pa.Array:
+    return pa.array(keys.view(np.int64))
+
+
+def _count_trigrams(texts: DataFrame) -> DataFrame:
+    """a, b, c and n: how often each word follows two others, over all texts."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(1 << (_BITS * ORDER), np.int64)
         for batch in batches:
-            codes = [_ngrams(t) for t in batch.column(0).to_pylist() if t]
-            if codes:
-                code, n = np.unique(np.concatenate(codes), return_counts=True)
-                total[code] += n
-        seen = np.flatnonzero(total)
-        for at in range(0, len(seen), 100_000):
-            part = seen[at:at + 100_000]
-            yield pa.RecordBatch.from_arrays([pa.array(part, pa.int64()), pa.array(total[part])],
-                                             ["ngram", "n"])
-
-    return texts.select("text").mapInArrow(count, "ngram bigint, n bigint") \
-        .groupBy("ngram").agg(F.sum("n").alias("n"))
-
-
-def _order_tables(counts: DataFrame) -> DataFrame:
-    """The model: for each order, n-gram and context, what the count and the backing off weigh.
-
-    Rows are (size, ngram, share, backoff): the discounted share of the n-gram in its context, and
-    the weight that the context leaves to the next lower order.  Lower orders count the different
-    symbols before an n-gram, not its occurrences.
+            for _, a, b, c in _chunks(batch.column(0).to_pylist()):
+                _, at, n = np.unique(_joined(_joined(a, b), c), return_index=True, return_counts=True)
+                yield pa.RecordBatch.from_arrays(
+                    [*(_signed(w[at]) for w in (a, b, c)), pa.array(n, pa.int64())],
+                    ["a", "b", "c", "n"])
+
+    return texts.select("text").mapInArrow(count, "a bigint, b bigint, c bigint, n bigint") \
+        .groupBy("a", "b", "c").agg(F.sum("n").alias("n"))
+
+
+def _discounted(counts: DataFrame, context: list[str]) -> tuple[DataFrame, DataFrame]:
+    """``counts`` with ``kept``, the discounted count, and each context's ``total`` and ``backoff``.
+
+    ``backoff`` is the weight that the context leaves to the next lower order.
     """
-    tables = []
-    for size in range(ORDER, 0, -1):
-        classes = counts.agg(*(F.sum((F.col("n") == k).cast("double")).alias(f"n{k}")
-                               for k in (1, 2, 3, 4))).first()
-        n1, n2, n3, n4 = (c or 0.0 for c in classes)
-        y = n1 / (n1 + 2 * n2) if n1 else 0.0
-        # Counts that hardly occur say nothing about discounts; then a usual one is taken.
-        d1, d2, d3 = (min(k, max(0.1, k - (k + 1) * y * b / a)) if a and b else 0.5 * k
-                      for k, a, b in ((1, n1, n2), (2, n2, n3), (3, n3, n4)))
-        discount = F.when(F.col("n") == 1, d1).when(F.col("n") == 2, d2).otherwise(d3)
-        context = F.shiftright("ngram", _BITS)
-        totals = counts.groupBy(context.alias("context")).agg(
-            F.sum("n").alias("total"), F.sum(discount).alias("withheld"))
-        tables.append(counts.withColumn("context", context).join(totals, "context").select(
-            F.lit(size).alias("size"), "ngram", ((F.col("n") - discount) / F.col("total"))
-            .alias("share"), (F.col("withheld") / F.col("total")).alias("backoff")))
-        counts = counts.groupBy(
-            F.col("ngram").bitwiseAND((1 << (_BITS * (size - 1))) - 1).alias("ngram")) \
-            .agg(F.count("*").alias("n"))
-    out = tables[0]
-    for table in tables[1:]:
-        out = out.unionByName(table)
-    return out
-
-
-def train(trusted: DataFrame) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """The model of the trusted texts: per order n-grams, shares and backoff weights.
-
-    At most 64 ** 4 n-grams of the highest order can occur; text has some hundred thousand.
+    classes = counts.agg(*(F.sum((F.col("times") == k).cast("double")) for k in (1, 2, 3, 4))).first()
+    n1, n2, n3, n4 = (c or 0.0 for c in classes)
+    y = n1 / (n1 + 2 * n2) if n1 else 0.0
+    # Counts that hardly occur say nothing about discounts; then a usual one is taken.
+    d1, d2, d3 = (min(k - 0.05, max(0.1, k - (k + 1) * y * b / a)) if a and b else 0.5 * k
+                  for k, a, b in ((1, n1, n2), (2, n2, n3), (3, n3, n4)))
+    discount = F.when(F.col("times") == 1, d1).when(F.col("times") == 2, d2).otherwise(d3)
+    totals = counts.groupBy(*context).agg(
+        F.sum("times").alias("total"), (F.sum(discount) / F.sum("times")).alias("backoff"))
+    # Hashes hardly compress, so that Spark would take these tables for small ones and broadcast them.
+    return counts.withColumn("kept", F.col("times") - discount).hint("merge"), totals.hint("merge")
+
+
+def train(trusted: DataFrame) -> tuple[DataFrame, float]:
+    """The model of the trusted texts, and the log-probability of a word that none of them has.
+
+    The model has a row for each n-gram of one to three words: its key ``gram``, how often it occurs
+    (``seen``), and ``gain``, what it adds to the log-probability of a text each time: the logarithm of
+    how much likelier it makes its last word than the shorter n-gram does, and of what it leaves to
+    words that never follow it.  Lower orders count the different words before an n-gram.
     """
-    counts = stage(_count_ngrams(trusted), "ngram_counts")
-    table = stage(_order_tables(counts), "ngram_model").toArrow()
-    size, ngram, share, backoff = (table[c].to_numpy() for c in table.column_names)
-    return [(ngram[size == k], share[size == k].astype(np.float32),
-             backoff[size == k].astype(np.float32)) for k in range(1, ORDER + 1)]
-
-
-def log_probabilities(model: list[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> np.ndarray:
-    """The natural logarithm of each symbol's probability after each context, by n-gram code."""
-    symbols = 1 << _BITS
-    lower = np.full(symbols, 1 / symbols, np.float32)
-    for size, (ngram, share, backoff) in enumerate(model, 1):
-        weight = np.ones(symbols ** (size - 1), np.float32)   # unseen contexts back off wholly
-        weight[ngram >> _BITS] = backoff
-        # The context without its first symbol repeats with every value of that symbol.
-        lower = np.tile(lower, symbols if size > 1 else 1).reshape(-1, symbols) * weight[:, None]
-        lower = lower.reshape(-1)
-        lower[ngram] += share
-    return np.log(lower)
-
-
-def perplexities(docs: DataFrame, model: list) -> DataFrame:
-    """doc_id, lang, n_symbols and perplexity (null for texts without characters)."""
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    threes = stage(_count_trigrams(trusted), "trigrams")
+    # Nothing comes before the beginning of a text, so there the occurrences count.
+    twos = stage(threes.groupBy("b", "c").agg(
+        F.when(F.col("b") == int(_EDGE.view(np.int64)), F.sum("n")).otherwise(F.count("*")).alias("times"),
+        F.sum("n").alias("seen")), "bigrams")
+    ones = stage(twos.groupBy("c").agg(F.count("*").alias("times"), F.sum("seen").alias("seen")), "words")
+
+    ones, total = _discounted(ones, [])
+    size, (total, backoff) = ones.count(), total.first()
+    unknown = (backoff or 1.0) / (size + 1)
+    ones = ones.select("c", "seen", (F.col("kept") / F.lit(float(total or 1)) + unknown).alias("p1"))
+
+    twos, after_one = _discounted(twos, ["b"])
+    after_one = stage(after_one, "word_contexts")
+    share = F.col("kept") / F.col("total")
+    twos = stage(twos.join(after_one, "b").join(ones.select("c", "p1").hint("merge"), "c").select(
+        "b", "c", "seen", (share + F.col("backoff") * F.col("p1")).alias("p2"),
+        F.log1p(share / (F.col("backoff") * F.col("p1"))).alias("gain")), "bigram_model")
+
+    threes, after_two = _discounted(
+        threes.where("a != 0").withColumnRenamed("n", "times"), ["a", "b"])
+    threes = threes.join(after_two, ["a", "b"]).join(
+        twos.select("b", "c", "p2").hint("merge"), ["b", "c"]).select(
+        _joined_columns(_joined_columns(F.col("a"), F.col("b")), F.col("c")).alias("gram"),
+        F.col("times").alias("seen"),
+        F.log1p(F.col("kept") / F.col("total") / (F.col("backoff") * F.col("p2"))).alias("gain"))
+
+    left = F.coalesce(F.log("backoff"), F.lit(0.0))   # what never goes on leaves nothing
+    twos = twos.join(after_two.select(F.col("a").alias("b"), F.col("b").alias("c"), "backoff").hint("merge"),
+                     ["b", "c"], "left").select(
+        _joined_columns(F.col("b"), F.col("c")).alias("gram"), "seen", (F.col("gain") + left).alias("gain"))
+    ones = ones.join(after_one.withColumnRenamed("b", "c").hint("merge"), "c", "left").select(
+        F.col("c").alias("gram"), "seen", (F.log(F.col("p1") / unknown) + left).alias("gain"))
+    return threes.unionByName(twos).unionByName(ones), float(np.log(unknown))
+
+
+def _count_by_document(docs: DataFrame) -> DataFrame:
+    """doc, gram and n: how often each n-gram of one to three words occurs in each of ``docs``."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            names = batch.column(0).to_numpy()
+            for text, a, b, c in _chunks(batch.column(1).to_pylist()):
+                two, inner = _joined(b, c), a != 0
+                grams = np.concatenate([c, two, _joined(_joined(a, b), c)[inner]])
+                text = np.concatenate([text, text, text[inner]])
+                _, at, n = np.unique(grams ^ (text.astype(np.uint64) * np.uint64(_BASE)),
+                                     return_index=True, return_counts=True)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(names[text[at]]), _signed(grams[at]), pa.array(n, pa.int32())],
+                    ["doc", "gram", "n"])
+
+    return docs.select("doc", "text").mapInArrow(count, "doc bigint, gram bigint, n int")
+
+
+def _count_words(docs: DataFrame) -> DataFrame:
+    """doc, doc_id, lang and n_words of each of ``docs``."""
     id_type, lang_type = (docs.schema[c].dataType.simpleString() for c in ("doc_id", "lang"))
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = None
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            table = log_probabilities(shared.value) if table is None else table
-            sizes, values = [], []
-            for text in batch.column(2).to_pylist():
-                codes = _ngrams(text or "")
-                sizes.append(len(codes))
-                values.append(float(np.exp(-table[codes].mean())) if len(codes) else None)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), batch.column(1), pa.array(sizes, pa.int64()),
-                 pa.array(values, pa.float64())], ["doc_id", "lang", "n_symbols", "perplexity"])
+            sizes = np.zeros(batch.num_rows, np.int64)
+            for text, _, _, c in _chunks(batch.column(3).to_pylist()):
+                sizes += np.bincount(text[c != _EDGE], minlength=len(sizes))
+            yield pa.RecordBatch.from_arrays([*batch.columns[:3], pa.array(sizes)],
+                                             ["doc", "doc_id", "lang", "n_words"])
+
+    return docs.select("doc", "doc_id", "lang", "text").mapInArrow(
+        count, f"doc bigint, doc_id {id_type}, lang {lang_type}, n_words bigint")
+
 
-    return docs.select("doc_id", "lang", "text").mapInArrow(
-        score, f"doc_id {id_type}, lang {lang_type}, n_symbols bigint, perplexity double")
+def perplexities(docs: DataFrame, trusted: DataFrame, model: DataFrame, unknown: float) -> DataFrame:
+    """doc_id, lang, n_words, perplexity (null for texts without words) and trusted.
+
+    The model knows the texts of the ``trusted`` ids by heart.  So that they compare with others, what
+    only the text itself has taught the model doesn't count for them.
+    """
+    docs = docs.withColumn("doc", F.xxhash64("doc_id", "text"))
+    gain = F.col("n") * F.col("gain")
+    gains = stage(_count_by_document(docs).join(model.hint("merge"), "gram").groupBy("doc").agg(
+        F.sum(gain).alias("gain"),
+        F.sum(F.when(F.col("seen") > F.col("n"), gain).otherwise(0.0)).alias("gain_by_others")), "gains")
+    # Rows repeated as a whole have added up.
+    rows = _count_words(docs).withColumn("rows", F.count("*").over(Window.partitionBy("doc")))
+    known = F.col("trusted_id").isNotNull()
+    total = F.coalesce(F.when(known, F.col("gain_by_others")).otherwise(F.col("gain")), F.lit(0.0))
+    return rows.join(gains, "doc", "left").join(trusted, F.col("doc_id") == F.col("trusted_id"), "left") \
+        .select("doc_id", "lang", "n_words", F.when(F.col("n_words") > 0, F.exp(
+            -unknown - total / F.col("rows") / (F.col("n_words") + 1))).alias("perplexity"),
+            known.alias("trusted"))
 
 
 def quality(docs: DataFrame, labels: DataFrame, low: float = 0.002, high: float = 0.995,
@@ -161,7 +227,7 @@ def quality(docs: DataFrame, labels: DataFrame, low: float = 0.002, high: float
     between the ``low`` and ``high`` quantiles of its language's trusted documents, widened by the
     factor ``slack``.  Languages without trusted documents, and null ones, take the quantiles of all.
 
-    Returns doc_id, lang, n_symbols, perplexity, least, most and kept.  Null and empty texts have no
+    Returns doc_id, lang, n_words, perplexity, least, most and kept.  Null and empty texts have no
     perplexity and do not pass.  Without any trusted document every other text passes.
     """
     trusted = stage(labels.where(F.col("quality") == 1).select(
@@ -170,9 +236,8 @@ def quality(docs: DataFrame, labels: DataFrame, low: float = 0.002, high: float
     near = docs.where(may_hit(F.col("doc_id").cast("bigint"), hit_cells(trusted, times=1)))
     texts = near.select("doc_id", "text").join(trusted, F.col("doc_id") == F.col("trusted_id"),
                                                "left_semi")
-    scores = stage(perplexities(docs, train(texts)), "perplexities")
-    of_trusted = scores.where("perplexity IS NOT NULL").join(
-        trusted, F.col("doc_id") == F.col("trusted_id"), "left_semi")
+    scores = stage(perplexities(docs, trusted, *train(texts)), "perplexities")
+    of_trusted = scores.where("trusted AND perplexity IS NOT NULL")
     limits = F.percentile_approx("perplexity", [low, high], 10_000).alias("limits")
     general = of_trusted.agg(limits).first()[0] or [0.0, float("inf")]
     # Staged, so that Spark sees how few languages there are and need not shuffle the scores.
@@ -180,7 +245,7 @@ def quality(docs: DataFrame, labels: DataFrame, low: float = 0.002, high: float
     limits = F.coalesce("limits", F.array(*(F.lit(float(x)) for x in general)))
     return scores.join(by_language, F.col("lang") == F.col("_lang"), "left") \
         .withColumn("least", limits[0] / slack).withColumn("most", limits[1] * slack) \
-        .select("doc_id", "lang", "n_symbols", "perplexity", "least", "most",
+        .select("doc_id", "lang", "n_words", "perplexity", "least", "most",
                 F.coalesce(F.col("perplexity").between(F.col("least"), F.col("most")), F.lit(False))
                 .alias("kept"))
 

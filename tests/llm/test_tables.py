@@ -170,6 +170,20 @@ def test_toxicity_and_quality_on_held_out_labels(spark):
     assert kept[1] > 0.97 and kept[0] < 0.2
 
 
+def test_quality_rejects_shuffled_words(spark):
+    # Invented phrases; the junk has the words of clean text in random order.
+    r = random.Random(6)
+    vocabulary = ["".join(r.choices("abcdefghij", k=6)) for _ in range(400)]
+    phrases = [" ".join(r.choices(vocabulary, k=8)) for _ in range(60)]
+    texts = [". ".join(r.choices(phrases, k=20)) for _ in range(320)]
+    texts[300:310] = [" ".join(r.sample(t.split(), 160)) for t in texts[300:310]]
+    docs = spark.createDataFrame([(i, t, "en") for i, t in enumerate(texts)],
+                                 "doc_id bigint, text string, lang string")
+    labels = spark.createDataFrame([(i, 1) for i in range(300)], "doc_id bigint, quality int")
+    kept = {row.doc_id: row.kept for row in quality(docs, labels).collect()}
+    assert not any(kept[i] for i in range(300, 310)) and all(kept[i] for i in range(310, 320))
+
+
 def test_empty_tables_give_empty_results(spark, docs):
     none, items = docs.where("false"), docs.selectExpr("doc_id AS item_id", "text").where("false")
     labels = spark.createDataFrame([], "doc_id bigint, quality int, toxic int")
