@@ -31,6 +31,9 @@ _BYTES = np.random.default_rng(7).integers(1, 1 << 64, 256, np.uint64)
 _TURN = 21
 # Bytes of text that are hashed at once; longer texts are by themselves.
 _CHUNK = 1 << 20
+# Trusted documents from which on a language's own quantiles count more than the general ones: with
+# fewer, the outer quantiles are hardly more than the least and the greatest value.
+_FIRM = 200
 
 
 def _hashes(texts: list[bytes]) -> np.ndarray:
@@ -225,7 +228,9 @@ def quality(docs: DataFrame, labels: DataFrame, low: float = 0.002, high: float
 
     Trusted are documents with ``quality`` 1 in ``labels``.  A document passes if its perplexity is
     between the ``low`` and ``high`` quantiles of its language's trusted documents, widened by the
-    factor ``slack``.  Languages without trusted documents, and null ones, take the quantiles of all.
+    factor ``slack``.  The fewer those documents are, the more the quantiles of all trusted documents
+    count instead, widened to fit the language's median too.  Languages without trusted documents, and
+    null ones, take the quantiles of all.
 
     Returns doc_id, lang, n_words, perplexity, least, most and kept.  Null and empty texts have no
     perplexity and do not pass.  Without any trusted document every other text passes.
@@ -238,13 +243,19 @@ def quality(docs: DataFrame, labels: DataFrame, low: float = 0.002, high: float
                                                "left_semi")
     scores = stage(perplexities(docs, trusted, *train(texts)), "perplexities")
     of_trusted = scores.where("trusted AND perplexity IS NOT NULL")
-    limits = F.percentile_approx("perplexity", [low, high], 10_000).alias("limits")
-    general = of_trusted.agg(limits).first()[0] or [0.0, float("inf")]
+    limits = F.percentile_approx("perplexity", [low, 0.5, high], 10_000).alias("limits")
+    least, middle, most = of_trusted.agg(limits).first()[0] or [0.0, 1.0, float("inf")]
+    own, firm = F.col("limits"), F.col("n") / (F.col("n") + _FIRM)
+    shift = own[1] / middle
     # Staged, so that Spark sees how few languages there are and need not shuffle the scores.
-    by_language = stage(of_trusted.groupBy(F.col("lang").alias("_lang")).agg(limits), "limits")
-    limits = F.coalesce("limits", F.array(*(F.lit(float(x)) for x in general)))
+    by_language = stage(of_trusted.groupBy(F.col("lang").alias("_lang")).agg(
+        limits, F.count("*").alias("n")).select(
+            "_lang", (F.pow(own[0], firm) * F.pow(least * F.least(F.lit(1.0), shift), 1 - firm)).alias("least"),
+            (F.pow(own[2], firm) * F.pow(most * F.greatest(F.lit(1.0), shift), 1 - firm)).alias("most")),
+        "limits")
     return scores.join(by_language, F.col("lang") == F.col("_lang"), "left") \
-        .withColumn("least", limits[0] / slack).withColumn("most", limits[1] * slack) \
+        .withColumn("least", F.coalesce("least", F.lit(least)) / slack) \
+        .withColumn("most", F.coalesce("most", F.lit(most)) * slack) \
         .select("doc_id", "lang", "n_words", "perplexity", "least", "most",
                 F.coalesce(F.col("perplexity").between(F.col("least"), F.col("most")), F.lit(False))
                 .alias("kept"))

@@ -184,6 +184,17 @@ def test_quality_rejects_shuffled_words(spark):
     assert not any(kept[i] for i in range(300, 310)) and all(kept[i] for i in range(310, 320))
 
 
+def test_one_trusted_document_sets_no_narrow_limits(spark):
+    # Invented phrases; only the first document of the second language is trusted.
+    r = random.Random(9)
+    phrases = [" ".join("".join(r.choices("abcdefghij", k=6)) for _ in range(8)) for _ in range(60)]
+    docs = spark.createDataFrame(
+        [(i, ". ".join(r.choices(phrases, k=r.randint(5, 30))), "en" if i < 300 else "nl") for i in range(330)],
+        "doc_id bigint, text string, lang string")
+    labels = spark.createDataFrame([(i, 1) for i in range(301)], "doc_id bigint, quality int")
+    assert quality(docs, labels).where("lang = 'nl' AND kept").count() >= 29
+
+
 def test_empty_tables_give_empty_results(spark, docs):
     none, items = docs.where("false"), docs.selectExpr("doc_id AS item_id", "text").where("false")
     labels = spark.createDataFrame([], "doc_id bigint, quality int, toxic int")
