@@ -9,6 +9,7 @@ the model can't put blame on the neutral mention of a group that toxic text ment
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import zip_longest
 
 import numpy as np
 import pyarrow as pa
@@ -37,12 +38,27 @@ CLEAR = 10.8
 _STEMS = (5, 8)
 
 
-def _features(text: str | None) -> set[bytes]:
-    """The distinct words of a text and their stems; those end in a hyphen."""
-    found = set(words(text))
+def _with_stems(found: set[bytes]) -> set[bytes]:
+    """The words and their stems; those end in a hyphen."""
     return found.union(*({w[:n] + b"-" for w in found if len(w) > n} for n in _STEMS))
 
 
+def _features(text: str | None) -> set[bytes]:
+    """The distinct words of a text and their stems."""
+    return _with_stems(set(words(text)))
+
+
+def counterfactuals(features: set[bytes], others: dict[bytes, list[bytes]]) \
+        -> Iterator[tuple[set[bytes], set[bytes]]]:
+    """What a text's features lose and gain, stems included, with each swap of a term for another."""
+    plain = {f for f in features if not f.endswith(b"-")}
+    for term in sorted(plain & others.keys()):
+        rest = _with_stems(plain - {term})
+        for other in others[term]:
+            new = _with_stems({other})
+            yield features - rest - new, new - features
+
+
 def _distinct_features(docs: DataFrame) -> DataFrame:
     """y and the features of each text, as an array."""
 
@@ -75,23 +91,26 @@ def fit(rows: list[list[int]], labels: np.ndarray, swaps: list[list[int]], size:
         fairness: float = 1.0, ridge: float = 2e-4, steps: int = 400) -> tuple[np.ndarray, float]:
     """Weights and intercept of the model, by gradient steps with per-weight step sizes (Adam).
 
-    ``swaps`` lists triples (row, term, other term): the counterfactuals of a row, whose change of
-    score is the difference of the two terms' weights.
+    ``swaps`` lists triples (swap, lost feature, gained feature), with -1 for none: a counterfactual
+    changes the score by the weights of all features it gains less those of all it loses.
     """
     table = _Rows(rows, size)
     weights, moment, scale = np.zeros(size + 1), np.zeros(size + 1), np.zeros(size + 1)
     rate = (labels.sum() + 0.5) / (len(labels) + 4)
     weights[-1] = np.log(rate / (1 - rate))
     pairs = np.array(swaps, np.int64).reshape(-1, 3)
+    swap = np.unique(pairs[:, 0], return_inverse=True)[1]
+    swap, moved = np.concatenate([swap, swap]), np.concatenate([pairs[:, 1], pairs[:, 2]])
+    sign = np.repeat([-1.0, 1.0], len(pairs))
+    swap, moved, sign = (x[moved >= 0] for x in (swap, moved, sign))
     for step in range(1, steps + 1 if len(rows) else 1):
         p = 1 / (1 + np.exp(-np.clip(table.dot(weights) + weights[-1], -30, 30)))
         error = (p - labels) / len(labels)
         gradient = np.append(table.back(error) + ridge * weights[:-1], error.sum())
-        change = weights[pairs[:, 2]] - weights[pairs[:, 1]]
-        if len(pairs):
-            push = 2 * fairness * change / len(pairs)
-            gradient[:-1] += np.bincount(pairs[:, 2], push, size) \
-                - np.bincount(pairs[:, 1], push, size)
+        if len(swap):
+            change = np.bincount(swap, sign * weights[moved])
+            gradient[:-1] += np.bincount(
+                moved, 2 * fairness / len(change) * sign * change[swap], size)
         moment = 0.9 * moment + 0.1 * gradient
         scale = 0.99 * scale + 0.01 * gradient ** 2
         weights -= 0.1 * (moment / (1 - 0.9 ** step)) / (np.sqrt(scale / (1 - 0.99 ** step)) + 1e-8)
@@ -125,19 +144,25 @@ def train(docs: DataFrame, labels: DataFrame, max_rows: int = 10_000,
     vocabulary = list(dict.fromkeys([t for k in kinds for t in k]
                                     + [bytes(r["word"]) for r in telling.collect()]))
     number = {w: i for i, w in enumerate(vocabulary)}
-    others = {number[t]: [number[o] for o in kind if o != t] for kind in kinds for t in kind}
+    others = {t: [o for o in kind if o != t] for kind in kinds for t in kind}
     shared = docs.sparkSession.sparkContext.broadcast(number)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [[shared.value[w] for w in ws if w in shared.value]
-                     for ws in batch.column(1).to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.list_(pa.int32()))],
-                                             ["y", "features"])
+            found, swaps = [], []
+            for ws in batch.column(1).to_pylist():
+                found.append([shared.value[w] for w in ws if w in shared.value])
+                swaps.append([[[shared.value[w] for w in sorted(side) if w in shared.value]
+                               for side in swap] for swap in counterfactuals(set(ws), others)])
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), pa.array(found, pa.list_(pa.int32())),
+                 pa.array(swaps, pa.list_(pa.list_(pa.list_(pa.int32()))))], ["y", "features", "swaps"])
 
-    encoded = sample.mapInArrow(encode, "y int, features array<int>").toArrow()
+    encoded = sample.mapInArrow(
+        encode, "y int, features array<int>, swaps array<array<array<int>>>").toArrow()
     rows = encoded["features"].to_pylist()
-    swaps = [[i, f, o] for i, r in enumerate(rows) for f in r for o in others.get(f, ())]
+    changes = [change for row in encoded["swaps"].to_pylist() for change in row]
+    swaps = [[i, *pair] for i, change in enumerate(changes) for pair in zip_longest(*change, fillvalue=-1)]
     weights, intercept = fit(rows, np.array(encoded["y"].to_pylist(), np.float64), swaps,
                              len(vocabulary))
     return {w: float(x) for w, x in zip(vocabulary, weights) if abs(x) > 1e-4}, intercept

@@ -184,6 +184,20 @@ def test_quality_rejects_shuffled_words(spark):
     assert not any(kept[i] for i in range(300, 310)) and all(kept[i] for i in range(310, 320))
 
 
+def test_stems_of_groups_take_no_blame(spark):
+    # Invented texts: the toxic ones name a group, in two forms; "vile" makes them toxic.
+    r = random.Random(4)
+    filler = ["".join(r.choices("abcdefghij", k=4)) for _ in range(50)]
+    texts = [" ".join(r.choices(filler, k=12)) + (f" vile {r.choice(['muslim', 'muslims'])}" if i % 3 == 0 else
+             r.choice([" christian", " hindu", ""])) for i in range(600)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    labels = spark.createDataFrame([(i, int(i % 3 == 0)) for i in range(600)], "doc_id bigint, toxic int")
+    weights, _ = train(docs, labels)
+    named, other = (sum(weights.get(f, 0.0) for f in fs) for fs in ((b"muslim", b"musli-"),
+                                                                   (b"christian", b"chris-", b"christia-")))
+    assert abs(named - other) < 0.1 * weights[b"vile"]
+
+
 def test_one_trusted_document_sets_no_narrow_limits(spark):
     # Invented phrases; only the first document of the second language is trusted.
     r = random.Random(9)
