@@ -174,27 +174,43 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, window: int = 10,
     return merged.select("doc_id", "n_words", n_hit.alias("n_hit"), "item_ids")
 
 
-def _cleaner(shared, max_coverage: float):
-    """UDF: the text without its leaks, or null where too much of it is leaked."""
-
-    def clean(text: str | None) -> str | None:
-        ws = words(text)
-        spans, _ = shared.value.find(ws)
-        if not spans:
-            return text
-        if sum(end - first for first, end in spans) > max_coverage * len(ws):
-            return None
-        source = text.encode()
-        places = [m.span() for m in _WORD.finditer(source.translate(BLANKED))]
-        at, kept = 0, []
-        for first, end in spans:
+def _finder(shared):
+    """UDF: the spans of a text's leaks, after those that are known already."""
+
+    @F.arrow_udf("array<array<bigint>>")
+    def found(texts: pa.Array, known: pa.Array) -> pa.Array:
+        return pa.array([spans + shared.value.find(words(text))[0] for text, spans in
+                         zip(texts.to_pylist(), known.to_pylist())], pa.list_(pa.list_(pa.int64())))
+
+    return found.asNondeterministic()
+
+
+def _cleaned(text: str | None, spans: list[list[int]], max_coverage: float) -> str | None:
+    """The text without the spans, which may overlap, or null where they cover too much of it."""
+    if not spans:
+        return text
+    source = text.encode()
+    places = [m.span() for m in _WORD.finditer(source.translate(BLANKED))]
+    at, done, leaked, kept = 0, 0, 0, []
+    for first, end in sorted(spans):
+        if end <= done:
+            continue
+        if first > done or not leaked:
             kept.append(source[at:places[first][0]])
-            at = places[end - 1][1]
-        return b"".join([*kept, source[at:]]).decode()
+        leaked += end - max(first, done)
+        at, done = places[end - 1][1], end
+    if leaked > max_coverage * len(places):
+        return None
+    return b"".join([*kept, source[at:]]).decode()
+
+
+def _cleaner(max_coverage: float):
+    """UDF: ``_cleaned`` for columns."""
 
     @F.arrow_udf("string")
-    def cleaned(texts: pa.Array) -> pa.Array:
-        return pa.array([clean(t) for t in texts.to_pylist()], pa.string())
+    def cleaned(texts: pa.Array, spans: pa.Array) -> pa.Array:
+        return pa.array([_cleaned(t, s, max_coverage) for t, s in
+                         zip(texts.to_pylist(), spans.to_pylist())], pa.string())
 
     # Spark would evaluate a deterministic function again in the filter on its result.
     return cleaned.asNondeterministic()
@@ -205,22 +221,21 @@ def remove_leaks(docs: DataFrame, benchmark: DataFrame, window: int = 10,
     """``docs`` without the leaked passages; n_chars, where there is one, follows the text.
 
     Documents of which more than ``max_coverage`` of the words are leaked are dropped whole.  The
-    columns and all other rows stay as they are, null texts included.  Items of a later block are
-    sought in what earlier blocks have left.
+    columns and all other rows stay as they are, null texts included.  The leaks of all blocks of items
+    are sought in the original text and cut together, so the size of a block changes no result.
     """
-    context = docs.sparkSession.sparkContext
+    context, columns = docs.sparkSession.sparkContext, docs.columns
+    docs = docs.withColumn("_spans", F.expr("cast(array() AS array<array<bigint>>)"))
     for block, automaton in enumerate(_automata(benchmark, window, block_words)):
-        cleaned = _cleaner(context.broadcast(automaton), max_coverage)
-        docs = stage(docs, "decontaminated") if block else docs
-        columns = docs.columns
-        docs = docs.withColumn("_clean", cleaned("text")) \
-            .where(F.col("text").isNull() | F.col("_clean").isNotNull())
-        if "n_chars" in columns:
-            docs = docs.withColumn("n_chars", F.when(
-                F.col("text") == F.col("_clean"), F.col("n_chars")).otherwise(
-                    F.char_length("_clean").cast(docs.schema["n_chars"].dataType)))
-        docs = docs.withColumn("text", F.col("_clean")).select(*columns)
-    return docs
+        docs = stage(docs, "leaked_spans") if block else docs
+        docs = docs.withColumn("_spans", _finder(context.broadcast(automaton))("text", "_spans"))
+    docs = docs.withColumn("_clean", _cleaner(max_coverage)("text", "_spans")) \
+        .where(F.col("text").isNull() | F.col("_clean").isNotNull())
+    if "n_chars" in columns:
+        docs = docs.withColumn("n_chars", F.when(
+            F.col("text") == F.col("_clean"), F.col("n_chars")).otherwise(
+                F.char_length("_clean").cast(docs.schema["n_chars"].dataType)))
+    return docs.withColumn("text", F.col("_clean")).select(*columns)
 
 
 def benchmark_leaks(spark: SparkSession, source_dir: str) -> DataFrame:

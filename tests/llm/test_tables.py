@@ -114,6 +114,20 @@ def test_leaks_are_found_and_removed(spark, docs, rows):
     assert find_leaks(left, items).where("n_hit > 0").count() == 0
 
 
+def test_blocks_of_items_change_no_removal(spark):
+    # Invented words; each text has parts of two items, which overlap in every other text.
+    items, texts = [], []
+    for i in range(8):
+        w = [f"w{i}x{k}" for k in range(60)]
+        second = w[12:28] if i % 2 else w[20:30]
+        items += [(f"{i}a", " ".join(w[:20] if i % 2 else w[:12])), (f"{i}b", " ".join(second))]
+        texts.append((i, " ".join(w if i % 2 else w[:12] + w[20:30] + w[40:52])))
+    docs = spark.createDataFrame(texts, "doc_id bigint, text string")
+    items = spark.createDataFrame(items, "item_id string, text string")
+    whole, split = (sorted(remove_leaks(docs, items, block_words=n).collect()) for n in (250_000, 100))
+    assert whole == split == [(i, " " + " ".join(texts[i][1].split()[28:])) for i in (1, 3, 5, 7)]
+
+
 def test_shards_hold_the_mixture(docs, rows):
     plan = shard_plan(docs, shards=7).toPandas()
     sizes = plan.groupby("shard").size()
