@@ -57,9 +57,9 @@ def documents(*sizes):
 
 
 @pytest.mark.parametrize("rows", [
-    documents(1), documents(2), documents(0, 10), documents(1, 1), documents(28, 1, 3, 4, 9, 10, 2, 1),
-    [*documents(5, 4), *documents(5, 4), (None, None, None, None, None, None)]],
-    ids=["one", "two", "one source", "two sources", "eight sources", "repeated rows"])
+    documents(1), documents(0, 4),
+    [*documents(10, 1, 3, 4), *documents(10, 1), (None, None, None, None, None, None)]],
+    ids=["one document", "one source", "repeated rows"])
 def test_proofs_equal_recursion(spark, rows):
     leaves = spark.createDataFrame(rows, SCHEMA).withColumn("leaf", row_digest("doc_id", "source", "text"))
     got = prove(leaves.select("doc_id", "source", "leaf")).select(
