@@ -20,25 +20,32 @@ def _order_exprs(order_by: Sequence) -> list[Column]:
     return [col(o).alias(f"_o{i}") for i, o in enumerate(order_by)]
 
 
-def keep_first(df: DataFrame, keys: Sequence[str], order_by: Sequence) -> DataFrame:
+def keep_first(df: DataFrame, keys: Sequence[str], order_by: Sequence, count: str | None = None) -> DataFrame:
     """One row per ``keys``: the first by ``order_by`` (ascending, NULLs first).
 
-    ``order_by`` must be a total order for the result to be deterministic.
+    ``order_by`` must be a total order for the result to be deterministic.  ``count`` names a column
+    to add: the number of rows that have the key.
     """
     keys = list(keys)
     others = [c for c in df.columns if c not in keys]
     packed = F.struct(*_order_exprs(order_by), F.struct(*others).alias("_row"))
-    best = df.groupBy(*keys).agg(F.min(packed).alias("_best"))
-    return best.select(*keys, "_best._row.*").select(*df.columns)
+    counted = [F.count("*").alias(count)] if count else []
+    best = df.groupBy(*keys).agg(F.min(packed).alias("_best"), *counted)
+    return best.select(*keys, "_best._row.*", *([count] if count else [])) \
+               .select(*df.columns, *([count] if count else []))
 
 
 def keep_first_non_null(df: DataFrame, key: str, order_by: Sequence) -> DataFrame:
     """Keep-first on non-NULL keys; every NULL-key row survives.
 
-    The NULL-key rows bypass the shuffle, so they cannot pile up in one hot partition.
+    Rows without a key are grouped by their other values instead, which spreads them over the
+    partitions, and come back as often as they were there.  So one aggregation serves both kinds and
+    the input is evaluated once.
     """
-    kept = keep_first(df.where(F.col(key).isNotNull()), [key], order_by)
-    return kept.unionByName(df.where(F.col(key).isNull()))
+    itself = F.when(F.col(key).isNull(), F.struct(*[c for c in df.columns if c != key]))
+    first = keep_first(df.withColumn("_itself", itself), [key, "_itself"], order_by, count="_rows")
+    times = F.when(F.col(key).isNull(), F.col("_rows").cast("int")).otherwise(1)
+    return first.withColumn("_copy", F.explode(F.array_repeat(F.lit(1), times))).select(*df.columns)
 
 
 def keep_any(df: DataFrame, keys: Sequence[str]) -> DataFrame:

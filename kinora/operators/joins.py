@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -60,27 +60,39 @@ def match_with_fallback(left: DataFrame, index: DataFrame, strict_key: str, loos
                         index_key: str, payload: Sequence[str]) -> DataFrame:
     """Two-pass match: ``strict_key`` first, then ``loose_key`` for rows still unmatched.
 
-    Every matching index row yields a row (fan-out is kept); unmatched rows keep one row
-    with NULL payload and ``match_pass``.  Rows whose key is NULL or empty skip a pass
-    instead of joining on it, so NULL keys never gather in one shuffle partition.
+    Every matching index row yields a row (fan-out is kept); unmatched rows keep one row with NULL
+    payload and ``match_pass``.  A NULL or empty key matches nothing.
+
+    Each row offers both keys to one join with the index, and the better pass among its hits wins.  The
+    offers of a row meet again by its own values, so repeated rows are matched as often as they occur.
+    A key that is missing is replaced by one that no index row has, another for each row, so that such
+    rows do not gather in one partition.
     """
     idx = index.select(F.col(index_key).alias("_ik"), *payload)
-    first = F.col("_first_pass")
-    usable_strict = F.coalesce(F.col(strict_key).isNotNull() & (F.col(strict_key) != ""),
-                               F.lit(False))
-    usable_loose = F.coalesce(F.col(loose_key).isNotNull() & (F.col(loose_key) != ""),
-                              F.lit(False))
-    tagged = left.withColumn("_first_pass", usable_strict)
-    strict = tagged.where(first).join(idx, F.col(strict_key) == F.col("_ik"), "left")
-    strict_hit = strict.where(F.col("_ik").isNotNull()) \
-        .withColumn("match_pass", F.lit("strict"))
-    retry = strict.where(F.col("_ik").isNull()).drop("_ik", *payload) \
-        .unionByName(tagged.where(~first))
-    loose = retry.where(usable_loose).join(idx, F.col(loose_key) == F.col("_ik"), "left") \
-        .withColumn("match_pass", F.when(F.col("_ik").isNotNull(), F.lit("fallback")))
-    none = retry.where(~usable_loose)
-    for p in payload:
-        none = none.withColumn(p, F.lit(None).cast(idx.schema[p].dataType))
-    none = none.withColumn("_ik", F.lit(None).cast("string")) \
-               .withColumn("match_pass", F.lit(None).cast("string"))
-    return strict_hit.unionByName(loose).unionByName(none).drop("_ik", "_first_pass")
+    row = F.xxhash64(*left.columns).cast("string")
+
+    def offer(number: int, key: str) -> Column:
+        usable = F.when(F.col(key) != "", F.col(key))
+        return F.struct(F.lit(number).alias("_pass"), F.coalesce(usable, F.concat(F.lit("\0"), row)).alias("_key"))
+
+    offers = left.select("*", F.inline(F.array(offer(1, strict_key), offer(2, loose_key))))
+    joined = offers.join(idx, F.col("_key") == F.col("_ik"), "left")
+    best = F.min(F.when(F.col("_ik").isNotNull(), F.col("_pass"))).over(Window.partitionBy(*left.columns))
+    hit = F.col("_ik").isNotNull()
+    return joined.withColumn("_best", best) \
+        .where(F.when(F.col("_best").isNull(), F.col("_pass") == 1).otherwise(hit & (F.col("_pass") == F.col("_best")))) \
+        .withColumn("match_pass", F.when(F.col("_best") == 1, "strict").when(F.col("_best") == 2, "fallback")) \
+        .drop("_pass", "_key", "_ik", "_best")
+
+
+def optional_lookup(df: DataFrame, dim: DataFrame, on: str) -> DataFrame:
+    """All rows of ``df`` with the other columns of the dimension row that has their ``on`` (left join).
+
+    For references that are often NULL: rows without one are spread over the partitions by their
+    values, instead of meeting in the one that NULL belongs to.
+    """
+    spread = F.coalesce(F.col(on).cast("string"), F.concat(F.lit("\0"), F.xxhash64(*df.columns).cast("string")))
+    others = [c for c in dim.columns if c != on]
+    keyed = dim.where(F.col(on).isNotNull()).select(F.col(on).cast("string").alias("_on"), *others)
+    return df.withColumn("_spread", spread).join(keyed, F.col("_spread") == F.col("_on"), "left") \
+             .drop("_spread", "_on")

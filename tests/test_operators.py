@@ -9,7 +9,7 @@ import random
 from pyspark.sql import functions as F
 
 from kinora.operators.dedup import keep_first, keep_first_non_null
-from kinora.operators.joins import match_with_fallback, pending_work
+from kinora.operators.joins import match_with_fallback, optional_lookup, pending_work
 from kinora.operators.ranges import paginate, split_ranges
 from kinora.operators.sequence import number_rows, running_total
 from kinora.operators.warehouse import insert_bridge, insert_if_absent
@@ -93,6 +93,27 @@ def test_two_pass_match(spark):
     assert len(found) == 8
 
 
+def test_match_keeps_repeated_rows(spark):
+    films = spark.createDataFrame([(1, "a", "a_1")] * 2 + [(2, None, None)] * 3, "id int, slug string, strict string")
+    index = spark.createDataFrame([("a", "u"), ("a", "v"), (None, "w")], "index_slug string, url string")
+    found = match_with_fallback(films, index, "strict", "slug", "index_slug", ["url"])
+    assert sorted((r.id, r.url or "") for r in found.collect()) == [(1, "u")] * 2 + [(1, "v")] * 2 + [(2, "")] * 3
+
+
+def test_optional_lookup_spreads_missing_references(spark):
+    rows = spark.range(4000).withColumn("k", F.when(F.col("id") % 1000 == 0, F.col("id")))
+    dim = spark.createDataFrame([(1000, "x"), (None, "never")], "k bigint, name string")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        joined = optional_lookup(rows, dim.hint("merge"), "k").withColumn("part", F.spark_partition_id())
+        sizes = [r["count"] for r in joined.groupBy("part").count().collect()]
+        assert max(sizes) < 2000
+        assert {(r.id, r.name) for r in joined.where("name IS NOT NULL").collect()} == {(1000, "x")}
+        assert joined.count() == 4000
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+
+
 def test_pending_work_keeps_duplicates(spark):
     todo = spark.createDataFrame([("a",), ("a",), ("b",), (None,)], "u string")
     done = spark.createDataFrame([("b",)], "u string")
