@@ -49,22 +49,35 @@ _PLAIN |= {c: str(unicodedata.decimal(chr(c))) for c in range(128, sys.maxunicod
 _DISGUISED = re.compile("[" + "".join(re.escape(chr(c)) for c in _PLAIN) + "]")
 _INVISIBLE = re.compile("[­​-‍⁠﻿]+")
 
-_DIGIT_WORDS = {"zero": "0", "oh": "0", "one": "1", "two": "2", "three": "3", "four": "4",
-                "five": "5", "six": "6", "seven": "7", "eight": "8", "nine": "9"}
-_DIGIT = "(?:" + "|".join(_DIGIT_WORDS) + ")"
+# The digits from zero in English, French, German and Spanish, then words for some that have two.
+_DIGITS_BY_LANGUAGE = (
+    "zero one two three four five six seven eight nine", "zéro un deux trois quatre cinq six sept huit neuf",
+    "null eins zwei drei vier fünf sechs sieben acht neun", "cero uno dos tres cuatro cinco seis siete ocho nueve")
+_DIGIT_WORDS = {word: str(i) for line in _DIGITS_BY_LANGUAGE for i, word in enumerate(line.split())}
+_DIGIT_WORDS |= {"oh": "0", "zwo": "2", "une": "1"}
+_DIGIT = "(?:" + "|".join(sorted(_DIGIT_WORDS, key=len, reverse=True)) + ")"
 # Four spelled digits or more in a row; fewer are likely to be prose.
 _SPELLED = re.compile(rf"(?<!\w){_DIGIT}(?:[ ,.-]{{1,3}}{_DIGIT}){{3,}}(?!\w)", re.I)
 _SPELLED_DIGIT = re.compile(_DIGIT, re.I)
-_PLUS = re.compile(r"\bplus[ -]{1,3}$", re.I)
-
-_BRACKETED = re.compile(r"[\[({<][ ]{0,3}(at|dot)[ ]{0,3}[\])}>]", re.I)
-# "name at host dot com"; the last part must be a common ending, or prose would match.
-_SPOKEN = re.compile(
-    r"(?<![\w.%+-])(?:[\w%+-]{1,64} dot ){0,4}[\w.%+-]{1,64} at (?:[\w-]{1,63}(?: dot |\.)){1,5}"
-    r"(?:com|org|net|edu|gov|info|biz|io|co|eu|uk|us|de|fr|es|test|example|invalid)(?!\w)", re.I)
-_SPOKEN_SIGN = re.compile(r" (at|dot) ", re.I)
-_SIGNS = {"at": "@", "dot": "."}
-_CUES = frozenset([b"dot", *(w.encode() for w in _DIGIT_WORDS)])
+_PLUS = re.compile(r"\b(?:plus|más|mas)[ -]{1,3}$", re.I)
+
+# Words for the signs of an address, in the same languages.
+_SIGNS = {"at": "@", "arobase": "@", "arrobase": "@", "ät": "@", "klammeraffe": "@", "arroba": "@",
+          "dot": ".", "point": ".", "punkt": ".", "punto": "."}
+_AT, _DOT = ("(?:" + "|".join(w for w, sign in _SIGNS.items() if sign == s) + ")" for s in "@.")
+_BRACKETED = re.compile(rf"[\[({{<][ ]{{0,3}}({_AT}|{_DOT})[ ]{{0,3}}[\])}}>]", re.I)
+# What belongs together in speech: "at one point" is English prose.
+_SPOKEN_SIGNS = (("at", "dot"), ("arr?obase", "point"), ("(?:at|ät|klammeraffe)", "punkt"), ("arroba", "punto"))
+# "name at host dot com".  Endings that are not listed count only where a sentence or clause ends, or
+# prose would match.
+_ENDING = (r"(?:(?:com|org|net|edu|gov|info|biz|io|co|eu|uk|us|de|fr|es|test|example|invalid)(?!\w)"
+           r"|[a-z]{2,18}(?=\s*(?:[.,;:!?)\n]|\Z)))")
+_SPOKEN = re.compile("|".join(
+    rf"(?<![\w.%+-])(?:[\w%+-]{{1,64}} {dot} ){{0,4}}[\w.%+-]{{1,64}} {at} (?:[\w-]{{1,63}}(?: {dot} |\.)){{1,5}}{_ENDING}"
+    for at, dot in _SPOKEN_SIGNS), re.I)
+_SPOKEN_SIGN = re.compile(rf" ({_AT}|{_DOT}) ", re.I)
+_DOT_CUES = frozenset(w.encode() for w, sign in _SIGNS.items() if sign == ".")
+_CUES = _DOT_CUES | {w.encode() for w in _DIGIT_WORDS}
 
 Span = tuple[int, int, int]   # start, kind as its place in KINDS, end
 
@@ -123,11 +136,11 @@ def _rewritings(text: str) -> list[tuple[int, int, str]]:
             end += text[end:end + 1] == " "
             edits.append((start, end, _SIGNS[m[1].lower()]))
     cues = _CUES.intersection(words(text))
-    if b"dot" in cues:
+    if cues & _DOT_CUES:
         for address in _SPOKEN.finditer(text):
             edits += [(*m.span(), _SIGNS[m[1].lower()])
                       for m in _SPOKEN_SIGN.finditer(text, *address.span())]
-    for run in _SPELLED.finditer(text) if cues - {b"dot"} else ():
+    for run in _SPELLED.finditer(text) if cues - _DOT_CUES else ():
         at = run.start()
         plus = _PLUS.search(text[max(0, at - 8):at])
         if plus:

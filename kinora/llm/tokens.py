@@ -31,14 +31,15 @@ class TextEncoder:
     """Encodes texts with a tokenizer of the tokenizers library, ending each with ``end_id``.
 
     Byte-level tokenizers cut text before every single space and around line breaks, so their texts are encoded word by
-    word from memory; with others, and where runs of white space matter, whole texts are encoded.
-    Special tokens spelled out in a text are ordinary text.
+    word from memory; with others, and where runs of white space or added tokens spelled out in a
+    text matter, whole texts are encoded.
     """
 
     def __init__(self, definition: str, end_id: int = 0):
         self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.encode_special_tokens = True
         spec = json.loads(definition)
+        added = [re.escape(token["content"]) for token in spec.get("added_tokens") or []]
+        self.whole = re.compile("|".join([_LOOSE.pattern, *added]))
         cut = spec.get("pre_tokenizer") or {}
         self.by_word = (spec.get("normalizer") is None and cut.get("type") == "ByteLevel"
                         and cut.get("use_regex", True) and not cut.get("add_prefix_space"))
@@ -99,7 +100,7 @@ class TextEncoder:
             self._forget()
         keys, counts = [], []
         for text in texts:
-            if self.by_word and not _LOOSE.search(text):
+            if self.by_word and not self.whole.search(text):
                 parts = text.replace("\n", " \n").split(" ")
                 parts[0] = (parts[0],)
             else:

@@ -63,13 +63,20 @@ def test_disguises_map_back_to_the_source():
     for text, kind, found in [
             ("mail ann (at) films [dot] test now", "email", "ann (at) films [dot] test"),
             ("ask ann dot lee at films dot test", "email", "ann dot lee at films dot test"),
+            ("write to ana at films dot it", "email", "ana at films dot it"),
+            ("ana arroba films punto test", "email", "ana arroba films punto test"),
+            ("écris à ana arobase films point fr", "email", "ana arobase films point fr"),
+            ("ana (ät) films [punkt] de", "email", "ana (ät) films [punkt] de"),
+            ("plus vier neun null eins sieben fünf zwei drei sechs acht", "phone",
+             "plus vier neun null eins sieben fünf zwei drei sechs acht"),
             ("аnn@films.test", "email", "аnn@films.test"),
             ("from １０.0.0.7 on", "ip", "１０.0.0.7"),
             ("plus four four two zero seven nine four six zero one", "phone",
              "plus four four two zero seven nine four six zero one")]:
         spans = disguised_spans(text, [])
         assert [(KINDS[k], text[a:b]) for a, k, b in spans] == [(kind, found)], text
-    for clean in ("look at the dot on it", "one two three", "été à la plage", ""):
+    for clean in ("look at the dot on it", "we arrive at one point today.", "one two three",
+                  "été à la plage", ""):
         assert disguised_spans(clean, []) == []
 
 
@@ -77,7 +84,6 @@ def test_words_encode_like_whole_texts():
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as f:
         definition = f.read()
     whole = Tokenizer.from_str(definition)
-    whole.encode_special_tokens = True
     encoder, r = TextEncoder(definition, end_id=0), random.Random(2)
     pieces = [" ", "  ", "\n", "\n\n", "\t", "\r\n", "a", "b.", "'s", "é", "12", "<|endoftext|>", " the"]
     for _ in range(20):
