@@ -70,11 +70,22 @@ def first_paragraph(sections: pd.Series) -> pd.Series:
     return sections.map(_first_paragraph, na_action="ignore")
 
 
+_COMMENT = r"(?s)<!--.*?-->"
+# What may stand in a tag before an attribute: its other attributes, whose quoted values are skipped whole.
+_ATTRIBUTES = r"""(?=[\s/])(?:[^'">]*(?:"[^"]*"|'[^']*'))*?[^'">]*"""
+
+
 def section_text(html, container_id: str = "critics-consensus") -> Column:
     """First paragraph of ``<div id=container_id>``: tags removed, entities decoded, white space
-    collapsed.  Only the page from that tag to the next ``</p>`` leaves the JVM."""
-    section = F.regexp_extract(
-        col(html), r'(?s)<div[^>]*\bid="' + container_id + r'"[^>]*>(.*?(?:</p>|$))', 1)
+    collapsed.  Only the page from that tag to the next ``</p>`` leaves the JVM.
+
+    The id must be the tag's own attribute: neither another one that ends in ``id``, nor text within
+    a value or a comment.
+    """
+    tag = r"(?i:<div" + _ATTRIBUTES + r"[\s/]id\s*=\s*)(?:\"" + container_id + "\"|'" + container_id + r"')" \
+        + _ATTRIBUTES.replace(r"(?=[\s/])", r"(?=[\s/>])") + ">"
+    section = F.regexp_extract(F.regexp_replace(col(html), _COMMENT, ""),
+                               "(?s)" + tag + "(.*?(?:</p>|$))", 1)
     return clean_text(first_paragraph(F.when(section != "", section)))
 
 

@@ -20,18 +20,19 @@ def _order_exprs(order_by: Sequence) -> list[Column]:
     return [col(o).alias(f"_o{i}") for i, o in enumerate(order_by)]
 
 
-def keep_first(df: DataFrame, keys: Sequence[str], order_by: Sequence, count: str | None = None) -> DataFrame:
+def keep_first(df: DataFrame, keys: Sequence[str], order_by: Sequence, count: str | None = None,
+               sums: Sequence[str] = ()) -> DataFrame:
     """One row per ``keys``: the first by ``order_by`` (ascending, NULLs first).
 
     ``order_by`` must be a total order for the result to be deterministic.  ``count`` names a column
-    to add: the number of rows that have the key.
+    to add: the number of rows that have the key.  The columns ``sums`` are added up over these rows.
     """
     keys = list(keys)
-    others = [c for c in df.columns if c not in keys]
+    others = [c for c in df.columns if c not in [*keys, *sums]]
     packed = F.struct(*_order_exprs(order_by), F.struct(*others).alias("_row"))
-    counted = [F.count("*").alias(count)] if count else []
+    counted = [F.sum(c).alias(c) for c in sums] + ([F.count("*").alias(count)] if count else [])
     best = df.groupBy(*keys).agg(F.min(packed).alias("_best"), *counted)
-    return best.select(*keys, "_best._row.*", *([count] if count else [])) \
+    return best.select(*keys, "_best._row.*", *sums, *([count] if count else [])) \
                .select(*df.columns, *([count] if count else []))
 
 

@@ -29,14 +29,3 @@ def rule_hits(df: DataFrame, rules: Sequence[tuple[str, Column]]) -> DataFrame:
                    for i, (_, cond) in enumerate(rules)])
     stack = ", ".join(f"'{name}', _r{i}" for i, (name, _) in enumerate(rules))
     return agg.select(F.expr(f"stack({len(rules)}, {stack}) as (rule, hits)"))
-
-
-def counts_report(parts: Sequence[tuple[str, DataFrame]], name_col: str = "rule",
-                  value_col: str = "hits") -> DataFrame:
-    """Union of single-row counts of several DataFrames."""
-    out = None
-    for name, df in parts:
-        one = df.agg(F.count(F.lit(1)).cast("bigint").alias(value_col)) \
-                .select(F.lit(name).alias(name_col), value_col)
-        out = one if out is None else out.unionByName(one)
-    return out

@@ -30,11 +30,6 @@ def project(df: DataFrame, keep: Sequence[str] | None = None,
     return out.drop(*drop) if drop else out
 
 
-def drop_any_of(df: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Drop whichever of ``names`` are present (a file's unnamed index column, say)."""
-    return df.drop(*[n for n in names if n in df.columns])
-
-
 def reorder_columns(df: DataFrame, priority: Sequence[str]) -> DataFrame:
     """Priority columns first, the rest in their original order."""
     first = [c for c in priority if c in df.columns]
@@ -74,12 +69,6 @@ def fill_from(df: DataFrame, col: str, fallback: Column | str) -> DataFrame:
     return df.withColumn(col, F.coalesce(F.col(col), fb))
 
 
-def pair_flags(a: str, b: str) -> dict[str, Column]:
-    """Flags of rows having ``a`` without ``b`` and ``b`` without ``a``; nothing is changed."""
-    return {f"{a}_without_{b}": F.col(a).isNotNull() & F.col(b).isNull(),
-            f"{b}_without_{a}": F.col(a).isNull() & F.col(b).isNotNull()}
-
-
 def union_all(*dfs: DataFrame) -> DataFrame:
     """Concatenation by column name that keeps duplicates."""
     out = dfs[0]

@@ -71,6 +71,11 @@ def business_keys(pages: DataFrame) -> DataFrame:
                      K.business_key("title", K.iso_year("release_date")).alias("id_tertiaire"))
 
 
+def plain_records(pages: DataFrame, *fields: str) -> DataFrame:
+    """Result elements under the column names of the flat records, with the named fields only."""
+    return result_elements(pages, *fields).withColumnRenamed("id", "tmdb_id")
+
+
 def undated_records(records: DataFrame) -> DataFrame:
     """Records whose release date is NULL or ``""`` (white space is a date, just a bad one)."""
     return records.where(F.col("release_date").isNull() | (F.col("release_date") == "")) \

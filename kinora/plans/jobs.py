@@ -33,7 +33,8 @@ def business_keys(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def undated_api_records(spark: SparkSession, source_dir: str) -> DataFrame:
     """API records without a release date, for a separate undated extraction pass."""
-    return api.undated_records(Run(spark, source_dir).api_records)
+    return api.undated_records(api.plain_records(
+        Run(spark, source_dir).src.api_pages, "id", "title", "release_date"))
 
 
 def filter_api_catalogue(spark: SparkSession, source_dir: str, genre_id: int = 211,
@@ -45,12 +46,14 @@ def filter_api_catalogue(spark: SparkSession, source_dir: str, genre_id: int = 2
 
 def dedup_api_records(spark: SparkSession, source_dir: str) -> DataFrame:
     """One API record per exact (title, release_date)."""
-    return api.dedup_records(Run(spark, source_dir).api_records)
+    return api.dedup_records(api.plain_records(
+        Run(spark, source_dir).src.api_pages, "id", "title", "release_date"))
 
 
 def api_dedup_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rows before and after deduplicating API records on (title, release_date)."""
-    return api.records_dedup_report(Run(spark, source_dir).api_records)
+    return api.records_dedup_report(api.plain_records(
+        Run(spark, source_dir).src.api_pages, "title", "release_date"))
 
 
 def clean_api_catalogue(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -60,7 +63,8 @@ def clean_api_catalogue(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def api_cleaning_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rows or values each catalogue cleaning rule hits, at its point in the sequence."""
-    return api.api_cleaning_audit(Run(spark, source_dir).api_records)
+    return api.api_cleaning_audit(api.plain_records(
+        Run(spark, source_dir).src.api_pages, "title", "release_date", "vote_average", "popularity"))
 
 
 def duplicate_business_keys(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -76,6 +80,11 @@ def land_api_responses(spark: SparkSession, source_dir: str) -> DataFrame:
     return stage(responses.land_responses(raw), "landed_api_responses")
 
 
+def genre_code_lookup(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every genre code with its latest name, and how many films use it."""
+    return responses.genre_code_lookup(Run(spark, source_dir).src.api_responses)
+
+
 def film_history(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every version of each film's catalogue record over the crawls."""
     return responses.film_history(responses.land_responses(Run(spark, source_dir).src.api_responses))
@@ -333,6 +342,13 @@ def load_warehouse_with_repairs(spark: SparkSession, source_dir: str) -> DataFra
     return repairs.load_warehouse_with_repairs(Run(spark, source_dir), warehouse.fresh_warehouse(spark))
 
 
+def sequel_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How each film of a collection did against the one before it, over the repaired warehouse."""
+    wh = warehouse.fresh_warehouse(spark)
+    repairs.load_warehouse_with_repairs(Run(spark, source_dir), wh)
+    return repairs.sequel_report(wh)
+
+
 def genre_score_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """How each audience scores each genre, decade by decade, over the repaired warehouse."""
     wh = warehouse.fresh_warehouse(spark)

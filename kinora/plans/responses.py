@@ -51,6 +51,23 @@ def genre_codes_by_crawl(responses: DataFrame) -> DataFrame:
         .agg(F.min_by("g.name", "_pos").alias("name"))
 
 
+def genre_code_lookup(responses: DataFrame) -> DataFrame:
+    """Genre codes with their name in the latest list that has it, and the number of films that use them.
+
+    All good responses count, superseded ones too.  A code that no list names has a NULL name, so that
+    missing names can be asked for.
+    """
+    listed = _good(responses, "genres", "genres", {"id": "int", "name": "string"}) \
+        .select("fetched_at", "response_id", F.posexplode("items").alias("_pos", "g")) \
+        .select(F.col("g.id").alias("genre_id"), "g.name", F.struct(
+            "fetched_at", "response_id", -F.col("_pos")).alias("_at")).where("genre_id IS NOT NULL AND name IS NOT NULL")
+    names = listed.groupBy("genre_id").agg(F.max_by("name", "_at").alias("name"))
+    used = _good(responses, "films", "results", {"id": "bigint", "genre_ids": "array<int>"}) \
+        .select(F.explode("items").alias("r")).select("r.id", F.explode("r.genre_ids").alias("genre_id")) \
+        .where("genre_id IS NOT NULL").distinct().groupBy("genre_id").agg(F.count("id").alias("films"))
+    return names.join(used, "genre_id", "full").select("genre_id", "name", F.coalesce("films", F.lit(0)).alias("films"))
+
+
 def land_responses(responses: DataFrame, poster_base: str = POSTER_BASE) -> DataFrame:
     """One row per film of the latest good response of every request."""
     latest = _latest(_good(responses, "films", "results", FILM_FIELDS), "request_id", "crawl")

@@ -14,7 +14,6 @@ from kinora import functions as K
 from kinora.functions.html import page_fields
 from kinora.operators.dedup import keep_first
 from kinora.operators.joins import match_with_fallback, pending_work
-from kinora.operators.reports import counts_report
 from kinora.operators.rules import drop_empty_rows, filter_substrings
 from kinora.plans import sqltext as S
 from kinora.plans.api import CLEAN_API_CATALOGUE_SQL
@@ -141,19 +140,20 @@ def _typed_records(records: DataFrame) -> DataFrame:
         "rt_audience_score": K.to_double("rt_audience_score")})
 
 
-def review_cleaning_stages(records: DataFrame) -> dict[str, DataFrame]:
-    """Every stage of the review cleaning, for the cleaner and its audit."""
-    typed = _typed_records(records).select("fetch_id", "url_rotten", *PAGE_FIELDS)
-    non_empty = drop_empty_rows(typed, ["title", "year"])
-    by_url = keep_first(non_empty, ["url_rotten"], ["fetch_id"])
-    by_title_year = keep_first(by_url, ["title", "year"], ["fetch_id"])
+def _surviving_reviews(records: DataFrame) -> DataFrame:
+    """Typed records, the first of each URL and then of each (title, year), with the recovered year and key.
+
+    ``_rows`` and ``_urls`` are how many records and URLs one stands for.  ``_empty`` marks records with
+    neither title nor year, which never replace others.
+    """
+    typed = _typed_records(records).select("fetch_id", "url_rotten", *PAGE_FIELDS) \
+        .withColumn("_empty", F.col("title").isNull() & F.col("year").isNull())
+    by_url = keep_first(typed, ["url_rotten", "_empty"], ["fetch_id"], count="_rows")
+    kept = keep_first(by_url, ["title", "year", "_empty"], ["fetch_id"], count="_urls", sums=["_rows"])
     url_year = K.year_from_url("url_rotten")
-    filled = by_title_year.withColumn("_year_from_url", F.col("year").isNull()
-                                      & url_year.isNotNull()) \
-        .withColumn("year", F.coalesce("year", url_year))
-    keyed = filled.withColumn("id_tertiaire", K.business_key("title", "year"))
-    return {"typed": typed, "non_empty": non_empty, "by_url": by_url,
-            "by_title_year": by_title_year, "keyed": keyed}
+    return kept.withColumn("_year_from_url", F.col("year").isNull() & url_year.isNotNull()) \
+        .withColumn("year", F.coalesce("year", url_year)) \
+        .withColumn("id_tertiaire", K.business_key("title", "year"))
 
 
 CLEAN_REVIEW_COLUMNS = ["fetch_id", "url_rotten", "title", "year", "rt_tomatometer",
@@ -163,35 +163,19 @@ CLEAN_REVIEW_COLUMNS = ["fetch_id", "url_rotten", "title", "year", "rt_tomatomet
 def clean_review_records(records: DataFrame) -> DataFrame:
     """Drop empty records, keep the first per URL then per (title, year), only then recover
     missing years from the URL, and add the business key."""
-    return review_cleaning_stages(records)["keyed"].select(*CLEAN_REVIEW_COLUMNS)
+    return _surviving_reviews(records).where(~F.col("_empty")).select(*CLEAN_REVIEW_COLUMNS)
 
 
 def review_cleaning_audit(records: DataFrame) -> DataFrame:
-    """Rows each cleaning rule removed or changed, at its point in the sequence."""
-    s = review_cleaning_stages(records)
-    counts = counts_report([("typed", s["typed"]), ("non_empty", s["non_empty"]),
-                            ("by_url", s["by_url"]), ("by_title_year", s["by_title_year"])],
-                           "stage", "n")
-    wide = counts.groupBy().pivot("stage", ["typed", "non_empty", "by_url", "by_title_year"]) \
-        .agg(F.first("n"))
-    tail = s["keyed"].agg(
-        F.count_if("_year_from_url").cast("bigint").alias("year_from_url"),
-        F.count_if(F.col("id_tertiaire").isNull()).cast("bigint").alias("missing_key"))
-    rows = wide.select(
-        (F.col("typed") - F.col("non_empty")).alias("empty_rows"),
-        (F.col("non_empty") - F.col("by_url")).alias("duplicate_url"),
-        (F.col("by_url") - F.col("by_title_year")).alias("duplicate_title_year"),
-        F.lit(None).cast("bigint").alias("year_from_url"),
-        F.lit(None).cast("bigint").alias("missing_key")) \
-        .unionByName(tail.select(
-            *[F.lit(None).cast("bigint").alias(c) for c in
-              ["empty_rows", "duplicate_url", "duplicate_title_year"]],
-            "year_from_url", "missing_key"))
-    cols = ["empty_rows", "duplicate_url", "duplicate_title_year", "year_from_url",
-            "missing_key"]
-    one = rows.agg(*[F.max(c).cast("bigint").alias(c) for c in cols])
-    stack = ", ".join(f"'{c}', {c}" for c in cols)
-    return one.select(F.expr(f"stack({len(cols)}, {stack}) as (rule, hits)"))
+    """Rows each cleaning rule removed or changed, at its point in the sequence; one pass over the records."""
+    kept = ~F.col("_empty")
+    counts = _surviving_reviews(records).agg(
+        F.sum(F.when(~kept, F.col("_rows"))).alias("empty_rows"),
+        F.sum(F.when(kept, F.col("_rows") - F.col("_urls"))).alias("duplicate_url"),
+        F.sum(F.when(kept, F.col("_urls") - 1)).alias("duplicate_title_year"),
+        F.count_if(kept & F.col("_year_from_url")).alias("year_from_url"),
+        F.count_if(kept & F.col("id_tertiaire").isNull()).alias("missing_key"))
+    return counts.unpivot([], counts.columns, "rule", "hits").withColumn("hits", F.coalesce("hits", F.lit(0)))
 
 
 def review_key_mismatches(matched: DataFrame, clean_reviews: DataFrame) -> DataFrame:

@@ -34,6 +34,8 @@ class PageWalk(HTMLParser):
         self.consensus = None
         self.props = []
         self.prop_depth = None
+        self.title = None
+        self.title_depth = None
 
     def handle_starttag(self, tag, attrs):
         a = dict(attrs)
@@ -50,6 +52,9 @@ class PageWalk(HTMLParser):
         if tag == "rt-text" and a.get("slot") == "metadata-prop":
             self.prop_depth = depth
             self.props.append("")
+        if tag == "rt-text" and a.get("slot") == "title" and self.title is None:
+            self.title_depth = depth
+            self.title = ""
 
     def handle_endtag(self, tag):
         if tag not in self.stack:
@@ -65,6 +70,8 @@ class PageWalk(HTMLParser):
                 self.consensus_depth = None
             if self.prop_depth == depth:
                 self.prop_depth = None
+            if self.title_depth == depth:
+                self.title_depth = None
             if top == tag:
                 break
 
@@ -75,6 +82,8 @@ class PageWalk(HTMLParser):
             self.consensus += data
         if self.prop_depth:
             self.props[-1] += data.strip()
+        if self.title_depth:
+            self.title += data
 
 
 def reference_fields(status, page):
@@ -94,9 +103,7 @@ def reference_fields(status, page):
         except ValueError:
             pass
     out["rt_critics_consensus"] = clean(walk.consensus or "")
-    m = re.search(r'<rt-text[^>]*slot="title"[^>]*>(.*?)</rt-text>', page)
-    if m:
-        out["title"] = clean(m.group(1).strip())
+    out["title"] = clean(walk.title)
     for prop in walk.props:
         y = re.search(r"(\d{4})", prop)
         if y and 1890 <= int(y.group(1)) <= 2030:
@@ -112,4 +119,15 @@ def test_extraction_matches_dom_walk(spark, scale):
     for row in pages.select("fetch_id", "status", "html").collect():
         want = reference_fields(row.status, row.html)
         have = {k: got[row.fetch_id][k] for k in want}
+        have["title"] = html.unescape(have["title"])   # titles keep their entities
         assert have == want, (row.fetch_id, html.escape((row.html or "")[:80]))
+
+
+@pytest.mark.parametrize("before", [
+    '<div data-id="critics-consensus"><p>Other</p></div>', '<!-- <div id="critics-consensus"><p>Other</p></div> -->',
+    '<div title=\'x > id="critics-consensus"\'><p>Other</p></div>', ""])
+def test_consensus_is_in_the_div_with_that_id(spark, before):
+    # Page markup made up for the test.
+    page = f'{before}<DIV class="a > b" id="critics-consensus" hidden><span>No</span><p>Right &amp; <em>well</em></p></div>'
+    pages = spark.createDataFrame([(1, "u", 200, page)], "fetch_id int, url string, status int, html string")
+    assert extract_review_pages(pages).first().rt_critics_consensus == "Right & well"
