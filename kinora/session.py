@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 T = TypeVar("T")
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
+# The staged tables of every open ``temporary_stages`` block, the innermost last.
+_open_blocks: list[list[str]] = []
 
 
 def local_session(master: str = "local[8]", shuffle_partitions: int = 8,
@@ -31,28 +34,23 @@ def local_session(master: str = "local[8]", shuffle_partitions: int = 8,
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder the cluster names for checkpoints and staged tables.
+    """The shared folder the cluster names for checkpoints and staged tables: ``spark.checkpoint.dir``
+    of the session configuration, else the SparkContext's checkpoint folder.
 
-    Read from ``spark.checkpoint.dir`` in the session configuration, else the
-    SparkContext's checkpoint directory, else a folder inside the session's table
-    warehouse (``spark.sql.warehouse.dir``), which a cluster also keeps on shared storage.
-    """
+    A session on one machine that names none uses its table warehouse; a cluster must name one."""
     root = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getCheckpointDir()
-    if not root:
+    if not root and spark.sparkContext.master.startswith("local"):
         root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_kinora_checkpoints"
+    if not root:
+        raise ValueError(f"set {CHECKPOINT_CONF} to a folder that all executors share")
     return root.rstrip("/")
 
 
 def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
     """Use the session's checkpoint folder; set ``fallback`` only where none is configured."""
-    root = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getCheckpointDir()
-    if not root:
-        spark.conf.set(CHECKPOINT_CONF, fallback)
-        spark.sparkContext.setCheckpointDir(fallback)
-        root = fallback
-    elif spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root)
-    return root.rstrip("/")
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(spark.conf.get(CHECKPOINT_CONF, None) or fallback)
+    return checkpoint_root(spark)
 
 
 def staging_path(spark: SparkSession, name: str) -> str:
@@ -68,10 +66,35 @@ def stage(df: DataFrame, name: str, fmt: str = "parquet") -> DataFrame:
     """
     spark = df.sparkSession
     path = staging_path(spark, name)
+    if _open_blocks:
+        _open_blocks[-1].append(path)
     df.write.mode("overwrite").format(fmt).save(path)
     return spark.read.format(fmt).load(path)
 
 
+@contextmanager
+def temporary_stages(spark: SparkSession) -> Iterator[None]:
+    """Remove the tables that are staged inside the block when it ends, whether it fails or not.
+
+    Jobs return DataFrames that still read staged tables, so write or collect them inside the block::
+
+        with temporary_stages(spark):
+            jobs.build_films(spark, "/data/landed").write.parquet("/data/films")
+
+    What a job publishes itself, such as a warehouse or streaming state, stays.  Blocks are for one run
+    at a time: tables staged meanwhile by other threads belong to the block too.
+    """
+    staged: list[str] = []
+    _open_blocks.append(staged)
+    try:
+        yield
+    finally:
+        _open_blocks.remove(staged)
+        hadoop = spark._jvm.org.apache.hadoop.fs
+        for path in map(hadoop.Path, staged):
+            path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def run_concurrently(tasks: Sequence[Callable[[], T]], max_workers: int = 4) -> list[T]:
     """Run independent Spark actions from several driver threads; results in task order.
 

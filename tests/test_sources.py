@@ -87,3 +87,16 @@ def test_csv_keeps_texts_that_look_like_null(spark, tmp_path):
     write_csv(spark.createDataFrame(list(enumerate(texts)), "i int, t string"), str(tmp_path / "csv"))
     back = read_csv(spark, str(tmp_path / "csv"), "i int, t string").orderBy("i").collect()
     assert [r.t for r in back] == texts
+
+
+def test_staged_tables_go_with_their_run(spark):
+    import os
+
+    from kinora.session import stage, temporary_stages
+    kept = stage(spark.range(3), "kept")
+    paths = []
+    with temporary_stages(spark):
+        paths += stage(spark.range(5), "temporary").inputFiles()
+        assert all(os.path.exists(p.removeprefix("file://")) for p in paths)
+    assert paths and not any(os.path.exists(p.removeprefix("file://")) for p in paths)
+    assert kept.count() == 3
