@@ -29,8 +29,10 @@ _LEVEL = np.array([next((i for i, g in enumerate(_GROUPS) if chr(c) in g), len(_
 _LOWER = bytes(c + 32 if 65 <= c <= 90 else c for c in range(256))
 # Words of one trie; where more begin or end alike, they are dealt to several, and each is searched.
 _TRIE = 20_000
-# Pairs that are compared by their counts at once, without going down further.
-_PAIRS = 1 << 13
+# Pairs that are compared by all their counts at once, without going down further.
+_PAIRS = 1 << 17
+# Letters at the beginning and end of words that are compared for many pairs at once.
+_SEEN = 16
 
 
 def count_words(docs: DataFrame, least_letters: int) -> DataFrame:
@@ -62,6 +64,9 @@ def _search(searched: np.ndarray, members: np.ndarray) -> Iterator[tuple[np.ndar
     """Pairs of rows of two tables of counts that differ by one surplus and one deficit at most."""
     order = np.lexsort(members.T[::-1])
     members = members[order]
+    # Counts differ by one in up to two groups if the squares of the differences add up to two or less.
+    a, b = searched.astype(np.float32), members.astype(np.float32)
+    a_squares, b_squares = (a * a).sum(axis=1), (b * b).sum(axis=1)
     everyone = np.arange(len(searched))
     unspent = np.zeros(len(searched), bool)
     nodes = [(0, len(members), 0, everyone, unspent, unspent)]
@@ -70,11 +75,10 @@ def _search(searched: np.ndarray, members: np.ndarray) -> Iterator[tuple[np.ndar
         if (end - first) * len(rows) <= _PAIRS or level == members.shape[1]:
             step = max(1, _PAIRS // (end - first))
             for at in range(0, len(rows), step):
-                some = slice(at, at + step)
-                change = members[None, first:end, level:] - searched[rows[some], None, level:]
-                a, b = np.nonzero((np.maximum(change, 0).sum(axis=2) + more[some, None] <= 1)
-                                  & (np.maximum(-change, 0).sum(axis=2) + fewer[some, None] <= 1))
-                yield rows[some][a], order[first + b]
+                some = rows[at:at + step]
+                change = a_squares[some, None] + b_squares[first:end] - 2 * (a[some] @ b[first:end].T)
+                x, y = np.nonzero(change <= 2)
+                yield some[x], order[first + y]
             continue
         counts = members[first:end, level]
         starts = np.flatnonzero(np.diff(counts, prepend=-1))
@@ -86,6 +90,16 @@ def _search(searched: np.ndarray, members: np.ndarray) -> Iterator[tuple[np.ndar
                               (more | (change > 0))[near], (fewer | (change < 0))[near]))
 
 
+def _equal_ahead(letters: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """How many letters of two rows of ``letters`` are equal before the first that differ."""
+    equal = letters[a] == letters[b]
+    return np.where(equal.all(axis=1), letters.shape[1], equal.argmin(axis=1))
+
+
+def _first_letters(words: list[bytes]) -> np.ndarray:
+    return np.array(words, f"S{_SEEN}").view(np.uint8).reshape(len(words), _SEEN)
+
+
 def _one_letter_apart(a: bytes, b: bytes) -> bool:
     same = len(commonprefix((a, b)))
     return a != b and a[same + (len(a) >= len(b)):] == b[same + (len(b) >= len(a)):]
@@ -98,12 +112,18 @@ def _near_words(side: int):
         words = [w.encode("latin-1") for w in trie["word"].to_pylist()]
         members = np.flatnonzero(trie["member"].to_numpy())
         counts = _letter_counts(words)
+        ahead, behind = _first_letters(words), _first_letters([w[:-_SEEN - 1:-1] for w in words])
+        sizes = np.fromiter(map(len, words), np.int64, len(words))
+        begins_alike = trie["end"][0].as_py() == 0
         a, b = [], []
         for x, y in _search(counts, counts[members]):
-            for i, j in zip(x.tolist(), members[y].tolist()):
+            y = members[y]
+            equal = _equal_ahead(ahead, x, y) + _equal_ahead(behind, x, y)
+            likely = equal >= np.minimum(np.minimum(sizes[x], sizes[y]) - 1, _SEEN)
+            for i, j in zip(x[likely].tolist(), y[likely].tolist()):
                 # Words that also begin alike are found where those are.
                 if _one_letter_apart(words[i], words[j]) and (
-                        trie["end"][0].as_py() == 0 or words[i][:side] != words[j][:side]):
+                        begins_alike or words[i][:side] != words[j][:side]):
                     a.append(i)
                     b.append(j)
         first, second = pa.array(a, pa.int64()), pa.array(b, pa.int64())
