@@ -153,6 +153,35 @@ def test_mix_keeps_each_source_within_a_block_of_its_share(docs):
     assert everything.select("doc_id").distinct().count() == docs.select("doc_id").distinct().count()
 
 
+@pytest.mark.parametrize("weights, sizes", [
+    ({"a": 0.3335, "b": 0.6665}, {"a": 20_000, "b": 3_000}),
+    ({"a": 0.61803, "b": 0.2, "c": 0.1, "d": 0.05, "e": 0.03197}, {s: 2_000 for s in "abcde"}),
+])
+def test_mix_does_not_drift_from_weights_between_slots(spark, weights, sizes):
+    docs = spark.createDataFrame([(i, s) for s, n in sizes.items() for i in range(n)],
+                                 "doc_id bigint, source string")
+    stream = mix_plan(docs, weights).toPandas().sort_values("position")
+    assert len(stream) > 59_000 and list(stream.position) == list(range(len(stream)))
+    for source, weight in weights.items():
+        off = (stream.source == source).cumsum() - weight * (stream.position + 1)
+        assert off.abs().max() < 8
+    firsts = stream[stream.epoch == 0]
+    assert len(firsts) == len(firsts[["doc_id", "source"]].drop_duplicates()) == sum(sizes.values())
+
+
+def test_mix_tells_small_sources_apart(spark):
+    """Sources below a slot of a frame keep their own weights, and those without one appear too."""
+    sizes = {"large": 3_000, "twice": 8, "once": 4, "none": 2, None: 1}
+    docs = spark.createDataFrame([(i, s) for s, n in sizes.items() for i in range(n)],
+                                 "doc_id bigint, source string")
+    weights = {"large": 0.97, "twice": 0.02, "once": 0.01}
+    stream = mix_plan(docs, weights, frame=20).toPandas().sort_values("position")
+    assert list(stream.position) == list(range(len(stream)))
+    assert len(stream[stream.epoch == 0]) == sum(sizes.values())
+    times = stream.groupby("source").size()
+    assert abs(times["twice"] - 2 * times["once"]) <= 3
+
+
 def test_token_file(spark, docs, rows):
     import os
 
