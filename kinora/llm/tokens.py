@@ -9,7 +9,8 @@ import numpy as np
 from tokenizers import Tokenizer
 
 # White space in which the tokens of a word or line break depend on what follows.
-_LOOSE = re.compile(r" (?:\s|\Z)|\n(?:\s(?:\s|\Z)|[^\S\n ])|[^\S\n ]\n")
+# It begins with one class of characters, which is searched for much faster than several beginnings.
+_LOOSE = re.compile(r"\s(?:(?<= )(?:\s|\Z)|(?<=\n)(?:\s(?:\s|\Z)|[^\S\n ])|(?<=[^\S\n ])\n)")
 # The memory starts afresh beyond so many words or characters.
 _MAX_WORDS, _MAX_CHARS = 1_000_000, 48_000_000
 
@@ -38,8 +39,7 @@ class TextEncoder:
     def __init__(self, definition: str, end_id: int = 0):
         self.tokenizer = Tokenizer.from_str(definition)
         spec = json.loads(definition)
-        added = [re.escape(token["content"]) for token in spec.get("added_tokens") or []]
-        self.whole = re.compile("|".join([_LOOSE.pattern, *added]))
+        self.added = [token["content"] for token in spec.get("added_tokens") or []]
         cut = spec.get("pre_tokenizer") or {}
         self.by_word = (spec.get("normalizer") is None and cut.get("type") == "ByteLevel"
                         and cut.get("use_regex", True) and not cut.get("add_prefix_space"))
@@ -100,7 +100,7 @@ class TextEncoder:
             self._forget()
         keys, counts = [], []
         for text in texts:
-            if self.by_word and not self.whole.search(text):
+            if self.by_word and not _LOOSE.search(text) and not any(t in text for t in self.added):
                 parts = text.replace("\n", " \n").split(" ")
                 parts[0] = (parts[0],)
             else:
