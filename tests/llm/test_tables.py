@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import collections
 import hashlib
+import math
 import random
 import zlib
 
@@ -227,6 +228,55 @@ def test_quality_rejects_shuffled_words(spark):
     assert not any(kept[i] for i in range(300, 310)) and all(kept[i] for i in range(310, 320))
 
 
+def _smoothed(times, lower):
+    """The probability of a word after a context from (context, word) counts: modified Kneser-Ney."""
+    n = collections.Counter(times.values())
+    y = n[1] / (n[1] + 2 * n[2])
+    discounts = [k - (k + 1) * y * n[k + 1] / n[k] for k in (1, 2, 3)]
+    assert all(0.1 < d < k - 0.05 for k, d in enumerate(discounts, 1))
+    total, left = collections.Counter(), collections.Counter()
+    for (context, _), count in times.items():
+        total[context] += count
+        left[context] += discounts[min(count, 3) - 1]
+
+    def probability(context, word):
+        if context not in total:
+            return lower(context[1:], word)
+        count = times.get((context, word), 0)
+        kept = count - discounts[min(count, 3) - 1] if count else 0.0
+        return kept / total[context] + left[context] / total[context] * lower(context[1:], word)
+
+    return probability
+
+
+def test_perplexity_equals_a_model_written_out(spark):
+    r = random.Random(12)
+    vocabulary = ["".join(r.choices("abcdefghij", k=5)) for _ in range(150)]
+    odds = [1 / (i + 1) for i in range(150)]
+    texts = [" ".join(r.choices(vocabulary, odds, k=r.randint(1, 60))) for _ in range(140)]
+    texts += ["neverseen", f"{vocabulary[0]} neverseen {vocabulary[1]} {vocabulary[0]}", texts[0]]
+    trusted = 100
+    docs = spark.createDataFrame([(i, t, "en") for i, t in enumerate(texts)],
+                                 "doc_id bigint, text string, lang string")
+    labels = spark.createDataFrame([(i, 1) for i in range(trusted)], "doc_id bigint, quality int")
+
+    threes, firsts = collections.Counter(), collections.Counter()
+    for text in texts[:trusted]:
+        line = ["<>", *text.split(), "<>"]
+        firsts[("<>",), line[1]] += 1
+        threes.update(((a, b), c) for a, b, c in zip(line, line[1:], line[2:]))
+    twos = collections.Counter(((b,), c) for (_, b), c in threes) + firsts
+    ones = collections.Counter(((), c) for _, c in twos)
+    one = _smoothed(ones, lambda context, word: 1 / (len(ones) + 1))
+    three = _smoothed(threes, _smoothed(twos, one))
+    got = {row.doc_id: row.perplexity for row in quality(docs, labels).collect()}
+    for i in range(trusted, len(texts)):
+        line = ["<>", *texts[i].split(), "<>"]
+        logs = [math.log(three(tuple(line[max(0, at - 2):at]), line[at])
+                         if at > 1 else _smoothed(twos, one)(("<>",), line[1])) for at in range(1, len(line))]
+        assert got[i] == pytest.approx(math.exp(-sum(logs) / len(logs)), rel=1e-9)
+
+
 def test_stems_of_groups_take_no_blame(spark):
     # Invented texts: the toxic ones name a group, in two forms; "vile" makes them toxic.
     r = random.Random(4)
