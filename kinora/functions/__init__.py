@@ -1,6 +1,6 @@
 """Column expressions used by the catalogue jobs; all run JVM-side except entity decoding."""
 
-from kinora.functions.keys import business_key, fold_latin, match_key, slugify, url_slug
+from kinora.functions.keys import business_key, fold_latin, match_key, slugify, title_key, url_slug
 from kinora.functions.lists import decode_codes, parse_quoted_list, to_json_list
 from kinora.functions.text import (clean_text, collapse_whitespace, empty_to_null,
                                    flatten_newlines, is_blank, normalize_list, prefix_url,
@@ -11,7 +11,7 @@ from kinora.functions.values import (clip_score, date_midpoint, implausible_to_n
                                      zero_to_null)
 
 __all__ = [
-    "business_key", "fold_latin", "match_key", "slugify", "url_slug",
+    "business_key", "fold_latin", "match_key", "slugify", "title_key", "url_slug",
     "decode_codes", "parse_quoted_list", "to_json_list",
     "clean_text", "collapse_whitespace", "empty_to_null", "flatten_newlines", "is_blank",
     "normalize_list", "prefix_url", "sentinels_to_null", "strip", "trim_truncate", "url_tail",

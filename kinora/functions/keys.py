@@ -96,6 +96,14 @@ def slugify(c) -> Column:
                   F.concat_ws("_", tag, F.nullif(base, F.lit("")))).otherwise(base)
 
 
+def title_key(c) -> Column:
+    """What two spellings of one title share: their slug or, where it says too little because it is empty
+    or the title holds non-Latin letters, the stripped title itself."""
+    slug = slugify(c)
+    exact = has_foreign_letters(F.lower(fold_latin(F.lower(col(c))))) | (slug == "")
+    return F.when(exact, F.concat(F.lit("="), strip(c))).otherwise(slug)
+
+
 def url_slug(c) -> Column:
     """Index-side slug of a URL tail: lower-case, non-alphanumeric runs to ``_``, trimmed."""
     return F.btrim(F.regexp_replace(F.lower(col(c)), r"[^a-z0-9]+", "_"), F.lit("_"))

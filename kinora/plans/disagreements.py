@@ -9,6 +9,13 @@ from kinora import functions as K
 from kinora.operators.joins import keep_referenced
 
 
+def file_film_id(c) -> Column:
+    """The catalogue id in a bulk-file id text: "7" names film 7, "007" does not."""
+    text = K.strip(c)
+    number = text.try_cast("bigint")
+    return F.when(number.cast("string") == text, number)
+
+
 def _statements(rows: DataFrame, source: str, film: Column) -> DataFrame:
     """Distinct (tmdb_id, source, field, value) of one source; NULL and ``""`` state nothing."""
     values = {"title": F.lower(K.strip("title")),
@@ -26,10 +33,7 @@ def source_disagreements(clean_api: DataFrame, clean_file: DataFrame, clean_db:
     Each source is reduced to its distinct values per film before the sources meet, so a film repeated
     over many rows costs only as much as its differing values.
     """
-    text_id = K.strip("id")
-    number = text_id.try_cast("bigint")
-    file_id = F.when(number.cast("string") == text_id, number)   # "7" names film 7, "007" does not
-    others = _statements(clean_file, "file", file_id) \
+    others = _statements(clean_file, "file", file_film_id("id")) \
         .unionByName(_statements(clean_db, "db", F.col("uid")))
     stated = _statements(clean_api, "api", F.col("tmdb_id")) \
         .unionByName(keep_referenced(others, clean_api, "tmdb_id"))

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from kinora import functions as K
 from kinora.operators import ranges
-from kinora.plans import (api, db, disagreements, files, ids, ratings, repairs, responses, reviews,
-                          sitemaps, warehouse)
+from kinora.plans import (api, db, disagreements, files, gaps, ids, quotes, ratings, repairs, responses,
+                          reviews, sitemaps, warehouse, withdrawals)
 from kinora.plans import sqltext as S
 from kinora.plans.api import CLEAN_COLUMNS
 from kinora.plans.context import Run
@@ -90,6 +90,11 @@ def film_history(spark: SparkSession, source_dir: str) -> DataFrame:
     return responses.film_history(responses.land_responses(Run(spark, source_dir).src.api_responses))
 
 
+def withdrawn_films(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Films gone from the latest crawl: withdrawn, or unclear because a request for them failed."""
+    return withdrawals.withdrawn_films(Run(spark, source_dir).src.api_responses)
+
+
 # External ids ---------------------------------------------------------------------------
 def resolve_external_ids(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each catalogue film's external id from the lookup log."""
@@ -101,6 +106,16 @@ def retry_id_lookups(spark: SparkSession, source_dir: str) -> DataFrame:
     return ids.retry_id_lookups(Run(spark, source_dir).resolved_ids)
 
 
+def recover_external_ids(spark: SparkSession, source_dir: str) -> DataFrame:
+    """External ids found by title and year where the lookup found none.  The catalogue with these ids,
+    which the ratings join reads, is written as a table."""
+    r = Run(spark, source_dir)
+    recovered = stage(gaps.recover_external_ids(r.clean_api, r.resolved_ids, r.src.title_basics),
+                      "recovered_ids")
+    stage(gaps.with_recovered_ids(r.clean_api, recovered), "catalogue_with_recovered_ids")
+    return recovered
+
+
 def resolution_progress(spark: SparkSession, source_dir: str) -> DataFrame:
     """Lookup successes per batch of 100 responses and cumulatively."""
     return ids.resolution_progress(Run(spark, source_dir).src.id_responses)
@@ -319,6 +334,21 @@ def source_disagreements(spark: SparkSession, source_dir: str) -> DataFrame:
     return disagreements.source_disagreements(r.clean_api, r.clean_file, r.clean_db)
 
 
+def fill_film_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Values that built films lack and the other sources agree on.  The film table with these values is
+    written beside them."""
+    r = Run(spark, source_dir)
+    filled = stage(gaps.fill_film_gaps(r.films, r.clean_file, r.clean_db, r.src.title_basics), "film_gaps")
+    stage(gaps.with_gaps_filled(r.films, filled), "films_with_gaps_filled")
+    return filled
+
+
+def film_reviews(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Critics' reviews quoted on the review pages, with the film that each page describes."""
+    r = Run(spark, source_dir)
+    return quotes.film_reviews(stage(quotes.quoted_reviews(r.src.review_pages), "quoted_reviews"), r.films)
+
+
 # Warehouse -----------------------------------------------------------------------------------
 def check_warehouse_constraints(spark: SparkSession, source_dir: str) -> DataFrame:
     """Constraint violations of every built batch before loading."""

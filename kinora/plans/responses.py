@@ -35,6 +35,14 @@ def _good(responses: DataFrame, endpoint: str, array_name: str, fields: dict[str
                 _listed(array_name, fields).alias("items")).where(F.col("items").isNotNull())
 
 
+def listed_films(responses: DataFrame) -> DataFrame:
+    """All film responses; ``items`` has the films of a good one and is NULL otherwise."""
+    fields = {"id": "bigint", "title": "string", "release_date": "string"}
+    return responses.where(F.col("endpoint") == "films").select(
+        "request_id", "response_id", "crawl", "fetched_at", "date_from", "date_to", "page",
+        F.when(F.col("status") == 200, _listed("results", fields)).alias("items"))
+
+
 def _latest(good: DataFrame, *keys: str) -> DataFrame:
     return good.groupBy(*keys).agg(F.max_by("items", F.struct("fetched_at", "response_id"))
                                    .alias("items"))
