@@ -111,3 +111,14 @@ def without_ids(docs: DataFrame, dropped: DataFrame) -> DataFrame:
         key, hit_cells(listed.select(F.xxhash64("_dropped").alias("key")), times=1)))
     near = marked.where("_listed").join(listed, F.col("doc_id") == F.col("_dropped"), "left_anti")
     return marked.where("NOT _listed").unionByName(near).select(*docs.columns)
+
+
+def without_repeated_rows(docs: DataFrame) -> DataFrame:
+    """``docs`` with each row that is repeated as a whole only once.
+
+    Only rows whose hash may occur twice are shuffled; all others pass.
+    """
+    key = F.xxhash64(*docs.columns)
+    marked = docs.withColumn("_twice", may_hit(key, hit_cells(docs.select(key.alias("key")))))
+    return marked.where("NOT _twice").unionByName(marked.where("_twice").dropDuplicates()) \
+        .select(*docs.columns)

@@ -117,13 +117,14 @@ def fit(rows: list[list[int]], labels: np.ndarray, swaps: list[list[int]], size:
     return weights[:-1], float(weights[-1])
 
 
-def train(docs: DataFrame, labels: DataFrame, max_rows: int = 10_000,
-          max_words: int = 5_000) -> tuple[dict[bytes, float], float]:
+def train(docs: DataFrame, labels: DataFrame,
+          max_rows: int = 10_000) -> tuple[dict[bytes, float], float]:
     """Weights of words and stems, and the intercept, from at most ``max_rows`` labelled documents.
 
     The rows are those with the smallest hashes of their doc_id, so any rerun takes the same.  The
-    features are the ``max_words`` words and stems that go most clearly with one label (chi-squared
-    test), and the identity terms.  Both bounds hold for what the Spark driver receives.
+    features are all words and stems of theirs that go clearly with one label (chi-squared test), and
+    the identity terms.  So ``max_rows`` bounds what the Spark driver receives.  Without labelled
+    documents every text gets the same score.
     """
     chosen = labels.where("toxic IS NOT NULL AND doc_id IS NOT NULL").groupBy("doc_id").agg(
         F.max("toxic").cast("int").alias("y")).orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows)
@@ -138,7 +139,7 @@ def train(docs: DataFrame, labels: DataFrame, max_rows: int = 10_000,
     telling = sample.select("y", F.explode("words").alias("word")).groupBy("word").agg(
         F.count("*").cast("double").alias("hits"), F.sum("y").alias("toxic_hits")) \
         .withColumn("chi2", F.when(spread > 0, surprise * surprise * n / spread)) \
-        .where(F.col("chi2") > CLEAR).orderBy(F.desc("chi2"), "word").limit(max_words)
+        .where(F.col("chi2") > CLEAR).orderBy(F.desc("chi2"), "word")
     kinds = [k.split() for k in IDENTITY_TERMS]
     kinds = [[t.encode() for t in k] for k in kinds]
     vocabulary = list(dict.fromkeys([t for k in kinds for t in k]
