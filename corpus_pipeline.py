@@ -13,7 +13,7 @@ from kinora.llm.decontamination import remove_leaks
 from kinora.llm.mixing import mixed
 from kinora.llm.near_dedup import near_duplicates
 from kinora.llm.quality import quality
-from kinora.llm.repeats import without_ids
+from kinora.llm.repeats import without_ids, without_repeated_rows
 from kinora.llm.sharding import into_shards
 from kinora.session import stage
 
@@ -25,9 +25,11 @@ def keep_good(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFram
 
 
 def keep_distinct(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """One document of each group of near duplicates: the one with the smallest doc_id."""
+    """One document of each group of near duplicates: the one with the smallest doc_id.
+
+    Of a row that is repeated as a whole, one stays."""
     groups = stage(near_duplicates(docs), "near_duplicates")
-    return without_ids(docs, groups.where("NOT kept").select("doc_id"))
+    return without_repeated_rows(without_ids(docs, groups.where("NOT kept").select("doc_id")))
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
