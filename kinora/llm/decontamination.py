@@ -138,7 +138,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, window: int = 10,
     without an id leak but are not listed).  Null and empty texts have no words; items without words
     are never found; items with one id count as one.  Rows that repeat both doc_id and text come
     back as one row.  The items are handled in blocks of bounded size, each of which is sent to all
-    tasks and held against every document.
+    tasks and held against every document.  Columns other than those named are not read.
     """
     context = docs.sparkSession.sparkContext
     texts = docs.select("doc_id", F.xxhash64("text").alias("text_key"), "text")

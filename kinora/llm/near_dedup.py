@@ -188,6 +188,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     Returns doc_id, n_shingles, component_id (the smallest doc_id that links lead to, its own
     included) and kept (whether that is its own).  Null and empty texts have no shingles and no
     links, nor have rows without doc_id, which are kept.  Rows that repeat a doc_id are linked as one.
+    An empty table gives an empty result.  Columns other than doc_id and text are not read.
     """
     if percent < 80:
         raise ValueError("signatures are sized for similarities of 80 per cent or more")

@@ -233,7 +233,8 @@ def quality(docs: DataFrame, labels: DataFrame, low: float = 0.002, high: float
     null ones, take the quantiles of all.
 
     Returns doc_id, lang, n_words, perplexity, least, most and kept.  Null and empty texts have no
-    perplexity and do not pass.  Without any trusted document every other text passes.
+    perplexity and do not pass.  Without any trusted document every other text passes.  Repeated rows
+    come back as often as they occur.  An empty table gives an empty result.  Other columns are not read.
     """
     trusted = stage(labels.where(F.col("quality") == 1).select(
         F.col("doc_id").cast("bigint").alias("trusted_id")).distinct(), "trusted_ids")

@@ -25,7 +25,7 @@ def shard_plan(docs: DataFrame, shards: int = 24, seed: int = 17) -> DataFrame:
     one row at most), shard (0 to shards - 1), slot (0, 1, ... within a shard), grown_shard (always
     null: only laws that depend on keys alone have one) and source.  A null text has no bytes; rows
     without source form a source of their own; repeated rows each get a slot.  An empty table gives
-    an empty plan.
+    an empty plan.  Columns other than doc_id, source and text are not read.
     """
     text = F.coalesce("text", F.lit(""))
     rows = docs.select(

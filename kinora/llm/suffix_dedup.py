@@ -270,7 +270,8 @@ def without_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
     Returns doc_id, n_bytes, n_removed, n_spans (removed stretches) and kept_sha256 (of the remaining
     bytes).  All occurrences go, within one document too; passages never cross documents.  Null texts
     are empty; texts shorter than ``length`` bytes stay whole; a row repeated as a whole loses its text
-    like any other copy.
+    like any other copy.  An empty table gives an empty result.  Columns other than doc_id and text are
+    not read.
     """
     id_type = docs.schema["doc_id"].dataType.simpleString()
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))

@@ -122,7 +122,8 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str, end_id: int = 0) ->
     ``tokenizer`` is the JSON file of a tokenizers tokenizer.  ``end_id`` follows each document.  A
     null text is empty; rows with the same doc_id, or none, follow one another.  The rows are
     distributed by doc_id over ``spark.sql.shuffle.partitions`` parts; only one batch of texts and one
-    segment of ids are in a task's memory at a time.
+    segment of ids are in a task's memory at a time.  An empty table gives a file without documents.
+    Columns other than doc_id and text are not read.
     """
     with open(tokenizer, encoding="utf-8") as file:
         definition = docs.sparkSession.sparkContext.broadcast(file.read())

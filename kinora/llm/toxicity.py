@@ -172,7 +172,8 @@ def train(docs: DataFrame, labels: DataFrame,
 def toxicity(docs: DataFrame, model: tuple[dict[bytes, float], float]) -> DataFrame:
     """doc_id, score (0 to 1) and predicted (1 from 0.5 on) of every whole text.
 
-    Null and empty texts get the score of a text without any known word.
+    Null and empty texts get the score of a text without any known word.  Repeated rows are scored
+    each.  An empty table gives an empty result.  Columns other than doc_id and text are not read.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 

@@ -200,6 +200,9 @@ def test_token_file(spark, docs, rows):
         data = b"".join(i.to_bytes(4, "little") for i in ids)
         assert (r.start, r.n_tokens, r.ids_crc32) == (start, len(ids), zlib.crc32(data))
         start += len(ids)
+    empty = staging_path(spark, "test_no_tokens")
+    write_tokens(docs.where("false"), empty, path)
+    assert token_digests(read_tokens(spark, empty)).count() == 0
 
 
 def test_toxicity_and_quality_on_held_out_labels(spark):
