@@ -5,6 +5,9 @@ from __future__ import annotations
 import datetime as dt
 import json
 import random
+import tracemalloc
+
+import pyarrow as pa
 
 from kinora.plans import gaps, quotes, ratings, withdrawals
 from kinora.sources.tables import SCHEMAS
@@ -122,3 +125,18 @@ def test_reviews_are_read_in_page_order(spark):
     got = sorted(map(tuple, quotes.film_reviews(quotes.quoted_reviews(pages), films).collect()), key=str)
     assert got == [("u/m/cafe_1999", 1, 7, "Anna", "So good & new"), ("u/m/cafe_1999", 3, 7, None, "Same"),
                    ("u/m/other", 1, None, None, "Alone")]
+
+
+def test_reviews_are_read_without_holding_all_pages_as_strings():
+    review = '<article class="review"><p class="quote">Fine %d</p></article>'
+    pages = pa.array([f"<p>{'x' * 100_000}</p>" + review % n * (n % 3) for n in range(250)])
+    tracemalloc.start()
+    try:
+        found = quotes.page_reviews.func(pages)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert found.to_pylist() == [[{"position": at + 1, "quote": f"Fine {n}", "reviewer": None}
+                                  for at in range(n % 3)] for n in range(250)]
+    assert peak < pages.nbytes / 10
+    assert len(quotes.page_reviews.func(pages[:0])) == 0
