@@ -9,7 +9,7 @@ selective, never wrong.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -79,26 +79,50 @@ def hit_cells(keys: DataFrame, bits: int = 25, times: int = 2) -> bytes:
     return out.tobytes()
 
 
+def _hit(keys: pa.Array, cells: bytes) -> np.ndarray:
+    bits, bitmap = (len(cells) * 8).bit_length() - 1, np.frombuffer(cells, np.uint8)
+    out = np.ones(len(keys), bool)
+    for cell in _cells(keys.fill_null(0).to_numpy(zero_copy_only=False), bits):
+        out &= (bitmap[cell >> np.uint64(3)] >> (7 - (cell & np.uint64(7))).astype(np.uint8)
+                & 1).astype(bool)
+    return out
+
+
 def may_hit(key, cells: bytes):
     """Column: whether the bigint ``key`` may be among the keys that ``cells`` was made from.
 
     True for all of them and, as long as the map is sparse, for very few others.
     """
-    bits = (len(cells) * 8).bit_length() - 1
     shared = SparkSession.getActiveSession().sparkContext.broadcast(cells)
 
     @F.arrow_udf(BooleanType())
     def test(keys: pa.Array) -> pa.Array:
-        bitmap = np.frombuffer(shared.value, np.uint8)
-        out = np.ones(len(keys), bool)
-        for cell in _cells(keys.fill_null(0).to_numpy(zero_copy_only=False), bits):
-            out &= (bitmap[cell >> np.uint64(3)] >> (7 - (cell & np.uint64(7))).astype(np.uint8)
-                    & 1).astype(bool)
-        return pa.array(out)
+        return pa.array(_hit(keys, shared.value))
 
     return test(key)
 
 
+def among(listed: DataFrame, others: DataFrame, bits: int = 25) -> Callable[[pa.Array], np.ndarray]:
+    """A function for tasks that tells which bigint keys are in ``listed``.
+
+    It is certain for all keys in ``listed`` or ``others``, tables of one bigint column that may share keys.
+    Keys that hit the map of ``listed`` by chance get a map of their own, and so on until none is left, so
+    that no row has to be shuffled to be told.
+    """
+    listed, others = listed.toDF("_key"), others.toDF("_key")
+    cells = hit_cells(listed, bits, times=1)
+    wrong = stage(others.where("_key IS NOT NULL").where(may_hit(F.col("_key"), cells)).distinct().join(
+        listed, "_key", "left_anti"), "wrongly_hit")
+    besides = None if wrong.isEmpty() else among(wrong, listed, bits)
+    shared = listed.sparkSession.sparkContext.broadcast(cells)
+
+    def test(keys: pa.Array) -> np.ndarray:
+        found = _hit(keys, shared.value) & keys.is_valid().to_numpy(zero_copy_only=False)
+        return found & ~besides(keys) if besides else found
+
+    return test
+
+
 def without_ids(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     """The rows of ``docs`` whose doc_id is not in ``dropped``, a table of one column of doc_ids.
 

@@ -5,10 +5,12 @@ from __future__ import annotations
 import collections
 import hashlib
 import math
+import pathlib
 import random
 import zlib
 
 import duckdb
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -18,12 +20,12 @@ from kinora.llm.mixing import mix_plan, mixed
 from kinora.llm.near_dedup import near_duplicates
 from kinora.llm.personal_data import personal_data
 from kinora.llm.quality import quality
-from kinora.llm.repeats import without_ids
+from kinora.llm.repeats import among, without_ids
 from kinora.llm.sharding import into_shards, shard_plan
 from kinora.llm.suffix_dedup import without_repeats
 from kinora.llm.token_files import read_tokens, token_digests, write_tokens
 from kinora.llm.toxicity import toxicity, train
-from kinora.session import staging_path
+from kinora.session import checkpoint_root, staging_path
 from tests.conftest import data_dir
 
 SCHEMA = "doc_id bigint, text string, lang string, source string, n_chars bigint, n string, key string"
@@ -280,6 +282,29 @@ def test_perplexity_equals_a_model_written_out(spark):
         assert got[i] == pytest.approx(math.exp(-sum(logs) / len(logs)), rel=1e-9)
 
 
+def test_quality_leaves_less_on_disk_than_the_texts(spark):
+    # Invented words in random order, so that hardly any n-gram occurs twice.
+    r = random.Random(3)
+    texts = [" ".join("".join(r.choices("abcdefghij", k=5)) for _ in range(1000)) for _ in range(100)]
+    docs = spark.createDataFrame([(i, t, "en") for i, t in enumerate(texts)],
+                                 "doc_id bigint, text string, lang string")
+    labels = spark.createDataFrame([(i, 1) for i in range(100)], "doc_id bigint, quality int")
+    folder = pathlib.Path(checkpoint_root(spark).removeprefix("file:")) / "kinora-staged"
+
+    def size():
+        return sum(f.stat().st_size for f in folder.rglob("*") if f.is_file())
+
+    before = size()
+    assert quality(docs, labels).count() == 100
+    assert size() - before < sum(map(len, texts)) / 2
+
+
+def test_membership_is_exact_where_keys_hit_the_map_by_chance(spark):
+    listed, others = spark.range(0, 6000, 3), spark.range(6000)
+    keys = pa.array([*range(6000), None])
+    assert among(listed, others, bits=14)(keys).tolist() == [k % 3 == 0 for k in range(6000)] + [False]
+
+
 def test_stems_of_groups_take_no_blame(spark):
     # Invented texts: the toxic ones name a group, in two forms; "vile" makes them toxic.
     r = random.Random(4)
