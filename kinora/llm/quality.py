@@ -20,6 +20,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -85,19 +86,18 @@ def _joined(before: np.ndarray, word: np.ndarray) -> np.ndarray:
     return (before << np.uint64(_TURN) | before >> np.uint64(64 - _TURN)) ^ word
 
 
-def _chunks(texts: list[bytes | None]) -> Iterator[tuple[np.ndarray, ...]]:
+def _chunks(texts: pa.Array) -> Iterator[tuple[np.ndarray, ...]]:
     """For every word and the beginning of every text: the text's place, and the word before, itself and
     the word after.
 
     Where only the beginning of the text comes before, it is itself the middle one, and the first is 0.
     """
-    at = 0
+    texts, at = texts.cast(pa.binary()), 0
+    ends = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64))
     while at < len(texts):
-        part, size, start = [], 0, at
-        while at < len(texts) and (not part or size < _CHUNK and at - start < _TEXTS):
-            part.append(texts[at] or b"")
-            size += len(part[-1])
-            at += 1
+        start, before = at, ends[at - 1] if at else 0
+        at = min(int(np.searchsorted(ends, before + _CHUNK)) + 1, start + _TEXTS, len(texts))
+        part = [text or b"" for text in texts.slice(start, at - start).to_pylist()]
         found = _hashes(part)
         edge = found == _EDGE
         text = start + np.cumsum(edge)[:-1] - 1
@@ -168,7 +168,7 @@ def _spread(docs: DataFrame, is_known: Known, plan: _Plan, low: int, high: int,
             if only_known:
                 batch, known = batch.filter(pa.array(known)), known[known]
             docs = batch.column(1).to_numpy()
-            for text, a, b, c in _chunks(batch.column(2).cast(pa.binary()).to_pylist()):
+            for text, a, b, c in _chunks(batch.column(2)):
                 order = plan.order(b, c)
                 part = plan.part(order)
                 mine = np.flatnonzero((part >= low) & (part < high))
@@ -454,7 +454,7 @@ def _count_words(docs: DataFrame, is_known: Known) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sizes, often = np.zeros(batch.num_rows, np.int64), []
-            for text, _, b, c in _chunks(batch.column(4).cast(pa.binary()).to_pylist()):
+            for text, _, b, c in _chunks(batch.column(4)):
                 sizes += np.bincount(text[c != _EDGE], minlength=len(sizes))
                 words, n = np.unique(b, return_counts=True)
                 often += [{"word": int(words[i]), "n": int(n[i])} for i in np.flatnonzero(n * 2000 > len(b))]
