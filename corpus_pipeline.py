@@ -15,7 +15,7 @@ from kinora.llm.near_dedup import near_duplicates
 from kinora.llm.quality import quality
 from kinora.llm.repeats import without_ids, without_repeated_rows
 from kinora.llm.sharding import into_shards
-from kinora.session import stage
+from kinora.session import small_batches, stage
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
@@ -28,7 +28,8 @@ def keep_distinct(spark: SparkSession, docs: DataFrame, source_dir: str) -> Data
     """One document of each group of near duplicates: the one with the smallest doc_id.
 
     Of a row that is repeated as a whole, one stays."""
-    groups = stage(near_duplicates(docs), "near_duplicates")
+    with small_batches(spark):
+        groups = stage(near_duplicates(docs), "near_duplicates")
     return without_repeated_rows(without_ids(docs, groups.where("NOT kept").select("doc_id")))
 
 

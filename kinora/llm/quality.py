@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kinora.llm.repeats import among
-from kinora.session import stage, temporary_stages
+from kinora.session import small_batches, stage, temporary_stages
 
 # What a byte is part of: 0 blanks, 1 words, 2 punctuation, 3 the bound of a text (never in UTF-8).
 _BOUND = b"\xff"
@@ -524,7 +524,7 @@ def quality(docs: DataFrame, labels: DataFrame, low: float = 0.002, high: float
     """
     trusted = stage(labels.where(F.col("quality") == 1).select(
         F.col("doc_id").cast("bigint").alias("trusted_id")).distinct(), "trusted_ids")
-    with temporary_stages(docs.sparkSession):
+    with temporary_stages(docs.sparkSession), small_batches(docs.sparkSession):
         scores = stage(perplexities(docs, trusted), "perplexities", outer=True)
     of_trusted = scores.where("trusted AND perplexity IS NOT NULL")
     limits = F.percentile_approx("perplexity", [low, 0.5, high], 10_000).alias("limits")

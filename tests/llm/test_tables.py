@@ -14,6 +14,9 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
+from kinora.llm import near_dedup
+from kinora.llm import quality as quality_module
 from kinora.llm.decontamination import find_leaks, remove_leaks
 from kinora.llm.exact_dedup import EXACT_COPIES_SQL, exact_copies, exact_copies_of_documents
 from kinora.llm.mixing import mix_plan, mixed
@@ -25,7 +28,7 @@ from kinora.llm.sharding import into_shards, shard_plan
 from kinora.llm.suffix_dedup import without_repeats
 from kinora.llm.token_files import read_tokens, token_digests, write_tokens
 from kinora.llm.toxicity import toxicity, train
-from kinora.session import checkpoint_root, staging_path
+from kinora.session import BATCH_CONF, checkpoint_root, small_batches, stage, staging_path
 from tests.conftest import data_dir
 
 SCHEMA = "doc_id bigint, text string, lang string, source string, n_chars bigint, n string, key string"
@@ -282,6 +285,37 @@ def test_perplexity_equals_a_model_written_out(spark):
         assert got[i] == pytest.approx(math.exp(-sum(logs) / len(logs)), rel=1e-9)
 
 
+def test_large_rows_reach_python_a_megabyte_at_a_time(spark):
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_pydict({"n": pa.array([batch.nbytes], pa.int64())})
+
+    rows = spark.range(60, numPartitions=1).select(F.repeat(F.lit("word "), 20_000).alias("text"))
+    usual = spark.conf.get(BATCH_CONF)
+    with small_batches(spark):
+        assert max(row.n for row in rows.mapInArrow(sizes, "n bigint").collect()) < 2 << 20
+    assert spark.conf.get(BATCH_CONF) == usual
+
+
+def test_quality_and_near_duplicates_read_texts_in_small_batches(spark, monkeypatch, tmp_path):
+    limits = {}
+
+    def noted(df, name, *args, **kwargs):
+        limits[name] = spark.conf.get(BATCH_CONF)
+        return stage(df, name, *args, **kwargs)
+
+    docs = spark.createDataFrame([(i, f"{i} good words in a text", "en") for i in range(20)],
+                                 "doc_id bigint, text string, lang string")
+    spark.createDataFrame([(i, 1) for i in range(20)], "doc_id bigint, quality int") \
+        .write.parquet(f"{tmp_path}/labels.parquet")
+    for module in (quality_module, near_dedup, corpus_pipeline):
+        monkeypatch.setattr(module, "stage", noted)
+    corpus_pipeline.keep_good(spark, docs, str(tmp_path)).count()
+    corpus_pipeline.keep_distinct(spark, docs, str(tmp_path)).count()
+    assert {limits[name] for name in ("words_by_document", "told_counts", "gains", "signatures", "near_groups")} \
+        == {str(1 << 20)}
+
+
 def test_quality_leaves_less_on_disk_than_the_texts(spark):
     # Invented words in random order, so that hardly any n-gram occurs twice.
     r = random.Random(3)
