@@ -45,7 +45,7 @@ _TEXTS = 1 << 16
 _SHARES = 8
 _TRUSTED_SHARES = 4
 # Words in a part at most, but for words that are frequent themselves.
-_PART = 1 << 20
+_PART = 3 << 18
 # Words that are looked up at once.
 _LOOKUPS = 1 << 16
 # Trusted documents from which on a language's own quantiles count more than the general ones: with
@@ -177,12 +177,17 @@ def _spread(docs: DataFrame, is_known: Known, plan: _Plan, low: int, high: int,
                 full = np.flatnonzero(np.diff(bounds))
                 if not len(full):
                     continue
-                start, end = text[0], text[-1] + 1
-                words = [*(_narrow(x[mine]) for x in (a, b, c)), (text[mine] - start).astype(np.uint16)]
+                # Each part gets only the texts that it has words of.
+                pairs, place = np.unique(part[mine] * _TEXTS + text[mine] - text[0], return_inverse=True)
+                firsts = np.searchsorted(pairs, np.arange(low, high + 1) * _TEXTS)
+                texts = pairs % _TEXTS + text[0]
+                words = [*(_narrow(x[mine]) for x in (a, b, c)),
+                         (place - firsts[part[mine] - low]).astype(np.uint16)]
                 yield pa.RecordBatch.from_arrays([
                     pa.array(full + low, pa.int32()),
                     *(pa.array([x[bounds[i]:bounds[i + 1]].tobytes() for i in full], pa.binary()) for x in words),
-                    *(pa.array([x[start:end].tobytes()] * len(full), pa.binary()) for x in (docs, known))],
+                    *(pa.array([x[firsts[i]:firsts[i + 1]].tobytes() for i in full], pa.binary())
+                      for x in (docs[texts], known[texts]))],
                     _names(_SPREAD))
 
     return docs.select("key", "doc", "text").mapInArrow(spread, _SPREAD)
@@ -192,7 +197,7 @@ def _gathered(table: pa.Table) -> tuple[np.ndarray, ...]:
     """a, b, c and the place of the text for every word of one part; doc and known of the texts."""
     a, b, c = (_wide(b"".join(table[name].to_pylist())) for name in "abc")
     texts, docs = table["text"].to_pylist(), table["docs"].to_pylist()
-    starts = np.cumsum([0, *(len(d) // 8 for d in docs)])[:-1]
+    starts = np.cumsum([0, *(len(d) // 8 for d in docs)], dtype=np.int32)[:-1]
     text = np.frombuffer(b"".join(texts), np.uint16) + np.repeat(starts, [len(t) // 2 for t in texts])
     return (a, b, c, text, np.frombuffer(b"".join(docs), np.int64),
             np.frombuffer(b"".join(table["known"].to_pylist()), bool))
@@ -282,9 +287,10 @@ def _grams(a: np.ndarray, b: np.ndarray, c: np.ndarray, text: np.ndarray) -> _Gr
 
 
 def _shared(rows: list[tuple[int, int, int, _Counts]]) -> pa.Table:
-    columns = zip(*((kind, slot, part, *(x.tobytes() for x in counts)) for kind, slot, part, counts in rows))
-    types = [pa.int32()] * 3 + [pa.binary()] * 4
-    return pa.Table.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], _names(_SHARED))
+    """The rows as a table with a batch for each, so that none of its batches is large."""
+    schema = pa.schema(list(zip(_names(_SHARED), [pa.int32()] * 3 + [pa.binary()] * 4)))
+    return pa.Table.from_batches([pa.RecordBatch.from_pylist([dict(zip(schema.names, (
+        kind, slot, part, *(x.tobytes() for x in counts))))], schema) for kind, slot, part, counts in rows], schema)
 
 
 def _unshared(rows: list) -> list[_Counts]:
@@ -401,8 +407,8 @@ def _score(words: DataFrame, answers: DataFrame, plan: _Plan, model: _Model) ->
         a, b, c, text, docs, known = _gathered(table)
         trusted = known[text]
         grams = _grams(*(x[trusted] for x in (a, b, c, text)))
-        rows = answered.to_pylist()
-        ones, apart = (_together(_unshared([r for r in rows if r["kind"] == kind])) for kind in (0, 2))
+        ones, apart = (_together(_unshared(answered.filter(pc.field("kind") == kind).to_pylist()))
+                       for kind in (0, 2))
         ones, after_one = (_summed(_together([own.where(~plan.is_frequent(own.keys)), frequent]))[0]
                            for own, frequent in ((ones, model.words), (grams.after_one, model.after)))
         after_two = grams.after_two.where(~plan.is_frequent(grams.last))
@@ -469,11 +475,11 @@ def _count_words(docs: DataFrame, is_known: Known) -> DataFrame:
 
 
 def _planned(rows: DataFrame) -> _Plan:
-    """Parts of a size that a task can hold, and the words that would fill more than two of them."""
+    """Parts of a size that a task can hold, and the words that would fill more than half of one."""
     total = rows.agg(F.sum(F.col("n_words") + 1)).first()[0] or 0
     slots = max(rows.sparkSession.sparkContext.defaultParallelism, total // (_SHARES * _PART) + 1)
     frequent = rows.select(F.inline("often")).groupBy("word").agg(F.sum("n").alias("n")) \
-        .where(F.col("n") > 2 * total / (_SHARES * slots)).collect()
+        .where(F.col("n") > total / (2 * _SHARES * slots)).collect()
     return _Plan(_SHARES * slots, slots, np.sort(np.array([r["word"] for r in frequent], np.uint64)))
 
 

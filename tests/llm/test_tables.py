@@ -10,6 +10,7 @@ import random
 import zlib
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
@@ -316,6 +317,22 @@ def test_quality_and_near_duplicates_read_texts_in_small_batches(spark, monkeypa
         == {str(1 << 20)}
 
 
+def test_parts_of_the_language_model_get_only_texts_that_they_have_words_of(spark):
+    docs = spark.createDataFrame([(i, i, f"first{i} second{i} third{i}") for i in range(50)],
+                                 "key bigint, doc bigint, text string")
+    plan = quality_module._Plan(32, 4, np.zeros(0, np.uint64))
+    rows = quality_module._spread(docs, lambda keys: np.ones(len(keys), bool), plan, 0, 32).collect()
+    assert sum(len(row.text) // 2 for row in rows) == 50 * 4
+    for row in rows:
+        assert len(row.docs) // 8 == len(row.known) == len(set(np.frombuffer(row.text, np.uint16)))
+
+
+def test_counts_of_the_language_model_travel_in_a_batch_each():
+    counts = quality_module._counts(np.arange(5, dtype=np.uint64))
+    table = quality_module._shared([(0, slot, 1, counts) for slot in range(3)])
+    assert [batch.num_rows for batch in table.to_batches()] == [1, 1, 1]
+
+
 def test_quality_leaves_less_on_disk_than_the_texts(spark):
     # Invented words in random order, so that hardly any n-gram occurs twice.
     r = random.Random(3)
