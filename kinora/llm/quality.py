@@ -26,12 +26,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kinora.llm.repeats import among
-from kinora.session import small_batches, stage, temporary_stages
+from kinora.session import dropped_shuffles, small_batches, stage, temporary_stages
 
 # What a byte is part of: 0 blanks, 1 words, 2 punctuation, 3 the bound of a text (never in UTF-8).
 _BOUND = b"\xff"
-_KINDS = np.array([0 if c <= 32 else 3 if c == 255 else 1 if c > 127 or chr(c).isalnum() else 2
-                   for c in range(256)], np.uint8)
+_KINDS = bytes(0 if c <= 32 else 3 if c == 255 else 1 if c > 127 or chr(c).isalnum() else 2
+               for c in range(256))
 # Masks for the first 0 to 8 bytes of a little-endian number.
 _FIRST_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
 # Longer words are hashed one by one.
@@ -41,11 +41,12 @@ _TURN = 21
 # Bytes and number of texts that are hashed at once; longer texts are by themselves.
 _CHUNK = 1 << 20
 _TEXTS = 1 << 16
-# Shares of the words that are on disk one after the other, of all texts and of the trusted ones.
-_SHARES = 8
-_TRUSTED_SHARES = 4
+# Shares of the words that are on disk one after the other.
+_SHARES = 5
 # Words in a part at most, but for words that are frequent themselves.
-_PART = 3 << 18
+_PART = 3 << 17
+# Parts for each group of what the parts tell each other.
+_PARTS_A_SLOT = 16
 # Words that are looked up at once.
 _LOOKUPS = 1 << 16
 # Trusted documents from which on a language's own quantiles count more than the general ones: with
@@ -61,7 +62,7 @@ def _mixed(keys: np.ndarray) -> np.ndarray:
 def _hashes(texts: list[bytes]) -> np.ndarray:
     """The 48-bit hash of every word of the texts in turn, with that of a bound before and after each."""
     raw = _BOUND.join([b"", *texts, bytes(_LONG)])
-    kinds = _KINDS[np.frombuffer(raw, np.uint8)]
+    kinds = np.frombuffer(raw.translate(_KINDS), np.uint8)
     turns = np.flatnonzero((kinds[1:] != kinds[:-1]) | (kinds[1:] == 3)) + 1
     first = np.concatenate([[0], turns[:-1]])
     real = kinds[first] > 0
@@ -114,22 +115,29 @@ Known = Callable[[pa.Array], np.ndarray]
 class _Plan(NamedTuple):
     """How words are spread: over how many parts, and which words are too frequent for one part.
 
-    What the parts tell each other is added up in ``slots`` groups.
+    What the parts tell each other is added up in ``slots`` groups.  The words of trusted texts are on disk
+    in ``trusted_shares`` shares.
     """
 
     parts: int
     slots: int
     frequent: np.ndarray
+    trusted_shares: int = 1
 
     def is_frequent(self, words: np.ndarray) -> np.ndarray:
-        if not len(self.frequent):
-            return np.zeros(len(words), bool)
-        at = np.minimum(np.searchsorted(self.frequent, words), len(self.frequent) - 1)
-        return self.frequent[at] == words
+        found, ends = np.zeros(len(words), bool), np.zeros(1 << 16, bool)
+        if len(self.frequent):
+            # Few other words end in the same two bytes as a frequent one.
+            ends[self.frequent & np.uint64(0xFFFF)] = True
+            near = np.flatnonzero(ends[words & np.uint64(0xFFFF)])
+            at = np.minimum(np.searchsorted(self.frequent, words[near]), len(self.frequent) - 1)
+            found[near] = self.frequent[at] == words[near]
+        return found
 
     def order(self, b: np.ndarray, c: np.ndarray) -> np.ndarray:
         """A number below 2 ** 32 that tells the part of a word; frequent ones go by the next word too."""
-        keys = np.where(self.is_frequent(b), _joined(b, c), b)
+        keys, frequent = b.copy(), np.flatnonzero(self.is_frequent(b))
+        keys[frequent] = _joined(b[frequent], c[frequent])
         return _mixed(keys * _ODD) >> np.uint64(32)
 
     def part(self, order: np.ndarray) -> np.ndarray:
@@ -149,7 +157,7 @@ def _wide(data: bytes) -> np.ndarray:
 _SPREAD = "part int, a binary, b binary, c binary, text binary, docs binary, known binary"
 # What parts tell each other of ``_Counts``. Kinds: 0 words, 1 and 2 contexts of one and two words that
 # end in a frequent word, 3 how many trigrams and bigrams there are one to four times.
-_SHARED = "kind int, slot int, part int, keys binary, sums binary, text binary, several binary"
+_SHARED = "kind int, slot int, part int, size int, keys binary, sums binary, text binary, several binary"
 
 
 def _names(schema: str) -> list[str]:
@@ -222,7 +230,9 @@ class _Counts(NamedTuple):
         """The place of each of ``keys`` in the sorted ones, and whether it is there at all."""
         if not len(self.keys):
             return np.zeros(len(keys), np.int64), np.zeros(len(keys), bool)
-        at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
+        # In their order, neighbours are found near each other, which is several times as fast.
+        order, at = np.argsort(keys), np.empty(len(keys), np.int64)
+        at[order] = np.minimum(np.searchsorted(self.keys, keys[order]), len(self.keys) - 1)
         return at, self.keys[at] == keys
 
 
@@ -286,16 +296,30 @@ def _grams(a: np.ndarray, b: np.ndarray, c: np.ndarray, text: np.ndarray) -> _Gr
     return _Grams(threes, a, b, c, twos, b[at], c[at], after_two, b[inner][last], after_one)
 
 
+def _packed(numbers: np.ndarray) -> bytes:
+    """Compressed, all first bytes before all second ones and so on, as most numbers are small."""
+    return pa.compress(numbers.reshape(-1, 1).view(np.uint8).T.tobytes(), "zstd", asbytes=True)
+
+
+def _unpacked(data: bytes, size: int, kind: type) -> np.ndarray:
+    width = np.dtype(kind).itemsize
+    planes = np.frombuffer(pa.decompress(data, size * width, "zstd"), np.uint8).reshape(width, size)
+    return np.ascontiguousarray(planes.T).view(kind).reshape(size)
+
+
 def _shared(rows: list[tuple[int, int, int, _Counts]]) -> pa.Table:
     """The rows as a table with a batch for each, so that none of its batches is large."""
-    schema = pa.schema(list(zip(_names(_SHARED), [pa.int32()] * 3 + [pa.binary()] * 4)))
+    schema = pa.schema(list(zip(_names(_SHARED), [pa.int32()] * 4 + [pa.binary()] * 4)))
     return pa.Table.from_batches([pa.RecordBatch.from_pylist([dict(zip(schema.names, (
-        kind, slot, part, *(x.tobytes() for x in counts))))], schema) for kind, slot, part, counts in rows], schema)
+        kind, slot, part, len(counts.keys), *map(_packed, counts))))], schema) for kind, slot, part, counts in rows],
+        schema)
 
 
 def _unshared(rows: list) -> list[_Counts]:
-    return [_Counts(np.frombuffer(r["keys"], np.uint64), np.frombuffer(r["sums"], np.int64).reshape(4, -1),
-                    np.frombuffer(r["text"], np.int64), np.frombuffer(r["several"], bool)) for r in rows]
+    return [_Counts(_unpacked(r["keys"], r["size"], np.uint64),
+                    _unpacked(r["sums"], 4 * r["size"], np.int64).reshape(4, r["size"]),
+                    _unpacked(r["text"], r["size"], np.int64), _unpacked(r["several"], r["size"], np.bool_))
+            for r in rows]
 
 
 def _tell(words: DataFrame, plan: _Plan) -> DataFrame:
@@ -476,11 +500,14 @@ def _count_words(docs: DataFrame, is_known: Known) -> DataFrame:
 
 def _planned(rows: DataFrame) -> _Plan:
     """Parts of a size that a task can hold, and the words that would fill more than half of one."""
-    total = rows.agg(F.sum(F.col("n_words") + 1)).first()[0] or 0
-    slots = max(rows.sparkSession.sparkContext.defaultParallelism, total // (_SHARES * _PART) + 1)
+    size = F.col("n_words") + 1
+    total, trusted = (n or 0 for n in rows.agg(F.sum(size), F.sum(F.when(F.col("known"), size))).first())
+    parts = max(_SHARES * rows.sparkSession.sparkContext.defaultParallelism, total // _PART + 1)
     frequent = rows.select(F.inline("often")).groupBy("word").agg(F.sum("n").alias("n")) \
-        .where(F.col("n") > total / (2 * _SHARES * slots)).collect()
-    return _Plan(_SHARES * slots, slots, np.sort(np.array([r["word"] for r in frequent], np.uint64)))
+        .where(F.col("n") > total / (2 * parts)).collect()
+    # As many shares of trusted words as make them no larger than those of all words.
+    return _Plan(parts, parts // _PARTS_A_SLOT + 1, np.sort(np.array([r["word"] for r in frequent], np.uint64)),
+                 max(1, -(-trusted * _SHARES // max(total, 1))))
 
 
 def perplexities(docs: DataFrame, trusted: DataFrame) -> DataFrame:
@@ -500,7 +527,7 @@ def perplexities(docs: DataFrame, trusted: DataFrame) -> DataFrame:
 
     with temporary_stages(docs.sparkSession):
         told = [stage(_tell(_spread(docs, is_known, plan, *share, only_known=True), plan), "told_counts")
-                for share in shares(_TRUSTED_SHARES)]
+                for share in shares(plan.trusted_shares)]
         answers = stage(_answer(reduce(DataFrame.unionByName, told), plan), "counts", outer=True)
     model = _model(answers)
     gains = [stage(_score(_spread(docs, is_known, plan, low, high), answers.where(F.col("part").between(low, high - 1)),
@@ -530,7 +557,8 @@ def quality(docs: DataFrame, labels: DataFrame, low: float = 0.002, high: float
     """
     trusted = stage(labels.where(F.col("quality") == 1).select(
         F.col("doc_id").cast("bigint").alias("trusted_id")).distinct(), "trusted_ids")
-    with temporary_stages(docs.sparkSession), small_batches(docs.sparkSession):
+    spark = docs.sparkSession
+    with temporary_stages(spark), small_batches(spark), dropped_shuffles(spark):
         scores = stage(perplexities(docs, trusted), "perplexities", outer=True)
     of_trusted = scores.where("trusted AND perplexity IS NOT NULL")
     limits = F.percentile_approx("perplexity", [low, 0.5, high], 10_000).alias("limits")

@@ -7,6 +7,7 @@ import hashlib
 import math
 import pathlib
 import random
+import time
 import zlib
 
 import duckdb
@@ -29,7 +30,7 @@ from kinora.llm.sharding import into_shards, shard_plan
 from kinora.llm.suffix_dedup import without_repeats
 from kinora.llm.token_files import read_tokens, token_digests, write_tokens
 from kinora.llm.toxicity import toxicity, train
-from kinora.session import BATCH_CONF, checkpoint_root, small_batches, stage, staging_path
+from kinora.session import BATCH_CONF, CLEANUP_CONF, checkpoint_root, small_batches, stage, staging_path
 from tests.conftest import data_dir
 
 SCHEMA = "doc_id bigint, text string, lang string, source string, n_chars bigint, n string, key string"
@@ -333,6 +334,40 @@ def test_counts_of_the_language_model_travel_in_a_batch_each():
     assert [batch.num_rows for batch in table.to_batches()] == [1, 1, 1]
 
 
+def test_counts_of_the_language_model_travel_compressed_and_whole():
+    keys = np.sort(np.random.default_rng(5).integers(0, 1 << 63, 3000).astype(np.uint64))
+    numbers = np.arange(4 * 3000, dtype=np.int64).reshape(4, -1)
+    for counts in (quality_module._Counts(keys, numbers, -numbers[1], numbers[2] % 3 == 0),
+                   quality_module._counts(keys[:0])):
+        row, = quality_module._shared([(0, 0, 1, counts)]).to_pylist()
+        for got, expected in zip(quality_module._unshared([row])[0], counts):
+            assert got.dtype == expected.dtype and got.shape == expected.shape and (got == expected).all()
+    asked = quality_module._shared([(0, 0, 1, quality_module._counts(keys))])
+    assert asked.nbytes < 9 * len(keys)
+
+
+def shuffled_bytes(spark) -> int:
+    files = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles()
+    files = [files.apply(i) for i in range(files.size())]
+    return sum(f.length() for f in files if f.getName().startswith("shuffle_"))
+
+
+def test_quality_leaves_no_shuffled_words_on_disk(spark):
+    # Invented words in random order, so that they hardly compress.
+    r = random.Random(4)
+    texts = [" ".join("".join(r.choices("abcdefghij", k=5)) for _ in range(1000)) for _ in range(100)]
+    docs = spark.createDataFrame([(i, t, "en") for i, t in enumerate(texts)],
+                                 "doc_id bigint, text string, lang string")
+    labels = spark.createDataFrame([(i, 1) for i in range(100)], "doc_id bigint, quality int")
+    usual, before = spark.conf.get(CLEANUP_CONF), shuffled_bytes(spark)
+    assert quality(docs, labels).count() == 100
+    assert spark.conf.get(CLEANUP_CONF) == usual
+    until = time.monotonic() + 10   # files are removed in the background
+    while shuffled_bytes(spark) - before > sum(map(len, texts)) / 5 and time.monotonic() < until:
+        time.sleep(0.1)
+    assert shuffled_bytes(spark) - before < sum(map(len, texts)) / 5
+
+
 def test_quality_leaves_less_on_disk_than_the_texts(spark):
     # Invented words in random order, so that hardly any n-gram occurs twice.
     r = random.Random(3)
