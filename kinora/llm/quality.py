@@ -42,7 +42,7 @@ _TURN = 21
 _CHUNK = 1 << 20
 _TEXTS = 1 << 16
 # Shares of the words that are on disk one after the other.
-_SHARES = 5
+_SHARES = 6
 # Words in a part at most, but for words that are frequent themselves.
 _PART = 3 << 17
 # Parts for each group of what the parts tell each other.
@@ -154,23 +154,28 @@ def _wide(data: bytes) -> np.ndarray:
     return words.view(np.uint64).ravel()
 
 
-_SPREAD = "part int, a binary, b binary, c binary, text binary, docs binary, known binary"
+_SPREAD = "part int, a binary, b binary, c binary, text binary, docs binary, known binary, chunk bigint, whole binary"
 # What parts tell each other of ``_Counts``. Kinds: 0 words, 1 and 2 contexts of one and two words that
 # end in a frequent word, 3 how many trigrams and bigrams there are one to four times.
 _SHARED = "kind int, slot int, part int, size int, keys binary, sums binary, text binary, several binary"
 
+# What a part adds to the texts of a chunk.
+_GAINS = "chunk bigint, places binary, gains binary, whole binary"
+
 
 def _names(schema: str) -> list[str]:
     return [column.split()[0] for column in schema.split(", ")]
 
 
 def _spread(docs: DataFrame, is_known: Known, plan: _Plan, low: int, high: int,
-            only_known: bool = False) -> DataFrame:
+            only_known: bool = False, by_place: bool = False) -> DataFrame:
     """The words of ``docs`` that belong to the parts from ``low`` to below ``high``.
 
-    A row has those of some texts for one part, packed."""
+    A row has those of some texts for one part, packed.  These texts are a chunk; one of its rows has them
+    all in ``whole``.  With ``by_place``, ``docs`` has only their places there, which are shorter."""
 
     def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        chunk = TaskContext.get().partitionId() << 32
         for batch in batches:
             known = is_known(batch.column(0))
             if only_known:
@@ -188,27 +193,30 @@ def _spread(docs: DataFrame, is_known: Known, plan: _Plan, low: int, high: int,
                 # Each part gets only the texts that it has words of.
                 pairs, place = np.unique(part[mine] * _TEXTS + text[mine] - text[0], return_inverse=True)
                 firsts = np.searchsorted(pairs, np.arange(low, high + 1) * _TEXTS)
-                texts = pairs % _TEXTS + text[0]
+                places = pairs % _TEXTS
+                texts = places + text[0]
+                whole, chunk = docs[text[0]:text[-1] + 1].tobytes(), chunk + 1
                 words = [*(_narrow(x[mine]) for x in (a, b, c)),
                          (place - firsts[part[mine] - low]).astype(np.uint16)]
                 yield pa.RecordBatch.from_arrays([
                     pa.array(full + low, pa.int32()),
                     *(pa.array([x[bounds[i]:bounds[i + 1]].tobytes() for i in full], pa.binary()) for x in words),
                     *(pa.array([x[firsts[i]:firsts[i + 1]].tobytes() for i in full], pa.binary())
-                      for x in (docs[texts], known[texts]))],
+                      for x in (places.astype(np.uint16) if by_place else docs[texts], known[texts])),
+                    pa.array([chunk] * len(full), pa.int64()),
+                    pa.array([whole] + [None] * (len(full) - 1), pa.binary())],
                     _names(_SPREAD))
 
     return docs.select("key", "doc", "text").mapInArrow(spread, _SPREAD)
 
 
 def _gathered(table: pa.Table) -> tuple[np.ndarray, ...]:
-    """a, b, c and the place of the text for every word of one part; doc and known of the texts."""
+    """a, b, c and the number of the text for every word of one part; known of the texts."""
     a, b, c = (_wide(b"".join(table[name].to_pylist())) for name in "abc")
-    texts, docs = table["text"].to_pylist(), table["docs"].to_pylist()
-    starts = np.cumsum([0, *(len(d) // 8 for d in docs)], dtype=np.int32)[:-1]
+    texts, known = table["text"].to_pylist(), table["known"].to_pylist()
+    starts = np.cumsum([0, *map(len, known)], dtype=np.int32)[:-1]
     text = np.frombuffer(b"".join(texts), np.uint16) + np.repeat(starts, [len(t) // 2 for t in texts])
-    return (a, b, c, text, np.frombuffer(b"".join(docs), np.int64),
-            np.frombuffer(b"".join(table["known"].to_pylist()), bool))
+    return a, b, c, text, np.frombuffer(b"".join(known), bool)
 
 
 class _Counts(NamedTuple):
@@ -329,7 +337,8 @@ def _tell(words: DataFrame, plan: _Plan) -> DataFrame:
 
     def tell(table: pa.Table) -> pa.Table:
         part = table["part"][0].as_py()
-        a, b, c, text, docs, _ = _gathered(table)
+        a, b, c, text, _ = _gathered(table)
+        docs = np.frombuffer(b"".join(table["docs"].to_pylist()), np.int64)
         grams = _grams(a, b, c, text)
         sizes = np.stack([_once_to_four_times(x) for x in (
             grams.threes.sums[0][grams.a != 0], grams.twos.sums[0])], axis=1)
@@ -418,7 +427,7 @@ def _model(answers: DataFrame) -> _Model:
 
 
 def _score(words: DataFrame, answers: DataFrame, plan: _Plan, model: _Model) -> DataFrame:
-    """doc and gain: what the words of each part add to the log-probability of each text.
+    """What the words of each part add to the log-probability of each text, packed by chunk.
 
     The logarithm of a text's probability is a sum over its n-grams of one to three words: of how much
     likelier each makes its last word than the shorter n-gram does, and of what it leaves to words that
@@ -427,8 +436,8 @@ def _score(words: DataFrame, answers: DataFrame, plan: _Plan, model: _Model) ->
 
     def score(table: pa.Table, answered: pa.Table) -> pa.Table:
         if not table.num_rows:
-            return pa.table({"doc": pa.array([], pa.int64()), "gain": pa.array([], pa.float64())})
-        a, b, c, text, docs, known = _gathered(table)
+            return pa.schema(list(zip(_names(_GAINS), [pa.int64()] + [pa.binary()] * 3))).empty_table()
+        a, b, c, text, known = _gathered(table)
         trusted = known[text]
         grams = _grams(*(x[trusted] for x in (a, b, c, text)))
         ones, apart = (_together(_unshared(answered.filter(pc.field("kind") == kind).to_pylist()))
@@ -464,10 +473,23 @@ def _score(words: DataFrame, answers: DataFrame, plan: _Plan, model: _Model) ->
                 at, there = counts.find(keys)
                 there &= ~trusted[some] | _picked(counts.several, at, there, False)
                 gain[some] += _picked(gains, at, there, 0.0)
-        found = np.flatnonzero(np.bincount(text, minlength=len(docs)))
-        return pa.table({"doc": docs[found], "gain": np.bincount(text, gain, len(docs))[found]})
+        ends = np.cumsum(pc.binary_length(table["known"]).to_numpy())
+        gains = [x.tobytes() for x in np.split(np.bincount(text, gain, len(known)), ends[:-1])]
+        return pa.table([table["chunk"], table["docs"], pa.array(gains, pa.binary()), table["whole"]], _names(_GAINS))
+
+    return words.groupBy("part").cogroup(answers.groupBy("part")).applyInArrow(score, _GAINS)
+
+
+def _added(gains: DataFrame) -> DataFrame:
+    """doc and gain: what all the parts add to each text."""
+
+    def add(table: pa.Table) -> pa.Table:
+        places, gains, whole = (b"".join(table[name].drop_null().to_pylist()) for name in ("places", "gains", "whole"))
+        docs = np.frombuffer(whole, np.int64)
+        return pa.table({"doc": docs, "gain": np.bincount(
+            np.frombuffer(places, np.uint16), np.frombuffer(gains, np.float64), len(docs))})
 
-    return words.groupBy("part").cogroup(answers.groupBy("part")).applyInArrow(score, "doc bigint, gain double")
+    return gains.groupBy("chunk").applyInArrow(add, "doc bigint, gain double")
 
 
 def _picked(values: np.ndarray, at: np.ndarray, there: np.ndarray, other: float) -> np.ndarray:
@@ -530,8 +552,8 @@ def perplexities(docs: DataFrame, trusted: DataFrame) -> DataFrame:
                 for share in shares(plan.trusted_shares)]
         answers = stage(_answer(reduce(DataFrame.unionByName, told), plan), "counts", outer=True)
     model = _model(answers)
-    gains = [stage(_score(_spread(docs, is_known, plan, low, high), answers.where(F.col("part").between(low, high - 1)),
-                          plan, model).groupBy("doc").agg(F.sum("gain").alias("gain")), "gains")
+    gains = [stage(_added(_score(_spread(docs, is_known, plan, low, high, by_place=True),
+                                 answers.where(F.col("part").between(low, high - 1)), plan, model)), "gains")
              for low, high in shares(_SHARES)]
     gains = reduce(DataFrame.unionByName, gains).groupBy("doc").agg(F.sum("gain").alias("gain"))
     # Rows repeated as a whole have added up.

@@ -328,6 +328,21 @@ def test_parts_of_the_language_model_get_only_texts_that_they_have_words_of(spar
         assert len(row.docs) // 8 == len(row.known) == len(set(np.frombuffer(row.text, np.uint16)))
 
 
+def test_parts_of_the_language_model_answer_in_a_row_for_many_texts(spark):
+    docs = spark.createDataFrame([(i, 100 + i, f"first{i} second{i} third{i}") for i in range(50)],
+                                 "key bigint, doc bigint, text string").coalesce(1)
+    plan = quality_module._Plan(4, 4, np.zeros(0, np.uint64))
+
+    def known(keys):
+        return np.ones(len(keys), bool)
+
+    answers = quality_module._answer(quality_module._tell(quality_module._spread(docs, known, plan, 0, 4), plan), plan)
+    gains = quality_module._score(quality_module._spread(docs, known, plan, 0, 4, by_place=True), answers, plan,
+                                  quality_module._model(answers))
+    assert gains.count() == 4
+    assert sorted(row.doc for row in quality_module._added(gains).collect()) == list(range(100, 150))
+
+
 def test_counts_of_the_language_model_travel_in_a_batch_each():
     counts = quality_module._counts(np.arange(5, dtype=np.uint64))
     table = quality_module._shared([(0, slot, 1, counts) for slot in range(3)])
